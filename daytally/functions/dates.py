@@ -21,7 +21,7 @@ def parse_date_text(c: Column | str) -> Column:
     m = F.regexp_extract(s, _DATE_RE, 2)
     d = F.regexp_extract(s, _DATE_RE, 3)
     padded = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(s.rlike(_DATE_RE), F.try_to_date(padded, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_DATE_RE), F.try_to_date(padded, "yyyy-MM-dd"))
 
 
 def is_weekend(d: Column | str) -> Column:

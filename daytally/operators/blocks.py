@@ -73,11 +73,8 @@ def category_hours(blocks: DataFrame, start: DateLike = None, end: DateLike = No
         F.coalesce(F.sum(F.when(F.col("completed"), mins)), F.lit(0)).alias("completed_min"),
     )
     # Every user seen in the period also gets study and deep_work rows.
-    always = (
-        used.select("user_id").distinct()
-        .crossJoin(F.broadcast(b.sparkSession.createDataFrame(
-            [("study",), ("deep_work",)], "category string")))
-    )
+    always = used.select("user_id").distinct().select(
+        "user_id", F.explode(F.array(F.lit("study"), F.lit("deep_work"))).alias("category"))
     return (
         always.join(used, ["user_id", "category"], "full_outer")
         .select(

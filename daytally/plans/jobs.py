@@ -9,9 +9,13 @@ whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daytally.operators import blocks as B
 from daytally.operators import facts as R
+from daytally.operators import features as FT
+from daytally.operators import quality as Q
+from daytally.sources import csv as CSV
 from daytally.operators import habits as H
 from daytally.operators.common import DateLike, check_period
 from daytally.plans.log import Log
@@ -173,3 +177,142 @@ def period_scan(spark: SparkSession, root: str, start: DateLike = None,
                 end: DateLike = None) -> DataFrame:
     """Daily records in an inclusive date range."""
     return R.period_scan(Log(spark, root).records, start, end)
+
+
+# --- imported daily datasets -----------------------------------------------------
+
+
+
+def _imports(log: Log) -> DataFrame:
+    return log.table("daily_import")
+
+
+def daily_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Imported daily rows as raw text, selected by name, repeats once."""
+    return CSV.daily_csv_scan(_imports(Log(spark, root)))
+
+
+def dataset_checks(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
+    """Fatal findings per imported dataset."""
+    return Q.dataset_checks(_imports(Log(spark, root)), min_rows)
+
+
+def quality_report(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
+    """Missing, out-of-range and above-planned counts per dataset and column."""
+    return Q.quality_report(_imports(Log(spark, root)), min_rows)
+
+
+def dataset_clean(spark: SparkSession, root: str, require_target: bool = True,
+                  min_rows: int = 1) -> DataFrame:
+    """Cleaned imported datasets."""
+    return Q.dataset_clean(_imports(Log(spark, root)), require_target, min_rows)
+
+
+def cleaning_summary(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
+    """What cleaning did to each dataset."""
+    return Q.cleaning_summary(_imports(Log(spark, root)), min_rows)
+
+
+def dataset_profile(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
+    """Per dataset and column profile after cleaning."""
+    return Q.dataset_profile(_imports(Log(spark, root)), min_rows)
+
+
+def dataset_fingerprint(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
+    """Content fingerprint of each cleaned dataset."""
+    return Q.dataset_fingerprint(_imports(Log(spark, root)), min_rows)
+
+
+def import_validate(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
+    """Validation report of every imported dataset."""
+    return Q.import_validate(_imports(Log(spark, root)), min_rows)
+
+
+def _frame(log: Log, source: str, min_log_days: int = 60) -> DataFrame:
+    file_rows = Q.dataset_clean(_imports(log), require_target=False) if source != "log" else None
+    log_rows = _facts(log, None, None) if source != "file" else None
+    return Q.source_combine(file_rows, log_rows, source, min_log_days)
+
+
+def source_combine(spark: SparkSession, root: str, source: str = "both",
+                   min_log_days: int = 60) -> DataFrame:
+    """Imported file rows combined with log facts, the log winning per user-day."""
+    return _frame(Log(spark, root), source, min_log_days)
+
+
+# --- features and splits ---------------------------------------------------------
+
+def calendar_ratio_features(spark: SparkSession, root: str, source: str = "file") -> DataFrame:
+    """Weekday, weekend flag and clipped completion ratios per daily row."""
+    f = FT.calendar_ratio_features(_frame(Log(spark, root), source))
+    return f.select("user_id", "date", "day_of_week", "is_weekend", "habit_completion_rate",
+                    "task_completion_ratio")
+
+
+def lag_features(spark: SparkSession, root: str, source: str = "file") -> DataFrame:
+    """Yesterday's score and habit rate per daily row, never bridging a gap."""
+    f = FT.lag_features(FT.calendar_ratio_features(_frame(Log(spark, root), source)))
+    return f.select("user_id", "date", "prev_productivity_score", "prev_habit_completion_rate")
+
+
+def rolling_features(spark: SparkSession, root: str, source: str = "file") -> DataFrame:
+    """Mean score of the previous seven days per daily row."""
+    f = FT.rolling_features(_frame(Log(spark, root), source))
+    return f.select("user_id", "date", "rolling_7d_productivity")
+
+
+def _training(log: Log, source: str = "file", min_rows: int = 30) -> DataFrame:
+    return FT.training_set(_frame(log, source), min_rows)
+
+
+def training_set(spark: SparkSession, root: str, source: str = "file",
+                 min_rows: int = 30) -> DataFrame:
+    """Model-ready scored rows with all derived features."""
+    return _training(Log(spark, root), source, min_rows)
+
+
+def feature_matrix(spark: SparkSession, root: str, mode: str = "planning",
+                   source: str = "file") -> DataFrame:
+    """A mode's model inputs in order."""
+    FT.leakage_check(mode, FT.feature_list(mode))
+    return FT.feature_matrix(_training(Log(spark, root), source), mode)
+
+
+def chronological_split(spark: SparkSession, root: str, test_fraction: float = 0.2,
+                        split_date: DateLike = None, source: str = "file") -> DataFrame:
+    """Train/test labels at one cut date shared by all users."""
+    return FT.chronological_split(_training(Log(spark, root), source), test_fraction, split_date)
+
+
+def _train_rows(log: Log, source: str = "file", test_fraction: float = 0.2) -> DataFrame:
+    rows = _training(log, source)
+    cut = FT.split_cut(rows, test_fraction)
+    return rows.where(F.col("date") < F.lit(cut))
+
+
+def time_series_folds(spark: SparkSession, root: str, source: str = "file") -> DataFrame:
+    """Expanding-window folds over the training period."""
+    return FT.time_series_folds(_train_rows(Log(spark, root), source))
+
+
+def median_impute(spark: SparkSession, root: str, mode: str = "planning",
+                  source: str = "file") -> DataFrame:
+    """Exact training medians per fit and feature."""
+    return FT.median_impute(_train_rows(Log(spark, root), source), mode)
+
+
+def approx_median_impute(spark: SparkSession, root: str, mode: str = "planning",
+                         source: str = "file") -> DataFrame:
+    """Approximate training medians per fit and feature, for very large inputs."""
+    return FT.median_impute(_train_rows(Log(spark, root), source), mode, approximate=True)
+
+
+def standardize(spark: SparkSession, root: str, mode: str = "planning",
+                source: str = "file") -> DataFrame:
+    """Centring and scaling constants per fit and feature."""
+    return FT.standardize(_train_rows(Log(spark, root), source), mode)
+
+
+def one_hot_weekday(spark: SparkSession, root: str, source: str = "file") -> DataFrame:
+    """Seven weekday indicator columns per training row."""
+    return FT.one_hot_weekday(_training(Log(spark, root), source))
