@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators import blocks as B
+from daytally.operators import evaluate as EV
 from daytally.operators import facts as R
 from daytally.operators import features as FT
 from daytally.operators import quality as Q
 from daytally.sources import csv as CSV
 from daytally.operators import habits as H
+from daytally.operators import models as MD
 from daytally.operators.common import DateLike, check_period
+from daytally.plans import training as TR
 from daytally.plans.log import Log
+from daytally.session import scratch_path, stage
 
 
 # --- time blocks -----------------------------------------------------------------
@@ -316,3 +320,187 @@ def standardize(spark: SparkSession, root: str, mode: str = "planning",
 def one_hot_weekday(spark: SparkSession, root: str, source: str = "file") -> DataFrame:
     """Seven weekday indicator columns per training row."""
     return FT.one_hot_weekday(_training(Log(spark, root), source))
+
+
+# --- models ----------------------------------------------------------------------
+
+
+
+def _model_rows(log: Log, source: str = "file") -> DataFrame:
+    """Training-set rows staged once, so every fit reads the same prepared files."""
+    return stage(_training(log, source), "training-set")
+
+
+def _split(spark: SparkSession, root: str, source: str = "file", test_fraction: float = 0.2):
+    return TR.split_rows(_model_rows(Log(spark, root), source), test_fraction)
+
+
+def linear_regression(spark: SparkSession, root: str, mode: str = "planning",
+                      source: str = "file") -> DataFrame:
+    """Least-squares predictions (unclipped) for the test rows."""
+    _, train, test = _split(spark, root, source)
+    m, _ = MD.fit_model(train, "linear", mode)
+    return m.transform(test).select("user_id", "date", F.col("prediction").alias("predicted"))
+
+
+def decision_tree(spark: SparkSession, root: str, mode: str = "planning",
+                  source: str = "file") -> DataFrame:
+    """Regression-tree predictions for the test rows with the training rows per leaf."""
+    _, train, test = _split(spark, root, source)
+    m, _ = MD.fit_model(train, "tree", mode)
+    leaves = m.transform(train).groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_rows"))
+    return m.transform(test).join(leaves, "leaf", "left").select(
+        "user_id", "date", F.col("prediction").alias("predicted"), "leaf_rows")
+
+
+def random_forest(spark: SparkSession, root: str, mode: str = "planning",
+                  source: str = "file") -> DataFrame:
+    """Random-forest predictions (unclipped) for the test rows."""
+    _, train, test = _split(spark, root, source)
+    m, _ = MD.fit_model(train, "forest", mode)
+    return m.transform(test).select("user_id", "date", F.col("prediction").alias("predicted"))
+
+
+def cross_validate(spark: SparkSession, root: str, mode: str = "planning",
+                   source: str = "file") -> DataFrame:
+    """Fold-mean CV metrics of the three models on the training period."""
+    _, train, _ = _split(spark, root, source)
+    return MD.cross_validate(train, mode)
+
+
+def select_model(spark: SparkSession, root: str, mode: str = "planning",
+                 tolerance: float = 0.0, source: str = "file") -> DataFrame:
+    """The model with the lowest CV RMSE, the simpler one within the tolerance."""
+    return EV.select_model(cross_validate(spark, root, mode, source), tolerance, mode)
+
+
+def _holdout(spark: SparkSession, root: str, mode: str, source: str) -> DataFrame:
+    _, train, test = _split(spark, root, source)
+    fitted, _ = MD.fit_all(train, mode)
+    return TR.holdout(fitted, test)
+
+
+def holdout_predictions(spark: SparkSession, root: str, mode: str = "planning",
+                        source: str = "file") -> DataFrame:
+    """Clipped test predictions of the three refitted models."""
+    return _holdout(spark, root, mode, source)
+
+
+def regression_metrics(spark: SparkSession, root: str, mode: str = "planning",
+                       source: str = "file") -> DataFrame:
+    """MAE, RMSE and R-squared per model on the test rows."""
+    return EV.regression_metrics(_holdout(spark, root, mode, source))
+
+
+def mean_baseline(spark: SparkSession, root: str, source: str = "file") -> DataFrame:
+    """Metrics of predicting the training mean on the test rows."""
+    _, train, test = _split(spark, root, source)
+    return EV.mean_baseline(train, test)
+
+
+def feature_importance(spark: SparkSession, root: str, mode: str = "planning",
+                       source: str = "file") -> DataFrame:
+    """Each model's inputs ranked by importance."""
+    _, train, _ = _split(spark, root, source)
+    fitted, prep = MD.fit_all(train, mode)
+    rows = []
+    for name, m in fitted.items():
+        imp = MD.importances(m, prep, name)
+        order = sorted(range(len(imp)), key=lambda i: (-imp[i][1], i))
+        for rank, i in enumerate(order, start=1):
+            rows.append((name, imp[i][0], imp[i][1], rank))
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+
+
+def _selected_predictions(spark: SparkSession, root: str, mode: str, source: str) -> DataFrame:
+    rows = _model_rows(Log(spark, root), source)
+    res = TR.train_mode(rows, mode)
+    _, _, test = TR.split_rows(rows, split_date=res.split_date)
+    return TR.holdout({res.selected: res.models[res.selected]}, test)
+
+
+def residual_summary(spark: SparkSession, root: str, mode: str = "planning",
+                     source: str = "file") -> DataFrame:
+    """Residual mean, spread and near-miss shares of the selected model."""
+    return EV.residual_summary(_selected_predictions(spark, root, mode, source))
+
+
+def largest_errors(spark: SparkSession, root: str, mode: str = "planning",
+                   source: str = "file") -> DataFrame:
+    """The five worst test days of the selected model."""
+    return EV.largest_errors(_selected_predictions(spark, root, mode, source))
+
+
+def residual_histogram(spark: SparkSession, root: str, mode: str = "planning",
+                       source: str = "file") -> DataFrame:
+    """Residual counts of the selected model in 25 equal bins."""
+    return EV.residual_histogram(_selected_predictions(spark, root, mode, source))
+
+
+def _models_dir(spark: SparkSession, models_dir: str | None) -> str:
+    return models_dir or scratch_path(spark, "models")
+
+
+def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
+                 modes: tuple[str, ...] = ("planning", "retrospective"),
+                 source: str = "file") -> dict[str, TR.TrainResult]:
+    """Train and save one bundle per mode; returns the results by mode."""
+    log = Log(spark, root)
+    rows = _model_rows(log, source)
+    d = _models_dir(spark, models_dir)
+    fp = _frame_fingerprint(rows)
+    out = {}
+    for mode in modes:
+        res = TR.train_mode(rows, mode, fingerprint=fp)
+        TR.save_bundle(spark, res, d)
+        out[mode] = res
+    out["_dir"] = d
+    return out
+
+
+def _frame_fingerprint(rows: DataFrame) -> str:
+    from daytally.operators.facts import MEASURES
+    from daytally.operators.quality import content_fingerprint
+    fp = content_fingerprint(rows.withColumn("_all", F.lit(1)), ["_all"],
+                             ["user_id", "date", *MEASURES]).first()
+    return fp["fingerprint"]
+
+
+def model_bundle_io(spark: SparkSession, root: str, models_dir: str | None = None,
+                    source: str = "file") -> DataFrame:
+    """Train, save and reload each mode's bundle; report what came back and whether
+    every reloaded model predicts exactly as before on the test rows."""
+    trained = train_models(spark, root, models_dir, source=source)
+    d = trained.pop("_dir")
+    rows = _model_rows(Log(spark, root), source)
+    out = []
+    for mode, res in trained.items():
+        meta, loaded = TR.load_bundle(spark, d, mode)
+        _, _, test = TR.split_rows(rows, split_date=res.split_date)
+        same = True
+        for name, m in res.models.items():
+            a = MD.predict(m, test, name).withColumnRenamed("predicted", "a")
+            b = MD.predict(loaded[name], test, name).withColumnRenamed("predicted", "b")
+            diff = a.join(b, ["model", "user_id", "date"], "full_outer") \
+                .where(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count()
+            same = same and diff == 0
+        out.append((mode, meta["selected"], meta["features"],
+                    dt_date(meta["split_date"]), int(meta["train_rows"]),
+                    int(meta["test_rows"]), same))
+    return spark.createDataFrame(out, "mode string, selected string, features array<string>, "
+                                      "split_date date, train_rows bigint, test_rows bigint, "
+                                      "same_predictions boolean")
+
+
+def dt_date(s: str):
+    import datetime as _dt
+    return _dt.date.fromisoformat(s)
+
+
+def model_summary(spark: SparkSession, root: str, models_dir: str | None = None,
+                  source: str = "file") -> DataFrame:
+    """Per trained mode and model, from bundle metadata alone.  Without a models
+    folder, bundles are first trained from the tables into a fresh one."""
+    if models_dir is None:
+        models_dir = train_models(spark, root, None, source=source)["_dir"]
+    return TR.model_summary(spark, models_dir)

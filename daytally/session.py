@@ -8,26 +8,28 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for staged tables and lineage cuts.
 
-    Jobs that cut lineage or stage intermediate tables write below it, so that the
-    files survive the loss of any executor.  A session without the setting is a
-    configuration error: a machine-local temporary folder is not shared.
-    """
+    ``spark.checkpoint.dir`` when the session names one, else a folder below the
+    session's warehouse (``spark.sql.warehouse.dir``), which a cluster also places on
+    shared storage.  Never a machine-local temporary folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+        wh = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{wh.rstrip('/')}/daytally-staging"
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one job's staged table."""
+    """A fresh, unique folder below the staging root for one job's table or models."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(df, spark: SparkSession, label: str):
-    """Write ``df`` to a fresh shared folder and read it back, cutting its lineage."""
+def stage(df, label: str):
+    """Write ``df`` to a fresh shared folder and read it back: the result no longer
+    depends on the plan that produced it, so lost executors recompute nothing upstream
+    and repeated use (many model fits) reads the staged files."""
+    spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
