@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, LinearRegression,
                                    RandomForestRegressor)
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.operators.evaluate import clip_score, regression_metrics
@@ -203,3 +203,24 @@ def importances(model: PipelineModel, prep: Preprocessing, name: str) -> list[tu
     else:
         vals = [float(v) for v in last.featureImportances.toArray()]
     return list(zip(prep.inputs(), vals))
+
+
+def permute_target(train: DataFrame, seed: int, bucket_rows: int = 100_000) -> DataFrame:
+    """The rows with their targets randomly permuted among them.
+
+    Rows fall into random buckets of about ``bucket_rows``; inside each bucket the
+    targets are paired with the rows in an independent random order.  Every target is
+    kept exactly once, no single task holds more than a bucket, and the shuffle is
+    reproducible for a seed."""
+    n = train.count()
+    buckets = max(1, -(-n // bucket_rows))
+    keyed = train.withColumns({
+        "_b": F.floor(F.rand(seed) * buckets).cast("int"),
+        "_r1": F.rand(seed + 1), "_r2": F.rand(seed + 2),
+    })
+    rows = keyed.withColumn("_pos", F.row_number().over(Window.partitionBy("_b").orderBy("_r1", "user_id", "date")))
+    targets = keyed.select("_b", F.col(TARGET).alias("_t"),
+                           F.row_number().over(Window.partitionBy("_b").orderBy("_r2", "user_id", "date"))
+                           .alias("_pos"))
+    return rows.join(targets, ["_b", "_pos"]).withColumn(TARGET, F.col("_t")) \
+        .drop("_b", "_r1", "_r2", "_pos", "_t")

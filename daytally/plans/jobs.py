@@ -16,7 +16,10 @@ from daytally.operators import evaluate as EV
 from daytally.operators import facts as R
 from daytally.operators import features as FT
 from daytally.operators import quality as Q
+from daytally.operators import scoring as SC
+from daytally.operators import validate as V
 from daytally.sources import csv as CSV
+from daytally.sources import snapshots as SN
 from daytally.operators import habits as H
 from daytally.operators import models as MD
 from daytally.operators.common import DateLike, check_period
@@ -504,3 +507,238 @@ def model_summary(spark: SparkSession, root: str, models_dir: str | None = None,
     if models_dir is None:
         models_dir = train_models(spark, root, None, source=source)["_dir"]
     return TR.model_summary(spark, models_dir)
+
+
+# --- scoring, re-evaluation and reports -----------------------------------------
+
+
+
+def _requests(log: Log) -> DataFrame:
+    return log.table("score_requests")
+
+
+def _scoring_inputs(log: Log) -> DataFrame:
+    return SC.scoring_inputs(_requests(log), log.habits, log.marks, log.blocks, log.records)
+
+
+def scoring_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Each scoring request's raw inputs under range-checked overrides."""
+    return _scoring_inputs(Log(spark, root))
+
+
+def _scoring_features(log: Log, mode: str) -> DataFrame:
+    return SC.scoring_features(_scoring_inputs(log), _facts(log, None, None), mode)
+
+
+def scoring_features(spark: SparkSession, root: str, mode: str = "planning") -> DataFrame:
+    """Each valid request's model inputs with lags from the previous week."""
+    return _scoring_features(Log(spark, root), mode)
+
+
+def _bundle(spark: SparkSession, root: str, mode: str, models_dir: str | None, source: str):
+    if models_dir is None:
+        models_dir = train_models(spark, root, None, modes=(mode,), source=source)["_dir"]
+    meta, models = TR.load_bundle(spark, models_dir, mode)
+    return models_dir, meta, models
+
+
+def _test_mae(meta: dict) -> float | None:
+    for r in meta.get("test_metrics", []):
+        if r["model"] == meta["selected"]:
+            return r["mae"]
+    return None
+
+
+def predict_scores(spark: SparkSession, root: str, mode: str = "planning",
+                   as_of: DateLike = None, models_dir: str | None = None,
+                   source: str = "file") -> DataFrame:
+    """Scores of every valid request from the mode's selected saved model.  Without a
+    models folder, a bundle is first trained from the tables into a fresh one."""
+    log = Log(spark, root)
+    _, meta, models = _bundle(spark, root, mode, models_dir, source)
+    sel = meta["selected"]
+    return SC.predict_scores(_scoring_features(log, mode), models[sel], sel, _test_mae(meta),
+                             _requests(log), mode, log.as_of(as_of))
+
+
+def batch_predict(spark: SparkSession, root: str, mode: str = "planning",
+                  as_of: DateLike = None, models_dir: str | None = None,
+                  out_dir: str | None = None, source: str = "file") -> DataFrame:
+    """Score every request of the request table with the mode's saved model (loaded
+    once), writing scored requests with their inputs and rejected requests with their
+    reason; returns one status row per request."""
+    log = Log(spark, root)
+    a = log.as_of(as_of)
+    _, meta, models = _bundle(spark, root, mode, models_dir, source)
+    sel = meta["selected"]
+    req = _requests(log)
+    inputs = _scoring_inputs(log)
+    feats = SC.scoring_features(inputs, _facts(log, None, None), mode)
+    scores = SC.predict_scores(feats, models[sel], sel, _test_mae(meta), req, mode, a)
+    j = req.select("request_id", "date").join(inputs.select("request_id", "valid", "reason"),
+                                              "request_id", "left") \
+        .join(feats.select("request_id", "ok", "imputed"), "request_id", "left") \
+        .join(scores.select("request_id", "model", "score"), "request_id", "left")
+    future = F.lit(mode == "retrospective") & (F.col("date") > F.lit(a))
+    status = (F.when(~F.col("valid"), "invalid_override")
+              .when(~F.col("ok"), "missing_input")
+              .when(future, "future_date")
+              .otherwise("scored"))
+    result = j.select("request_id", status.alias("status"), "model", "score", "imputed",
+                      "reason")
+    result = stage(result, "batch-predict")
+    out = out_dir or scratch_path(spark, "predictions")
+    scored = result.where(F.col("status") == "scored").join(
+        feats.drop("ok", "imputed"), "request_id")
+    SN.publish(scored.drop("reason"), out, f"{mode}_scores")
+    SN.publish(result.where(F.col("status") != "scored").select(
+        "request_id", "status", F.coalesce("reason", "status").alias("reason")),
+        out, f"{mode}_rejected")
+    return result.select("request_id", "status", "model", "score", "imputed")
+
+
+def evaluate_saved(spark: SparkSession, root: str, mode: str = "planning",
+                   source: str = "file", models_dir: str | None = None,
+                   report_dir: str | None = None) -> DataFrame:
+    """Re-score a mode's saved models at their stored split date on current data, with
+    the training-mean baseline, flagging a changed data fingerprint."""
+    import warnings
+    log = Log(spark, root)
+    d, meta, models = _bundle(spark, root, mode, models_dir, source)
+    if meta["features"] != FT.feature_list(mode):
+        raise TR.BundleError(f"saved features {meta['features']} differ from the mode's "
+                             f"current {FT.feature_list(mode)}")
+    rows = _model_rows(log, source)
+    _, train, test = TR.split_rows(rows, split_date=meta["split_date"])
+    changed = _frame_fingerprint(rows) != meta.get("fingerprint")
+    if changed:
+        warnings.warn(f"data changed since the {mode} models were trained", stacklevel=2)
+    preds = TR.holdout(models, test)
+    base = test.select(F.lit("baseline").alias("model"), "user_id", "date",
+                       F.col("productivity_score").alias("actual"),
+                       F.lit(train.agg(F.avg("productivity_score")).first()[0]).cast("double")
+                       .alias("predicted"))
+    met = EV.regression_metrics(preds.unionByName(base))
+    out = met.select("model", F.col("n").alias("test_rows"), "mae", "rmse", "r2",
+                     F.lit(changed).alias("fingerprint_changed"))
+    out = stage(out, "evaluate-saved")
+    if report_dir is not None:
+        SN.publish(out, report_dir, f"{mode}_evaluation")
+    return out
+
+
+def evaluation_report(spark: SparkSession, root: str, mode: str = "planning",
+                      out_dir: str | None = None, source: str = "file") -> DataFrame:
+    """Write a mode's evaluation as seven tables under one report folder (a new version
+    replaces the previous report whole) and list their row counts."""
+    rows = _model_rows(Log(spark, root), source)
+    res = TR.train_mode(rows, mode)
+    _, train, test = TR.split_rows(rows, split_date=res.split_date)
+    preds = TR.holdout(res.models, test)
+    sel = preds.where(F.col("model") == res.selected)
+    imp = []
+    for name, m in res.models.items():
+        vals = MD.importances(m, res.prep, name)
+        order = sorted(range(len(vals)), key=lambda i: (-vals[i][1], i))
+        imp += [(name, vals[i][0], vals[i][1], r) for r, i in enumerate(order, start=1)]
+    tables = {
+        "cv_results": spark.createDataFrame(
+            res.cv, "model string, mae_mean double, rmse_mean double, rmse_std double, "
+                    "r2_mean double, folds int"),
+        "test_metrics": EV.regression_metrics(preds),
+        "baseline": EV.mean_baseline(train, test),
+        "residuals": EV.residual_summary(sel),
+        "largest_errors": EV.largest_errors(sel),
+        "residual_histogram": EV.residual_histogram(sel),
+        "feature_importance": spark.createDataFrame(
+            imp, "model string, feature string, importance double, rank int"),
+    }
+    out = out_dir or scratch_path(spark, "reports")
+    written = []
+    run = SN.publish(spark.createDataFrame([(mode,)], "mode string"), out, f"{mode}_run")
+    for name, df in tables.items():
+        path = f"{run}/{name}"
+        df.write.parquet(path)
+        written.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "table_name string, rows bigint")
+
+
+def shuffled_target_check(spark: SparkSession, root: str, mode: str = "planning",
+                          seed: int = 7, source: str = "file") -> DataFrame:
+    """Retrain the three models on randomly permuted training targets and score the
+    real test rows; accuracy should collapse to about the training-mean baseline."""
+    _, train, test = _split(spark, root, source)
+    shuffled = stage(MD.permute_target(train, seed), "shuffled-train")
+    fitted, _ = MD.fit_all(shuffled, mode)
+    met = EV.regression_metrics(TR.holdout(fitted, test))
+    return met.select("model", F.col("r2").alias("test_r2"), F.col("rmse").alias("test_rmse"))
+
+
+# --- validation, registration, uploads -----------------------------------------
+
+def validate_habits(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
+    """Habit add and edit requests validated and normalised."""
+    log = Log(spark, root)
+    return V.validate_habits(log.table("habit_changes"), log.as_of(as_of))
+
+
+def validate_habit_marks(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
+    """Done and missed requests validated against the habits snapshot."""
+    log = Log(spark, root)
+    return V.validate_habit_marks(log.habits, log.table("mark_changes"), log.as_of(as_of))
+
+
+def validate_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Block add requests validated field by field."""
+    return V.validate_blocks(Log(spark, root).table("block_changes"))
+
+
+def validate_daily_records(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
+    """Daily-record patch values validated."""
+    log = Log(spark, root)
+    return V.validate_daily_records(log.table("day_changes"), log.as_of(as_of))
+
+
+def user_register(spark: SparkSession, root: str, users_dir: str | None = None) -> DataFrame:
+    """User names of the login feed resolved to ids; new users are appended to the
+    users table under ``users_dir`` when one is given."""
+    reg = V.user_register(Log(spark, root).table("user_logins"))
+    if users_dir is not None:
+        known = SN.read_current(spark, users_dir, "users")
+        new = reg.select("user_id", F.col("user_name").alias("name"))
+        if known is not None:
+            new = new.join(known.select("name"), "name", "left_anti")
+            new = known.unionByName(new.select("user_id", "name"))
+        SN.publish(new.select("user_id", "name"), users_dir, "users")
+    return reg
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the log's uniqueness, reference and check rules."""
+    log = Log(spark, root)
+    users = V.user_register(log.table("user_logins"))
+    return V.constraint_audit(users, log.habits, log.marks, log.blocks, log.records)
+
+
+def photo_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Admitted day photos with unique stored paths; written as the manifest table
+    when ``out_dir`` is given.  No file bytes are copied."""
+    log = Log(spark, root)
+    m = V.photo_manifest(log.table("photo_uploads"), log.records)
+    if out_dir is not None:
+        SN.publish(m, out_dir, "photo_manifest")
+    return m
+
+
+def block_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Valid block add requests admitted in arrival order per user-day."""
+    log = Log(spark, root)
+    return V.block_admission(log.blocks, V.validate_blocks(log.table("block_changes")))
+
+
+def day_detail(spark: SparkSession, root: str, start: DateLike = None,
+               end: DateLike = None) -> DataFrame:
+    """Everything logged for each requested day."""
+    log = Log(spark, root)
+    manifest = V.photo_manifest(log.table("photo_uploads"), log.records)
+    return V.day_detail(log.records, log.blocks, log.habits, log.marks, manifest, start, end)
