@@ -14,9 +14,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date_text(c: Column | str) -> Column:
-    """A real calendar date from trimmed 'YYYY-M-D' text (1-2 digit month and day), else NULL."""
-    s = strip_ws(c)
+def parse_date_text(c: Column | str, trimmed: bool = False) -> Column:
+    """A real calendar date from trimmed 'YYYY-M-D' text (1-2 digit month and day), else NULL.
+    ``trimmed`` says the text was already trimmed, which keeps wide projections small."""
+    s = _col(c) if trimmed else strip_ws(c)
     y = F.regexp_extract(s, _DATE_RE, 1)
     m = F.regexp_extract(s, _DATE_RE, 2)
     d = F.regexp_extract(s, _DATE_RE, 3)

@@ -22,9 +22,9 @@ def is_number_text(c: Column | str) -> Column:
     return strip_ws(c).rlike(NUMBER_RE)
 
 
-def parse_number_text(c: Column | str) -> Column:
+def parse_number_text(c: Column | str, trimmed: bool = False) -> Column:
     """The double value of trimmed decimal text, else NULL."""
-    s = strip_ws(c)
+    s = _col(c) if trimmed else strip_ws(c)
     return F.when(s.rlike(NUMBER_RE), s.try_cast("double"))
 
 
@@ -34,9 +34,9 @@ def is_whole(x: Column | str) -> Column:
     return x == F.floor(x)
 
 
-def parse_time_text(c: Column | str) -> Column:
+def parse_time_text(c: Column | str, trimmed: bool = False) -> Column:
     """Minute of day from trimmed 24-hour 'H:M' text (hour 0-23, minute 0-59), else NULL."""
-    s = strip_ws(c)
+    s = _col(c) if trimmed else strip_ws(c)
     h = F.regexp_extract(s, _TIME_RE, 1).try_cast("int")
     m = F.regexp_extract(s, _TIME_RE, 2).try_cast("int")
     ok = s.rlike(_TIME_RE) & h.between(0, 23) & m.between(0, 59)

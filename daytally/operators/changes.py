@@ -474,12 +474,12 @@ def _block_fold(rows: list[dict]):
 def block_requests(changes: DataFrame) -> DataFrame:
     """Distinct block changes with parsed fields, given flags and state-free validity
     of adds (adds use defaults for a missing category or priority)."""
-    from daytally.operators.validate import validate_blocks
+    from daytally.operators.validate import trim_block_text, validate_blocks
     c = once(changes)
     p = block_field_rules()
     v = validate_blocks(c).select("seq", F.col("category").alias("_cat"),
                                   F.col("priority").alias("_pri"), "valid", "reason")
-    j = c.join(v, "seq", "left")
+    j = trim_block_text(c).join(v, "seq", "left")
     add = F.col("op") == "add"
     return j.select(
         "seq", "op", "block_id", "user_id", "changed_at",

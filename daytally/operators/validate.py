@@ -106,21 +106,29 @@ def validate_habit_marks(habits: DataFrame, changes: DataFrame, as_of) -> DataFr
     )
 
 
-def block_field_rules(prefix: str = "") -> dict[str, Column]:
-    """Parsed block fields of change rows (NULL where not given or invalid)."""
+BLOCK_TEXT = ["date", "start_time", "end_time", "task_name", "category", "priority"]
+
+
+def trim_block_text(changes: DataFrame) -> DataFrame:
+    """Block change rows with every text field trimmed once (NULL stays NULL)."""
+    return changes.withColumns({c: strip_ws(c) for c in BLOCK_TEXT})
+
+
+def block_field_rules() -> dict[str, Column]:
+    """Parsed block fields of trimmed change rows (NULL where not given or invalid)."""
     return {
-        "date": parse_date_text(f"{prefix}date"),
-        "start_min": parse_time_text(f"{prefix}start_time"),
-        "end_min": parse_time_text(f"{prefix}end_time"),
-        "task_name": strip_ws(f"{prefix}task_name"),
-        "category": normalise_choice(f"{prefix}category"),
-        "priority": parse_number_text(f"{prefix}priority"),
+        "date": parse_date_text("date", trimmed=True),
+        "start_min": parse_time_text("start_time", trimmed=True),
+        "end_min": parse_time_text("end_time", trimmed=True),
+        "task_name": F.col("task_name"),
+        "category": F.translate(F.lower(F.col("category")), "- ", "__"),
+        "priority": parse_number_text("priority", trimmed=True),
     }
 
 
 def validate_blocks(changes: DataFrame) -> DataFrame:
     """Block add requests field by field (no overlap checks)."""
-    c = once(changes).where(F.col("op") == "add")
+    c = trim_block_text(once(changes).where(F.col("op") == "add"))
     p = block_field_rules()
     bad_date = p["date"].isNull()
     bad_start = p["start_min"].isNull()
