@@ -1,9 +1,10 @@
 """Overlapping time blocks flagged as blocks arrive as a stream.
 
-State is kept per (user_id, date) while the day can still receive blocks: an
-event-time timeout on the arrival stamp drops a day's state once the watermark is a
-set number of days past the day.  Each batch re-evaluates the touched days with a
-sort-based sweep and emits the day's conflicting blocks with a new version.
+State is kept per user: the blocks of each day that can still receive blocks.  A day
+leaves the state once the arrival watermark is a set number of days past it, so state
+stays bounded to open days however long the history.  Each batch re-evaluates only
+the days it touched, with a sort-based sweep, and emits their conflicting blocks with
+a new version.  Grouping by user keeps one Python call per user and batch.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from daytally.streaming.common import latest, read_stream, run_to_end
 
 _OUT = "block_id long, user_id long, date date, conflicts long, first_conflict_id long, version long"
-_STATE = "blocks string, version long"
+_STATE = "days string, version long"
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -42,29 +43,42 @@ def day_conflicts(blocks: list[tuple[int, int, int]]) -> dict[int, tuple[int, in
     return {k: (v[0], v[1][1]) for k, v in found.items()}
 
 
+def _ms(day: dt.date, days_after: int) -> int:
+    t = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=days_after)
+    return int((t - _EPOCH).total_seconds() * 1000)
+
+
 def _update(key, batches: Iterator[pd.DataFrame], state, lateness_days: int):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    blocks, version = [], 0
+    days, version = {}, 0
     if state.exists:
-        blocks, version = json.loads(state.get[0]), int(state.get[1])
-    seen = {b[0] for b in blocks}
+        days = {dt.date.fromisoformat(k): v for k, v in json.loads(state.get[0]).items()}
+        version = int(state.get[1])
+    touched = set()
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            if int(r.block_id) not in seen:
+            blocks = days.setdefault(r.date, [])
+            if all(b[0] != int(r.block_id) for b in blocks):
                 blocks.append([int(r.block_id), int(r.start_min), int(r.end_min)])
-                seen.add(int(r.block_id))
+                touched.add(r.date)
+    watermark = state.getCurrentWatermarkMs()
+    days = {d: b for d, b in days.items() if _ms(d, 1 + lateness_days) > watermark or d in touched}
     version += 1
-    state.update((json.dumps(blocks), version))
-    day = key[1]
-    expire = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1 + lateness_days)
-    state.setTimeoutTimestamp(int((expire - _EPOCH).total_seconds() * 1000))
-    res = day_conflicts([tuple(b) for b in blocks])
-    yield pd.DataFrame({
-        "block_id": list(res), "user_id": [key[0]] * len(res), "date": [day] * len(res),
-        "conflicts": [v[0] for v in res.values()],
-        "first_conflict_id": [v[1] for v in res.values()], "version": [version] * len(res)})
+    if days:
+        state.update((json.dumps({d.isoformat(): b for d, b in days.items()}), version))
+        state.setTimeoutTimestamp(max(min(_ms(d, 1 + lateness_days) for d in days), watermark + 1))
+    else:
+        state.remove()
+    out = {"block_id": [], "user_id": [], "date": [], "conflicts": [], "first_conflict_id": []}
+    for d in touched:
+        for bid, (n, first) in day_conflicts([tuple(b) for b in days[d]]).items():
+            out["block_id"].append(bid)
+            out["user_id"].append(key[0])
+            out["date"].append(d)
+            out["conflicts"].append(n)
+            out["first_conflict_id"].append(first)
+    frame = pd.DataFrame(out)
+    frame["version"] = version
+    yield frame
 
 
 def block_conflicts_stream(spark: SparkSession, source: str, work: str, block_schema,
@@ -74,7 +88,7 @@ def block_conflicts_stream(spark: SparkSession, source: str, work: str, block_sc
     blocks = read_stream(spark, source, block_schema).withColumn(
         "_arrived", F.col("created_at").cast("timestamp")).withWatermark("_arrived", delay)
     out = blocks.select("user_id", "date", "block_id", "start_min", "end_min", "_arrived") \
-        .groupBy("user_id", "date").applyInPandasWithState(
+        .groupBy("user_id").applyInPandasWithState(
             lambda k, it, st: _update(k, it, st, lateness_days), _OUT, _STATE, "append",
             GroupStateTimeout.EventTimeTimeout)
     run_to_end(out, f"{work}/sink", f"{work}/checkpoint")
