@@ -20,7 +20,7 @@ from daytally.functions.text import strip_ws
 from daytally.operators.blocks import CATEGORIES
 from daytally.operators.habits import habit_resolve
 from daytally.operators.replay import none_if_nan, replay_groups
-from daytally.operators.validate import (DAY_FIELDS, block_field_rules, day_patch_columns,
+from daytally.operators.validate import (DAY_FIELDS, day_patch_columns,
                                          once, validate_daily_records, validate_habit_marks,
                                          validate_habits)
 
@@ -474,21 +474,21 @@ def _block_fold(rows: list[dict]):
 def block_requests(changes: DataFrame) -> DataFrame:
     """Distinct block changes with parsed fields, given flags and state-free validity
     of adds (adds use defaults for a missing category or priority)."""
-    from daytally.operators.validate import trim_block_text, validate_blocks
+    from daytally.operators.validate import parsed_blocks, validate_blocks
     c = once(changes)
-    p = block_field_rules()
     v = validate_blocks(c).select("seq", F.col("category").alias("_cat"),
                                   F.col("priority").alias("_pri"), "valid", "reason")
-    j = trim_block_text(c).join(v, "seq", "left")
+    j = parsed_blocks(c).join(v, "seq", "left")
     add = F.col("op") == "add"
     return j.select(
         "seq", "op", "block_id", "user_id", "changed_at",
-        p["date"].alias("date"), p["start_min"].alias("start_min"), p["end_min"].alias("end_min"),
-        F.when(F.col("task_name").isNotNull(), p["task_name"]).alias("task_name"),
-        F.when(add, F.col("_cat")).otherwise(p["category"]).alias("category"),
-        F.when(add, F.col("_pri").cast("double")).otherwise(p["priority"]).alias("priority"),
+        F.col("p_date").alias("date"), F.col("p_start_min").alias("start_min"),
+        F.col("p_end_min").alias("end_min"),
+        F.when(F.col("g_task_name"), F.col("p_task_name")).alias("task_name"),
+        F.when(add, F.col("_cat")).otherwise(F.col("p_category")).alias("category"),
+        F.when(add, F.col("_pri").cast("double")).otherwise(F.col("p_priority")).alias("priority"),
         F.when(add, F.col("valid")).otherwise(F.lit(True)).alias("valid"), "reason",
-        *[F.col(src).isNotNull().alias(f"g_{f}") for f, src in
+        *[F.col(f"g_{src}").alias(f"g_{f}") for f, src in
           zip(_BLOCK_FIELDS, ["date", "start_time", "end_time", "task_name", "category", "priority"])],
     )
 

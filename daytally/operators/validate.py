@@ -34,8 +34,9 @@ MAX_PHOTO_BYTES = 25 * 1024 * 1024
 
 
 def once(changes: DataFrame) -> DataFrame:
-    """One row per seq: repeated deliveries of a change are identical."""
-    return changes.dropDuplicates(["seq"])
+    """One row per seq: repeated deliveries of a change are identical rows, so a hash
+    distinct over the whole row removes them."""
+    return changes.distinct()
 
 
 def first_failure(rules: list[tuple[Column, str]]) -> Column:
@@ -126,36 +127,49 @@ def block_field_rules() -> dict[str, Column]:
     }
 
 
+def parsed_blocks(changes: DataFrame) -> DataFrame:
+    """Block change rows with each text field trimmed and parsed once, as ``p_*``
+    columns, and ``g_*`` flags for the fields a change gives."""
+    t = trim_block_text(changes)
+    p = block_field_rules()
+    return t.select("*", *[v.alias(f"p_{k}") for k, v in p.items()],
+                    *[F.col(c).isNotNull().alias(f"g_{c}") for c in BLOCK_TEXT])
+
+
 def validate_blocks(changes: DataFrame) -> DataFrame:
     """Block add requests field by field (no overlap checks)."""
-    c = trim_block_text(once(changes).where(F.col("op") == "add"))
-    p = block_field_rules()
-    bad_date = p["date"].isNull()
-    bad_start = p["start_min"].isNull()
-    bad_end = p["end_min"].isNull()
-    bad_order = ~bad_start & ~bad_end & (p["end_min"] <= p["start_min"])
-    bad_task = F.col("task_name").isNull() | ~F.length(p["task_name"]).between(1, 120)
-    cat = F.coalesce(F.when(F.col("category").isNotNull(), p["category"]), F.lit("other"))
+    c = parsed_blocks(once(changes).where(F.col("op") == "add"))
+    bad_date = F.col("p_date").isNull()
+    bad_start = F.col("p_start_min").isNull()
+    bad_end = F.col("p_end_min").isNull()
+    bad_order = ~bad_start & ~bad_end & (F.col("p_end_min") <= F.col("p_start_min"))
+    bad_task = F.col("task_name").isNull() | ~F.length("p_task_name").between(1, 120)
+    cat = F.coalesce(F.when(F.col("g_category"), F.col("p_category")), F.lit("other"))
     bad_cat = ~cat.isin(CATEGORIES)
-    pri = F.when(F.col("priority").isNull(), F.lit(2.0)).otherwise(p["priority"])
+    pri = F.when(~F.col("g_priority"), F.lit(2.0)).otherwise(F.col("p_priority"))
     bad_pri = pri.isNull() | ~is_whole(pri) | ~pri.between(1, 3)
+    flags = c.select(
+        "seq", "block_id", "user_id", "p_date", "p_start_min", "p_end_min", "p_task_name",
+        cat.alias("_cat"), pri.alias("_pri"),
+        bad_date.alias("b1"), bad_start.alias("b2"), bad_end.alias("b3"), bad_order.alias("b4"),
+        bad_task.alias("b5"), bad_cat.alias("b6"), bad_pri.alias("b7"))
     reason = first_failure([
-        (bad_date, "date is invalid"),
-        (bad_start, "start time is not a valid HH:MM"),
-        (bad_end, "end time is not a valid HH:MM"),
-        (bad_order, "end time must be after start time"),
-        (bad_task, "task name must be 1-120 characters"),
-        (bad_cat, "unknown category"),
-        (bad_pri, "priority must be 1, 2 or 3"),
+        (F.col("b1"), "date is invalid"),
+        (F.col("b2"), "start time is not a valid HH:MM"),
+        (F.col("b3"), "end time is not a valid HH:MM"),
+        (F.col("b4"), "end time must be after start time"),
+        (F.col("b5"), "task name must be 1-120 characters"),
+        (F.col("b6"), "unknown category"),
+        (F.col("b7"), "priority must be 1, 2 or 3"),
     ])
-    return c.select(
+    return flags.select(
         "seq", "block_id", "user_id",
-        p["date"].alias("date"),
-        p["start_min"].alias("start_min"),
-        p["end_min"].alias("end_min"),
-        F.when(~bad_task, p["task_name"]).alias("task_name"),
-        F.when(~bad_cat, cat).alias("category"),
-        F.when(~bad_pri, pri.cast("int")).alias("priority"),
+        F.col("p_date").alias("date"),
+        F.col("p_start_min").alias("start_min"),
+        F.col("p_end_min").alias("end_min"),
+        F.when(~F.col("b5"), F.col("p_task_name")).alias("task_name"),
+        F.when(~F.col("b6"), F.col("_cat")).alias("category"),
+        F.when(~F.col("b7"), F.col("_pri").cast("int")).alias("priority"),
         reason.isNull().alias("valid"), reason.alias("reason"),
     )
 
@@ -321,34 +335,35 @@ def block_admission(blocks: DataFrame, requests: DataFrame) -> DataFrame:
     when it overlaps a stored block or an earlier admitted request; a rejected request
     blocks nothing.
 
-    Overlap with stored blocks is an interval join on the (user_id, date) key; the
-    order-dependent part folds over each user-day's remaining requests, which stay
-    few even for a busy account."""
+    Each user-day with requests is one row holding its stored intervals and its
+    requests; a fold over the requests in seq order (starting from the stored
+    intervals) decides each one.  Requests are read once and only user-days with
+    requests carry their stored blocks."""
     r = requests.where(F.col("valid")).join(blocks.select("block_id"), "block_id", "left_anti") \
         .select("seq", "block_id", "user_id", "date", "start_min", "end_min")
-    s = blocks.select("user_id", "date", F.col("start_min").alias("_s"), F.col("end_min").alias("_e"))
-    hit = r.join(s, ["user_id", "date"]).where(
-        (F.col("start_min") < F.col("_e")) & (F.col("_s") < F.col("end_min"))) \
-        .select("seq").distinct().withColumn("_hit", F.lit(True))
-    flagged = r.join(hit, "seq", "left")
-    free = flagged.where(F.col("_hit").isNull()).groupBy("user_id", "date").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "start_min", "end_min"))).alias("reqs"))
+    reqs = r.groupBy("user_id", "date").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "block_id", "start_min", "end_min"))).alias("reqs"))
+    stored = blocks.join(reqs.select("user_id", "date"), ["user_id", "date"], "left_semi") \
+        .groupBy("user_id", "date").agg(
+            F.collect_list(F.struct("start_min", "end_min")).alias("stored"))
+    day = reqs.join(stored, ["user_id", "date"], "left")
 
     def step(acc, q):
         clash = F.exists(acc["kept"], lambda k: (q["start_min"] < k["end_min"])
                          & (k["start_min"] < q["end_min"]))
+        kept = F.struct(q["start_min"].alias("start_min"), q["end_min"].alias("end_min"))
         return F.struct(
-            F.when(clash, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(q))).alias("kept"),
-            F.concat(acc["res"], F.array(F.struct(q["seq"].alias("seq"), (~clash).alias("ok"))))
-            .alias("res"))
-
-    init = F.struct(F.array().cast("array<struct<seq:bigint,start_min:int,end_min:int>>").alias("kept"),
-                    F.array().cast("array<struct<seq:bigint,ok:boolean>>").alias("res"))
-    folded = free.select(F.explode(F.aggregate("reqs", init, step)["res"]).alias("x")) \
-        .select(F.col("x.seq").alias("seq"), F.col("x.ok").alias("_ok"))
-    return flagged.join(folded, "seq", "left").select(
-        "seq", "block_id", "user_id", "date",
-        F.coalesce(F.col("_ok"), F.lit(False)).alias("admitted"))
+            F.when(clash, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(kept))).alias("kept"),
+            F.concat(acc["res"], F.array(F.struct(q["seq"].alias("seq"), q["block_id"].alias("block_id"),
+                                                  (~clash).alias("admitted")))).alias("res"))
+
+    empty = F.array().cast("array<struct<start_min:int,end_min:int>>")
+    init = F.struct(F.coalesce(F.col("stored"), empty).alias("kept"),
+                    F.array().cast("array<struct<seq:bigint,block_id:bigint,admitted:boolean>>")
+                    .alias("res"))
+    return day.select("user_id", "date", F.explode(F.aggregate("reqs", init, step)["res"]).alias("x")) \
+        .select(F.col("x.seq").alias("seq"), F.col("x.block_id").alias("block_id"), "user_id", "date",
+                F.col("x.admitted").alias("admitted"))
 
 
 def day_detail(records: DataFrame, blocks: DataFrame, habits: DataFrame, marks: DataFrame,
