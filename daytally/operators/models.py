@@ -41,6 +41,9 @@ class ModelSettings:
     seed: int = 42
     linear_reg: float = 1e-8
     parallelism: int = 4
+    # Exact medians hold a feature's training values in memory; above this many rows
+    # they are computed with percentile_approx at a rank error of about 1e-5.
+    exact_median_rows: int = 5_000_000
 
 
 @dataclass
@@ -60,11 +63,19 @@ class Preprocessing:
         return self.features + [f"day_of_week_{j}" for j in range(7)]
 
 
-def fit_preprocessing(train: DataFrame, mode: str) -> Preprocessing:
-    """Exact medians of the non-NULL values of each numeric feature (features with no
-    value are dropped), then mean and population deviation of the imputed values."""
+def fit_preprocessing(train: DataFrame, mode: str,
+                      settings: ModelSettings | None = None) -> Preprocessing:
+    """Medians of the non-NULL values of each numeric feature (features with no value
+    are dropped), then mean and population deviation of the imputed values.  Medians
+    are exact up to ``settings.exact_median_rows`` training rows."""
+    settings = settings or ModelSettings()
     feats = numeric_features(mode)
-    row = train.agg(*[F.median(F.col(f).cast("double")).alias(f) for f in feats]).first()
+    exact = train.count() <= settings.exact_median_rows
+
+    def med(c):
+        return F.median(c) if exact else F.percentile_approx(c, 0.5, 100_000)
+
+    row = train.agg(*[med(F.col(f).cast("double")).alias(f) for f in feats]).first()
     medians = {f: float(row[f]) for f in feats if row[f] is not None}
     imputed = {f: F.coalesce(F.col(f).cast("double"), F.lit(m)) for f, m in medians.items()}
     aggs = []
@@ -124,7 +135,7 @@ def ordered_for_fit(train: DataFrame) -> DataFrame:
 def fit_model(train: DataFrame, name: str, mode: str, settings: ModelSettings | None = None,
               prep: Preprocessing | None = None) -> tuple[PipelineModel, Preprocessing]:
     settings = settings or ModelSettings()
-    prep = prep or fit_preprocessing(train, mode)
+    prep = prep or fit_preprocessing(train, mode, settings)
     stages = preprocessing_stages(prep, scaled=(name == "linear")) + [estimator(name, settings)]
     model = Pipeline(stages=stages).fit(ordered_for_fit(train))
     return model, prep
@@ -141,7 +152,7 @@ def fit_all(train: DataFrame, mode: str, settings: ModelSettings | None = None,
             models: list[str] | None = None) -> tuple[dict[str, PipelineModel], Preprocessing]:
     """The three models on one training set, sharing one preprocessing fit."""
     settings = settings or ModelSettings()
-    prep = fit_preprocessing(train, mode)
+    prep = fit_preprocessing(train, mode, settings)
     names = models or MODEL_NAMES
     fits = _in_parallel([lambda n=n: fit_model(train, n, mode, settings, prep)[0] for n in names],
                         settings.parallelism)
@@ -170,7 +181,7 @@ def cross_validate(train: DataFrame, mode: str, settings: ModelSettings | None =
         tr = train.where(F.col("date") <= F.lit(f["train_end"]))
         valids[f["fold"]] = train.where(
             F.col("date").between(F.lit(f["valid_start"]), F.lit(f["valid_end"])))
-        prep = fit_preprocessing(tr, mode)
+        prep = fit_preprocessing(tr, mode, settings)
         tasks += [lambda tr=tr, n=n, prep=prep: fit_model(tr, n, mode, settings, prep)[0]
                   for n in names]
     fitted = _in_parallel(tasks, settings.parallelism)

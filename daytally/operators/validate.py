@@ -239,38 +239,51 @@ def user_register(logins: DataFrame) -> DataFrame:
 
 def constraint_audit(users: DataFrame, habits: DataFrame, marks: DataFrame,
                      blocks: DataFrame, records: DataFrame) -> DataFrame:
-    """Violations of the log's uniqueness, reference and check rules, one row per rule."""
-    u = users.select("user_id").distinct()
-
-    def orphans(df: DataFrame) -> Column:
-        return df.join(u, "user_id", "left_anti").count()
+    """Violations of the log's uniqueness, reference and check rules, one row per rule.
 
+    One aggregate per table computes its row count, distinct keys and check failures
+    in a single scan; references are one anti join each."""
+    u = users.select("user_id").distinct()
     hk = habits.select("habit_id", F.col("user_id").alias("_owner"))
+
+    def orphan_count(df: DataFrame) -> Column:
+        return df.join(u, "user_id", "left_anti").agg(F.count(F.lit(1))).first()[0]
+
+    h = habits.agg(
+        (F.count(F.lit(1)) - F.count_distinct("user_id", "name")).alias("unique_name"),
+        F.count_if(~F.coalesce(F.col("schedule").isin(SCHEDULES), F.lit(False))).alias("schedule"),
+    ).first()
+    m = marks.join(hk, "habit_id", "left").agg(
+        (F.count(F.lit(1)) - F.count_distinct("habit_id", "date")).alias("unique_key"),
+        F.count_if(F.col("_owner").isNull()).alias("habit"),
+        F.count_if(F.col("_owner").isNotNull() & (F.col("user_id") != F.col("_owner"))).alias("owner"),
+    ).first()
+    b = blocks.agg(
+        (F.count(F.lit(1)) - F.count_distinct("block_id")).alias("unique_id"),
+        F.count_if(F.col("end_min") <= F.col("start_min")).alias("time_order"),
+        F.count_if(~F.col("category").isin(CATEGORIES)).alias("category"),
+        F.count_if(~F.col("priority").between(1, 3)).alias("priority"),
+    ).first()
+    out_of_range = (~F.col("sleep_hours").between(0, 24) | ~F.col("energy_level").between(1, 10)
+                    | ~F.col("mood_score").between(1, 10) | ~F.col("exercise_minutes").between(0, 1440)
+                    | (F.col("interruptions") < 0) | ~F.col("productivity_score").between(0, 100))
+    r = records.agg(
+        (F.count(F.lit(1)) - F.count_distinct("user_id", "date")).alias("unique_key"),
+        F.count_if(F.coalesce(out_of_range, F.lit(False))).alias("range"),
+    ).first()
     rows = [
-        ("habits", "unique_name", habits.count() - habits.select("user_id", "name").distinct().count()),
-        ("habits", "schedule", habits.where(~F.col("schedule").isin(SCHEDULES)
-                                             | F.col("schedule").isNull()).count()),
-        ("habits", "user", orphans(habits)),
-        ("habit_records", "unique_key",
-         marks.count() - marks.select("habit_id", "date").distinct().count()),
-        ("habit_records", "habit", marks.join(hk, "habit_id", "left_anti").count()),
-        ("habit_records", "owner", marks.join(hk, "habit_id")
-         .where(F.col("user_id") != F.col("_owner")).count()),
-        ("time_blocks", "unique_id", blocks.count() - blocks.select("block_id").distinct().count()),
-        ("time_blocks", "time_order", blocks.where(F.col("end_min") <= F.col("start_min")).count()),
-        ("time_blocks", "category", blocks.where(~F.col("category").isin(CATEGORIES)).count()),
-        ("time_blocks", "priority", blocks.where(~F.col("priority").between(1, 3)).count()),
-        ("time_blocks", "user", orphans(blocks)),
-        ("daily_records", "unique_key",
-         records.count() - records.select("user_id", "date").distinct().count()),
-        ("daily_records", "range", records.where(
-            ~F.col("sleep_hours").between(0, 24) | ~F.col("energy_level").between(1, 10)
-            | ~F.col("mood_score").between(1, 10) | ~F.col("exercise_minutes").between(0, 1440)
-            | (F.col("interruptions") < 0) | ~F.col("productivity_score").between(0, 100)).count()),
-        ("daily_records", "user", orphans(records)),
+        ("habits", "unique_name", h["unique_name"]), ("habits", "schedule", h["schedule"]),
+        ("habits", "user", orphan_count(habits)),
+        ("habit_records", "unique_key", m["unique_key"]), ("habit_records", "habit", m["habit"]),
+        ("habit_records", "owner", m["owner"]),
+        ("time_blocks", "unique_id", b["unique_id"]), ("time_blocks", "time_order", b["time_order"]),
+        ("time_blocks", "category", b["category"]), ("time_blocks", "priority", b["priority"]),
+        ("time_blocks", "user", orphan_count(blocks)),
+        ("daily_records", "unique_key", r["unique_key"]), ("daily_records", "range", r["range"]),
+        ("daily_records", "user", orphan_count(records)),
     ]
     spark = habits.sparkSession
-    return spark.createDataFrame([(t, r, int(v)) for t, r, v in rows],
+    return spark.createDataFrame([(t, k, int(v)) for t, k, v in rows],
                                  "table_name string, rule string, violations bigint")
 
 
