@@ -37,9 +37,16 @@ def block_stats(spark: SparkSession, root: str, start: DateLike = None,
 
 
 def task_report(spark: SparkSession, root: str, start: DateLike = None,
-                end: DateLike = None) -> DataFrame:
-    """Per user block totals for a period."""
-    return B.task_report(Log(spark, root).blocks, start, end)
+                end: DateLike = None, out_dir: str | None = None) -> DataFrame:
+    """Per user block totals for a period; with ``out_dir`` the task report and the
+    category hours table are published there."""
+    blocks = Log(spark, root).blocks
+    report = B.task_report(blocks, start, end)
+    if out_dir is not None:
+        SN.publish(report, out_dir, "task_report")
+        SN.publish(B.category_hours(blocks, start, end), out_dir, "category_hours")
+        return SN.read_current(spark, out_dir, "task_report")
+    return report
 
 
 def category_hours(spark: SparkSession, root: str, start: DateLike = None,
@@ -109,12 +116,17 @@ def current_streak(spark: SparkSession, root: str, as_of: DateLike = None) -> Da
 
 
 def habit_stats(spark: SparkSession, root: str, start: DateLike = None,
-                end: DateLike = None) -> DataFrame:
-    """Per active habit window statistics and all-history streaks."""
+                end: DateLike = None, out_dir: str | None = None) -> DataFrame:
+    """Per active habit window statistics and all-history streaks; with ``out_dir`` the
+    table is published there."""
     log = Log(spark, root)
     e = log.as_of(end)
     check_period(start, e)
-    return H.habit_stats(log.habits, log.marks, start, e)
+    stats = H.habit_stats(log.habits, log.marks, start, e)
+    if out_dir is not None:
+        SN.publish(stats, out_dir, "habit_stats")
+        return SN.read_current(spark, out_dir, "habit_stats")
+    return stats
 
 
 def habit_ranking(spark: SparkSession, root: str, start: DateLike = None,
@@ -156,9 +168,14 @@ def daily_report(spark: SparkSession, root: str, start: DateLike = None,
 
 
 def weekly_report(spark: SparkSession, root: str, start: DateLike = None,
-                  end: DateLike = None) -> DataFrame:
-    """For every user and Monday-start week, how much of what was planned got done."""
-    return R.weekly_report(_facts(Log(spark, root), start, end))
+                  end: DateLike = None, out_dir: str | None = None) -> DataFrame:
+    """For every user and Monday-start week, how much of what was planned got done;
+    with ``out_dir`` the report is published there."""
+    report = R.weekly_report(_facts(Log(spark, root), start, end))
+    if out_dir is not None:
+        SN.publish(report, out_dir, "weekly_report")
+        return SN.read_current(spark, out_dir, "weekly_report")
+    return report
 
 
 def period_overview(spark: SparkSession, root: str, start: DateLike = None,
