@@ -102,6 +102,24 @@ def weekly_report(facts: DataFrame) -> DataFrame:
     )
 
 
+def weekday_profile(facts: DataFrame) -> DataFrame:
+    """Per user and weekday (Monday 0 to Sunday 6) with fact rows: days logged, mean
+    score and sleep, and the completion ratio and habit rate from summed hours and
+    habits (NULL on a zero plan), to show which days of the week go best."""
+    g = facts.groupBy("user_id", F.weekday("date").cast("int").alias("day_of_week")).agg(
+        F.count(F.lit(1)).alias("days_logged"),
+        F.avg("productivity_score").alias("avg_score"),
+        F.avg("sleep_hours").alias("avg_sleep"),
+        _zero_sum("planned_task_hours").alias("_p"),
+        _zero_sum("completed_task_hours").alias("_c"),
+        _zero_sum("habits_planned").alias("_hp"),
+        _zero_sum("habits_completed").alias("_hc"),
+    )
+    return g.select("user_id", "day_of_week", "days_logged", "avg_score", "avg_sleep",
+                    ratio(F.col("_c"), F.col("_p")).alias("completion_ratio"),
+                    ratio(F.col("_hc"), F.col("_hp")).alias("habit_rate"))
+
+
 def period_overview(facts: DataFrame) -> DataFrame:
     """Headline figures per user with fact rows: days logged and scored, best day (ties
     to the earliest date), means, hour totals, ratios and total interruptions."""

@@ -178,6 +178,12 @@ def weekly_report(spark: SparkSession, root: str, start: DateLike = None,
     return report
 
 
+def weekday_profile(spark: SparkSession, root: str, start: DateLike = None,
+                    end: DateLike = None) -> DataFrame:
+    """Per user and weekday: days logged, mean score and sleep, completion ratios."""
+    return R.weekday_profile(_facts(Log(spark, root), start, end))
+
+
 def period_overview(spark: SparkSession, root: str, start: DateLike = None,
                     end: DateLike = None) -> DataFrame:
     """Headline figures per user for a period."""

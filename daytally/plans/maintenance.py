@@ -31,18 +31,30 @@ from daytally.sources.tables import TABLE_COLUMNS
 FEEDS = ["habit_changes", "mark_changes", "block_changes", "day_changes"]
 
 
+FEED_OUTPUTS = {
+    "habit_changes": ["habits", "habit_records"],
+    "mark_changes": ["habit_records"],
+    "block_changes": ["time_blocks"],
+    "day_changes": ["daily_records", "photo_uploads"],
+}
+
+
 class _Overlay(Log):
-    """A log whose tables are read from committed snapshots where they exist."""
+    """A log whose tables are the outputs of the latest committed feed that wrote them,
+    else the input tables.  Outputs of a feed whose report row is not committed are
+    never read, so a stop between a feed's writes and its commit replays that feed."""
 
-    def __init__(self, spark: SparkSession, root: str, out: str):
+    def __init__(self, spark: SparkSession, root: str, out: str, finished: list[str]):
         super().__init__(spark, root)
         self.out = out
+        self.finished = finished
 
     def table(self, name: str) -> DataFrame:
-        cur = SN.read_current(self.spark, self.out, name)
-        if cur is not None:
-            cols = [c for c in TABLE_COLUMNS.get(name, cur.columns) if c in cur.columns]
-            return cur.select(*cols)
+        for feed in reversed(self.finished):
+            if name in FEED_OUTPUTS[feed]:
+                cur = SN.read_current(self.spark, self.out, f"{feed}__{name}")
+                cols = [c for c in TABLE_COLUMNS.get(name, cur.columns) if c in cur.columns]
+                return cur.select(*cols)
         return super().table(name)
 
 
@@ -58,44 +70,52 @@ def _feed_stats(applied: C.Applied, feed: str) -> DataFrame:
 
 
 def log_snapshot_refresh(spark: SparkSession, root: str, as_of: DateLike = None,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None,
+                         feeds_to_run: tuple[str, ...] | None = None) -> DataFrame:
     """Apply habit, mark, block and day feeds in that order (marks against the habits
     the habit feed produced) and report per feed what it did.
 
     Each feed's snapshots and its report row are committed together when the feed is
-    complete; a rerun with the same ``out_dir`` skips feeds already committed."""
+    complete; a rerun with the same ``out_dir`` skips feeds already committed.
+    ``feeds_to_run`` limits a run to a prefix of the feeds; a later run continues."""
     out = out_dir or scratch_path(spark, "refresh")
-    log = _Overlay(spark, root, out)
-    a = log.as_of(as_of)
     done = SN.read_current(spark, out, "refresh_report")
-    finished = set() if done is None else {r["feed"] for r in done.select("feed").collect()}
+    finished = [] if done is None else [f for f in FEEDS
+                                        if f in {r["feed"] for r in done.select("feed").collect()}]
+    a = Log(spark, root).as_of(as_of)
     report = done
     for feed in FEEDS:
         if feed in finished:
             continue
+        if feeds_to_run is not None and feed not in feeds_to_run:
+            break
+        log = _Overlay(spark, root, out, finished)
+        outputs = {}
         if feed == "habit_changes":
             ap = feeds.habit_apply(log, a)
-            SN.publish(ap.snapshot, out, "habits")
-            SN.publish(ap.extra["marks"], out, "habit_records")
+            outputs = {"habits": ap.snapshot, "habit_records": ap.extra["marks"]}
         elif feed == "mark_changes":
             ap = feeds.mark_apply(log, a)
-            SN.publish(ap.snapshot, out, "habit_records")
+            outputs = {"habit_records": ap.snapshot}
         elif feed == "block_changes":
             ap = feeds.block_apply(log)
-            SN.publish(ap.snapshot, out, "time_blocks")
+            outputs = {"time_blocks": ap.snapshot}
         else:
             ap = feeds.day_apply(log, a)
-            SN.publish(ap.snapshot, out, "daily_records")
             gone = ap.touched.where(~F.col("present")).select("user_id", "date")
-            SN.publish(log.table("photo_uploads").join(gone, ["user_id", "date"], "left_anti"),
-                       out, "photo_uploads")
+            outputs = {"daily_records": ap.snapshot,
+                       "photo_uploads": log.table("photo_uploads")
+                       .join(gone, ["user_id", "date"], "left_anti")}
+        for name, df in outputs.items():
+            SN.publish(df, out, f"{feed}__{name}")
         SN.publish(ap.results.where(~F.col("accepted")).select("seq", "reason"), out,
-                   f"{feed}_rejected")
+                   f"{feed}__rejected")
         row = _feed_stats(ap, feed)
         report = row if report is None else report.unionByName(row)
-        # Committing the report is the commit point of this feed.
+        # Publishing the report is the commit point of this feed.
         SN.publish(report, out, "refresh_report")
         report = SN.read_current(spark, out, "refresh_report")
+        finished.append(feed)
     return report.select("feed", "changes", "applied", "rejected", "last_seq")
 
 
