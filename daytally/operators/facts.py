@@ -41,17 +41,26 @@ def day_hours(blocks: DataFrame, start: DateLike = None, end: DateLike = None) -
     return st.select("user_id", "date", *[F.col(k).alias(v) for k, v in _BLOCK_TO_FACT.items()])
 
 
+def active_days(records: DataFrame, blocks: DataFrame, start: DateLike = None,
+                end: DateLike = None) -> DataFrame:
+    """One row per (user_id, date) with a daily record or a block: the record's measures
+    and the day's six hour columns (NULL without blocks)."""
+    rec = in_period(records, start, end).select(
+        "user_id", "date", *RECORD_MEASURES, "productivity_score")
+    hours = day_hours(blocks, start, end)
+    return rec.join(hours, ["user_id", "date"], "full_outer")
+
+
 def daily_facts(habits: DataFrame, marks: DataFrame, blocks: DataFrame, records: DataFrame,
                 start: DateLike = None, end: DateLike = None,
-                zero_hours_without_blocks: bool = True) -> DataFrame:
+                zero_hours_without_blocks: bool = True, days: DataFrame | None = None) -> DataFrame:
     """The daily fact table: user_id, date and 14 double measures.
 
     Hours are 0 on a day without blocks (NULL when ``zero_hours_without_blocks`` is
-    false); a user without habits gets 0 planned and NULL completed habits."""
-    rec = in_period(records, start, end).select(
-        "user_id", "date", *RECORD_MEASURES, "productivity_score", F.lit(True).alias("_rec"))
-    hours = day_hours(blocks, start, end).withColumn("_blk", F.lit(True))
-    days = rec.join(hours, ["user_id", "date"], "full_outer")
+    false); a user without habits gets 0 planned and NULL completed habits.  ``days``
+    may pass ``active_days`` already materialised, since the day rows are read twice
+    (as the keys of the habit counts and as the rows they join)."""
+    days = days if days is not None else active_days(records, blocks, start, end)
     counts = habit_counts(days.select("user_id", "date"), habits, in_period(marks, start, end))
     j = days.join(counts, ["user_id", "date"], "left")
 

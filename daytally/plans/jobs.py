@@ -152,7 +152,11 @@ def habit_resolve(spark: SparkSession, root: str) -> DataFrame:
 # --- daily facts and reports -----------------------------------------------------
 
 def _facts(log: Log, start: DateLike, end: DateLike) -> DataFrame:
-    return R.daily_facts(log.habits, log.marks, log.blocks, log.records, start, end)
+    """Daily facts, with the active-day rows staged once in the shared folder: they
+    feed both the habit counts and the final join, and re-deriving them would
+    aggregate the block table again for each use."""
+    days = stage(R.active_days(log.records, log.blocks, start, end), "active-days")
+    return R.daily_facts(log.habits, log.marks, log.blocks, log.records, start, end, days=days)
 
 
 def daily_facts(spark: SparkSession, root: str, start: DateLike = None,
