@@ -257,9 +257,21 @@ def dataset_fingerprint(spark: SparkSession, root: str, min_rows: int = 1) -> Da
     return Q.dataset_fingerprint(_imports(Log(spark, root)), min_rows)
 
 
-def import_validate(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
-    """Validation report of every imported dataset."""
-    return Q.import_validate(_imports(Log(spark, root)), min_rows)
+def import_validate(spark: SparkSession, root: str, min_rows: int = 1,
+                    out_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
+    """Validation report of every imported dataset.  Rows come from the daily_import
+    table, or from headed daily CSV files at ``csv_path`` read with an all-text schema.
+    With ``out_dir`` the report is published there and the rows of datasets with a
+    fatal finding are quarantined to a reject table."""
+    raw = CSV.read_daily_csv(spark, csv_path) if csv_path else _imports(Log(spark, root))
+    report = Q.import_validate(raw, min_rows)
+    if out_dir is None:
+        return report
+    report = stage(report, "import-report")
+    fatal = report.where(F.col("fatal").isNotNull()).select("user_id", "fatal")
+    SN.publish(raw.distinct().join(fatal, "user_id"), out_dir, "import_rejects")
+    SN.publish(report, out_dir, "import_report")
+    return SN.read_current(spark, out_dir, "import_report")
 
 
 def _frame(log: Log, source: str, min_log_days: int = 60) -> DataFrame:
