@@ -296,8 +296,18 @@ def _habit_fold(rows: list[dict]):
         yield ("deleted", uid, hid, None, None, None, None, None, None, None, None)
 
 
-def habit_requests(changes: DataFrame, as_of) -> DataFrame:
+def habit_requests(changes: DataFrame, as_of, habits: DataFrame | None = None) -> DataFrame:
+    """Distinct habit changes with normalised values, given flags and state-free
+    validity.  An add whose new id belongs to another user's stored habit is invalid
+    (ids are unique across users; the per-user replay cannot see other users)."""
     c = once(changes)
+    if habits is not None:
+        owners = habits.select(F.col("habit_id").alias("new_habit_id"), F.col("user_id").alias("_owner"))
+        c = c.join(owners, "new_habit_id", "left")
+        taken = (F.col("op") == "add") & F.col("_owner").isNotNull() & (F.col("_owner") != F.col("user_id"))
+        c = c.withColumn("_taken", taken).drop("_owner")
+    else:
+        c = c.withColumn("_taken", F.lit(False))
     v = validate_habits(c, as_of).select(
         "seq", F.col("name").alias("v_name"), F.col("description").alias("v_description"),
         F.col("schedule").alias("v_schedule"), F.col("start_date").alias("v_start_date"),
@@ -306,7 +316,9 @@ def habit_requests(changes: DataFrame, as_of) -> DataFrame:
     return j.select(
         "seq", "op", "user_id", "new_habit_id", "habit_ref", "changed_at",
         "v_name", "v_description", "v_schedule", "v_start_date",
-        F.coalesce(F.col("valid"), F.lit(True)).alias("valid"), "reason",
+        (F.coalesce(F.col("valid"), F.lit(True)) & ~F.col("_taken")).alias("valid"),
+        F.when(F.col("_taken") & F.coalesce(F.col("valid"), F.lit(True)),
+               F.lit("habit id already used")).otherwise(F.col("reason")).alias("reason"),
         F.col("name").isNotNull().alias("g_name"),
         F.col("description").isNotNull().alias("g_description"),
         F.col("schedule").isNotNull().alias("g_schedule"),
@@ -318,7 +330,7 @@ def apply_habit_changes(habits: DataFrame, marks: DataFrame, changes: DataFrame,
                         as_of) -> Applied:
     """Habit adds, edits, archive flags and deletions in seq order per user; marks of
     deleted habits leave the marks snapshot.  Only users with changes are replayed."""
-    req = habit_requests(changes, as_of)
+    req = habit_requests(changes, as_of, habits)
     users = req.select("user_id").distinct()
     state = habits.join(users, "user_id", "left_semi").select(
         "user_id", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),

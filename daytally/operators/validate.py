@@ -343,40 +343,63 @@ def photo_manifest(uploads: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def overlaps_stored(requests: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The requests (seq, user_id, date, start_min, end_min) that overlap a stored block
+    of their user-day, found with running counts over one sorted stream per user-day:
+    a request [s, e) overlaps iff #{stored starts < e} - #{stored ends <= s} > 0.
+    Nothing is collected, so a day with very many stored blocks is just a longer sort."""
+    key = ["user_id", "date"]
+    days = requests.select(*key).distinct()
+    stored = blocks.join(days, key, "left_semi").select(
+        *key, F.explode(F.array(
+            F.struct(F.col("end_min").alias("pos"), F.lit(0).alias("kind")),
+            F.struct(F.col("start_min").alias("pos"), F.lit(3).alias("kind")))).alias("e"))
+    probes = requests.select(
+        *key, "seq", F.explode(F.array(
+            F.struct(F.col("start_min").alias("pos"), F.lit(1).alias("kind")),
+            F.struct(F.col("end_min").alias("pos"), F.lit(2).alias("kind")))).alias("e"))
+    stream = stored.select(*key, F.lit(None).cast("long").alias("seq"), "e.pos", "e.kind") \
+        .unionByName(probes.select(*key, "seq", "e.pos", "e.kind"))
+    w = Window.partitionBy(*key).orderBy("pos", "kind") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = stream.select(*key, "seq", "kind",
+                            F.sum((F.col("kind") == 3).cast("long")).over(w).alias("starts"),
+                            F.sum((F.col("kind") == 0).cast("long")).over(w).alias("ends"))
+    per = counted.where(F.col("seq").isNotNull()).groupBy("seq").agg(
+        (F.max(F.when(F.col("kind") == 2, F.col("starts")))
+         - F.max(F.when(F.col("kind") == 1, F.col("ends")))).alias("n"))
+    return per.where(F.col("n") > 0).select("seq")
+
+
 def block_admission(blocks: DataFrame, requests: DataFrame) -> DataFrame:
     """Admit valid add requests in seq order per (user_id, date): a request is rejected
     when it overlaps a stored block or an earlier admitted request; a rejected request
     blocks nothing.
 
-    Each user-day with requests is one row holding its stored intervals and its
-    requests; a fold over the requests in seq order (starting from the stored
-    intervals) decides each one.  Requests are read once and only user-days with
-    requests carry their stored blocks."""
+    Overlap with stored blocks is a sort-based sweep (``overlaps_stored``); only the
+    order-dependent rest folds over each user-day's remaining requests in seq order."""
     r = requests.where(F.col("valid")).join(blocks.select("block_id"), "block_id", "left_anti") \
         .select("seq", "block_id", "user_id", "date", "start_min", "end_min")
-    reqs = r.groupBy("user_id", "date").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "block_id", "start_min", "end_min"))).alias("reqs"))
-    stored = blocks.join(reqs.select("user_id", "date"), ["user_id", "date"], "left_semi") \
-        .groupBy("user_id", "date").agg(
-            F.collect_list(F.struct("start_min", "end_min")).alias("stored"))
-    day = reqs.join(stored, ["user_id", "date"], "left")
+    hit = overlaps_stored(r, blocks).withColumn("_hit", F.lit(True))
+    flagged = r.join(hit, "seq", "left")
+    free = flagged.where(F.col("_hit").isNull()).groupBy("user_id", "date").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "start_min", "end_min"))).alias("reqs"))
 
     def step(acc, q):
         clash = F.exists(acc["kept"], lambda k: (q["start_min"] < k["end_min"])
                          & (k["start_min"] < q["end_min"]))
-        kept = F.struct(q["start_min"].alias("start_min"), q["end_min"].alias("end_min"))
         return F.struct(
-            F.when(clash, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(kept))).alias("kept"),
-            F.concat(acc["res"], F.array(F.struct(q["seq"].alias("seq"), q["block_id"].alias("block_id"),
-                                                  (~clash).alias("admitted")))).alias("res"))
-
-    empty = F.array().cast("array<struct<start_min:int,end_min:int>>")
-    init = F.struct(F.coalesce(F.col("stored"), empty).alias("kept"),
-                    F.array().cast("array<struct<seq:bigint,block_id:bigint,admitted:boolean>>")
-                    .alias("res"))
-    return day.select("user_id", "date", F.explode(F.aggregate("reqs", init, step)["res"]).alias("x")) \
-        .select(F.col("x.seq").alias("seq"), F.col("x.block_id").alias("block_id"), "user_id", "date",
-                F.col("x.admitted").alias("admitted"))
+            F.when(clash, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(q))).alias("kept"),
+            F.concat(acc["res"], F.array(F.struct(q["seq"].alias("seq"), (~clash).alias("ok"))))
+            .alias("res"))
+
+    init = F.struct(F.array().cast("array<struct<seq:bigint,start_min:int,end_min:int>>").alias("kept"),
+                    F.array().cast("array<struct<seq:bigint,ok:boolean>>").alias("res"))
+    folded = free.select(F.explode(F.aggregate("reqs", init, step)["res"]).alias("x")) \
+        .select(F.col("x.seq").alias("seq"), F.col("x.ok").alias("_ok"))
+    return flagged.join(folded, "seq", "left").select(
+        "seq", "block_id", "user_id", "date",
+        F.coalesce(F.col("_ok"), F.lit(False)).alias("admitted"))
 
 
 def day_detail(records: DataFrame, blocks: DataFrame, habits: DataFrame, marks: DataFrame,
