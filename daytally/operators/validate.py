@@ -292,7 +292,7 @@ def photo_manifest(uploads: DataFrame, records: DataFrame) -> DataFrame:
     give each admitted file of a user-day a unique stored path ('YYYY-MM-DD/name', then
     'stem_1suffix', 'stem_2suffix' ... in upload_id order).  Only the manifest is
     built; no file bytes are read or copied."""
-    u = uploads.dropDuplicates(["upload_id"])
+    u = uploads.distinct()
     name = F.regexp_extract(F.col("source_path"), r"([^/]*)$", 1)
     dot = F.length(name) - F.locate(".", F.reverse(name)) + 1
     has_dot = F.locate(".", F.reverse(name)) > 0

@@ -134,14 +134,11 @@ def cascade_delete(spark: SparkSession, root: str, as_of: DateLike = None) -> Da
     a_of = log.as_of(as_of)
     h = habit_apply(log, a_of)
     deleted = h.touched.select("habit_id", "user_id")
-    when_deleted = h.results.where(F.col("accepted") & (F.col("op") == "delete")).select("seq") \
-        .join(log.table("habit_changes").dropDuplicates(["seq"]).select("seq", "changed_at"), "seq")
-    del_time = deleted.join(
-        h.results.where(F.col("accepted") & (F.col("op") == "delete"))
-        .join(log.table("habit_changes").dropDuplicates(["seq"]).select("seq", "changed_at"), "seq")
-        .select("user_id", "changed_at"), "user_id").groupBy("habit_id", "user_id") \
+    stamps = log.table("habit_changes").distinct().select("seq", "changed_at")
+    del_time = h.results.where(F.col("accepted") & (F.col("op") == "delete")) \
+        .join(stamps, "seq").select("user_id", "changed_at") \
+        .join(deleted, "user_id").groupBy("habit_id", "user_id") \
         .agg(F.max("changed_at").alias("_del_at"))
-    del when_deleted
     stored = log.marks.join(deleted.select("habit_id"), "habit_id").select("habit_id", "user_id", "date")
     fed = C.mark_requests(log.habits, log.table("mark_changes"), a_of) \
         .where(F.col("valid") & F.col("op").isin("done", "missed")) \
@@ -152,7 +149,7 @@ def cascade_delete(spark: SparkSession, root: str, as_of: DateLike = None) -> Da
         "user_id", "date")
     d = day_apply(log, a_of)
     gone = d.touched.where(~F.col("present") & F.col("existed")).select("user_id", "date")
-    photos = log.table("photo_uploads").dropDuplicates(["upload_id"]) \
+    photos = log.table("photo_uploads").distinct() \
         .join(gone, ["user_id", "date"], "left_semi").select(
             F.lit("photo").alias("child"), F.lit(None).cast("long").alias("habit_id"),
             "upload_id", "user_id", "date")

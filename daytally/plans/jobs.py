@@ -8,6 +8,8 @@ whole tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -527,18 +529,13 @@ def model_bundle_io(spark: SparkSession, root: str, models_dir: str | None = Non
                 .where(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count()
             same = same and diff == 0
         out.append((mode, meta["selected"], meta["features"],
-                    dt_date(meta["split_date"]), int(meta["train_rows"]),
+                    dt.date.fromisoformat(meta["split_date"]), int(meta["train_rows"]),
                     int(meta["test_rows"]), same))
     return spark.createDataFrame(out, "mode string, selected string, features array<string>, "
                                       "split_date date, train_rows bigint, test_rows bigint, "
                                       "same_predictions boolean")
 
 
-def dt_date(s: str):
-    import datetime as _dt
-    return _dt.date.fromisoformat(s)
-
-
 def model_summary(spark: SparkSession, root: str, models_dir: str | None = None,
                   source: str = "file") -> DataFrame:
     """Per trained mode and model, from bundle metadata alone.  Without a models

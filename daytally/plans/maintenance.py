@@ -59,7 +59,7 @@ class _Overlay(Log):
 
 
 def _feed_stats(applied: C.Applied, feed: str) -> DataFrame:
-    r = applied.results.dropDuplicates(["seq"])
+    r = applied.results
     return r.agg(
         F.lit(feed).alias("feed"),
         F.count(F.lit(1)).alias("changes"),

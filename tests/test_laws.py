@@ -116,3 +116,30 @@ def test_late_changes_touch_only_their_weeks(spark, data_dir):
     exp = after.join(touched, ["user_id", "week_start"], "left_semi")
     assert present.exceptAll(exp.select(*present.columns)).count() == 0
     assert exp.select(*present.columns).exceptAll(present).count() == 0
+
+
+def test_cascades_follow_accepted_deletions(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    log = Log(spark, root)
+    a = log.as_of()
+    out = feeds.cascade_delete(spark, root)
+    gone_habits = {r.habit_id for r in feeds.habit_apply(log, a).touched.collect()}
+    marks = out.where(F.col("child") == "mark")
+    assert {r.habit_id for r in marks.select("habit_id").distinct().collect()} <= gone_habits
+    stored = log.marks.where(F.col("habit_id").isin(list(gone_habits))).count() if gone_habits else 0
+    assert marks.count() >= stored
+    days = feeds.day_apply(log, a).touched.where(~F.col("present") & F.col("existed"))
+    photos = out.where(F.col("child") == "photo")
+    assert photos.join(days, ["user_id", "date"], "left_anti").count() == 0
+    assert photos.select("upload_id").distinct().count() == photos.count()
+
+
+def test_batch_statuses_cover_every_request(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    res = jobs.batch_predict(spark, root).toPandas()
+    req = spark.read.parquet(f"{root}/score_requests.parquet").count()
+    assert len(res) == req and res["request_id"].is_unique
+    assert set(res["status"]) <= {"scored", "invalid_override", "missing_input", "future_date"}
+    scored = res[res["status"] == "scored"]
+    assert scored["score"].between(0, 100).all() and scored["model"].notna().all()
+    assert res[res["status"] != "scored"]["score"].isna().all()
