@@ -485,10 +485,17 @@ def _models_dir(spark: SparkSession, models_dir: str | None) -> str:
     return models_dir or scratch_path(spark, "models")
 
 
+def _bundle_conf_key(root: str, source: str) -> str:
+    import hashlib
+    return "daytally.bundles." + hashlib.sha1(f"{root}|{source}".encode()).hexdigest()
+
+
 def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
                  modes: tuple[str, ...] = ("planning", "retrospective"),
                  source: str = "file") -> dict[str, TR.TrainResult]:
-    """Train and save one bundle per mode; returns the results by mode."""
+    """Train and save one bundle per mode; returns the results by mode.  The folder of
+    bundles trained into a fresh location is remembered in the session, so later jobs
+    of the session can reuse them while the training data is unchanged."""
     log = Log(spark, root)
     rows = _model_rows(log, source)
     d = _models_dir(spark, models_dir)
@@ -498,10 +505,30 @@ def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
         res = TR.train_mode(rows, mode, fingerprint=fp)
         TR.save_bundle(spark, res, d)
         out[mode] = res
+    if models_dir is None:
+        spark.conf.set(_bundle_conf_key(root, source), d)
     out["_dir"] = d
     return out
 
 
+def _reusable_bundles(spark: SparkSession, root: str, source: str,
+                      modes: tuple[str, ...]) -> str | None:
+    """The session's bundle folder for these tables, when every mode is saved there and
+    was trained on data with the current fingerprint."""
+    d = spark.conf.get(_bundle_conf_key(root, source), None)
+    if not d:
+        return None
+    fp = _frame_fingerprint(_model_rows(Log(spark, root), source))
+    for mode in modes:
+        try:
+            meta = TR.read_metadata(spark, d, mode)
+        except TR.BundleError:
+            return None
+        if meta.get("fingerprint") != fp:
+            return None
+    return d
+
+
 def _frame_fingerprint(rows: DataFrame) -> str:
     from daytally.operators.facts import MEASURES
     from daytally.operators.quality import content_fingerprint
@@ -541,7 +568,8 @@ def model_summary(spark: SparkSession, root: str, models_dir: str | None = None,
     """Per trained mode and model, from bundle metadata alone.  Without a models
     folder, bundles are first trained from the tables into a fresh one."""
     if models_dir is None:
-        models_dir = train_models(spark, root, None, source=source)["_dir"]
+        models_dir = _reusable_bundles(spark, root, source, ("planning", "retrospective")) or \
+            train_models(spark, root, None, source=source)["_dir"]
     return TR.model_summary(spark, models_dir)
 
 
@@ -573,7 +601,8 @@ def scoring_features(spark: SparkSession, root: str, mode: str = "planning") ->
 
 def _bundle(spark: SparkSession, root: str, mode: str, models_dir: str | None, source: str):
     if models_dir is None:
-        models_dir = train_models(spark, root, None, modes=(mode,), source=source)["_dir"]
+        models_dir = _reusable_bundles(spark, root, source, (mode,)) or \
+            train_models(spark, root, None, source=source)["_dir"]
     meta, models = TR.load_bundle(spark, models_dir, mode)
     return models_dir, meta, models
 
