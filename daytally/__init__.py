@@ -9,4 +9,12 @@ Every operator is a function from DataFrames to a DataFrame; ``daytally.plans.jo
 wires the operators to table folders.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Spark tasks (ordered replays, stream state
+# updates) are shipped by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

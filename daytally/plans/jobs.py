@@ -457,10 +457,13 @@ def feature_importance(spark: SparkSession, root: str, mode: str = "planning",
 
 
 def _selected_predictions(spark: SparkSession, root: str, mode: str, source: str) -> DataFrame:
+    """Test-row predictions of the mode's selected model (refitted on all training rows),
+    clipped; from the session's bundle when one was trained on the same data."""
     rows = _model_rows(Log(spark, root), source)
-    res = TR.train_mode(rows, mode)
-    _, _, test = TR.split_rows(rows, split_date=res.split_date)
-    return TR.holdout({res.selected: res.models[res.selected]}, test)
+    _, meta, models = _bundle(spark, root, mode, None, source)
+    _, _, test = TR.split_rows(rows, split_date=meta["split_date"])
+    sel = meta["selected"]
+    return TR.holdout({sel: models[sel]}, test)
 
 
 def residual_summary(spark: SparkSession, root: str, mode: str = "planning",
@@ -485,9 +488,9 @@ def _models_dir(spark: SparkSession, models_dir: str | None) -> str:
     return models_dir or scratch_path(spark, "models")
 
 
-def _bundle_conf_key(root: str, source: str) -> str:
+def _bundle_conf_key(root: str, source: str, mode: str) -> str:
     import hashlib
-    return "daytally.bundles." + hashlib.sha1(f"{root}|{source}".encode()).hexdigest()
+    return "daytally.bundles." + hashlib.sha1(f"{root}|{source}|{mode}".encode()).hexdigest()
 
 
 def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
@@ -506,27 +509,29 @@ def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
         TR.save_bundle(spark, res, d)
         out[mode] = res
     if models_dir is None:
-        spark.conf.set(_bundle_conf_key(root, source), d)
+        for mode in modes:
+            spark.conf.set(_bundle_conf_key(root, source, mode), d)
     out["_dir"] = d
     return out
 
 
-def _reusable_bundles(spark: SparkSession, root: str, source: str,
-                      modes: tuple[str, ...]) -> str | None:
-    """The session's bundle folder for these tables, when every mode is saved there and
-    was trained on data with the current fingerprint."""
-    d = spark.conf.get(_bundle_conf_key(root, source), None)
+def _reusable_bundle(spark: SparkSession, root: str, source: str, mode: str) -> str | None:
+    """The session's bundle folder of a mode for these tables, when it was trained on
+    data with the current fingerprint."""
+    d = spark.conf.get(_bundle_conf_key(root, source, mode), None)
     if not d:
         return None
+    try:
+        meta = TR.read_metadata(spark, d, mode)
+    except TR.BundleError:
+        return None
     fp = _frame_fingerprint(_model_rows(Log(spark, root), source))
-    for mode in modes:
-        try:
-            meta = TR.read_metadata(spark, d, mode)
-        except TR.BundleError:
-            return None
-        if meta.get("fingerprint") != fp:
-            return None
-    return d
+    return d if meta.get("fingerprint") == fp else None
+
+
+def _bundle_dir(spark: SparkSession, root: str, mode: str, source: str) -> str:
+    return _reusable_bundle(spark, root, source, mode) or \
+        train_models(spark, root, None, modes=(mode,), source=source)["_dir"]
 
 
 def _frame_fingerprint(rows: DataFrame) -> str:
@@ -568,8 +573,9 @@ def model_summary(spark: SparkSession, root: str, models_dir: str | None = None,
     """Per trained mode and model, from bundle metadata alone.  Without a models
     folder, bundles are first trained from the tables into a fresh one."""
     if models_dir is None:
-        models_dir = _reusable_bundles(spark, root, source, ("planning", "retrospective")) or \
-            train_models(spark, root, None, source=source)["_dir"]
+        dirs = {m: _bundle_dir(spark, root, m, source) for m in ("planning", "retrospective")}
+        return TR.model_summary(spark, dirs["planning"], ("planning",)).unionByName(
+            TR.model_summary(spark, dirs["retrospective"], ("retrospective",)))
     return TR.model_summary(spark, models_dir)
 
 
@@ -601,8 +607,7 @@ def scoring_features(spark: SparkSession, root: str, mode: str = "planning") ->
 
 def _bundle(spark: SparkSession, root: str, mode: str, models_dir: str | None, source: str):
     if models_dir is None:
-        models_dir = _reusable_bundles(spark, root, source, (mode,)) or \
-            train_models(spark, root, None, source=source)["_dir"]
+        models_dir = _bundle_dir(spark, root, mode, source)
     meta, models = TR.load_bundle(spark, models_dir, mode)
     return models_dir, meta, models
 
