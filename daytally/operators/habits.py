@@ -122,19 +122,12 @@ def streak_runs(habits: DataFrame, marks: DataFrame, as_of: DateLike) -> DataFra
     ).drop("island")
 
 
-def longest_streak(habits: DataFrame, marks: DataFrame, as_of: DateLike,
-                   runs: DataFrame | None = None) -> DataFrame:
-    """Longest run per habit (archived included), 0 when there is none."""
-    runs = runs if runs is not None else streak_runs(habits, marks, as_of)
-    best = runs.groupBy("habit_id").agg(F.max("length").alias("longest"))
-    return habits.select("habit_id").join(best, "habit_id", "left").select(
-        "habit_id", F.coalesce(F.col("longest"), F.lit(0)).cast("int").alias("longest"))
-
-
-def current_streak(habits: DataFrame, marks: DataFrame, as_of: DateLike,
+def streak_summary(habits: DataFrame, marks: DataFrame, as_of: DateLike,
                    runs: DataFrame | None = None) -> DataFrame:
-    """The run ending at the last scheduled day up to as_of, where an unfinished as_of
-    (scheduled, not completed) is skipped rather than breaking the run."""
+    """Current and longest streak of every habit (archived included) in one aggregate
+    over its runs.  The current streak is the run ending at the last scheduled day up
+    to as_of, where an unfinished as_of (scheduled, not completed) is skipped rather
+    than breaking the run."""
     a = to_date(as_of)
     runs = runs if runs is not None else streak_runs(habits, marks, a)
     done_today = marks.where((F.col("date") == F.lit(a)) & F.col("completed")) \
@@ -143,9 +136,25 @@ def current_streak(habits: DataFrame, marks: DataFrame, as_of: DateLike,
     through_as_of = scheduled_count(F.col("schedule"), F.col("start_date"), F.lit(a))
     grace = is_scheduled("schedule", "start_date", F.lit(a)) & F.col("done_today").isNull()
     anchors = h.select("habit_id", (through_as_of - F.when(grace, 1).otherwise(0)).alias("anchor"))
-    ending = runs.select("habit_id", F.col("end_idx").alias("anchor"), "length")
-    return anchors.join(ending, ["habit_id", "anchor"], "left").select(
-        "habit_id", F.coalesce(F.col("length"), F.lit(0)).cast("int").alias("current"))
+    j = anchors.join(runs.select("habit_id", "end_idx", "length"), "habit_id", "left")
+    return j.groupBy("habit_id").agg(
+        F.coalesce(F.max(F.when(F.col("end_idx") == F.col("anchor"), F.col("length"))), F.lit(0))
+        .cast("int").alias("current"),
+        F.coalesce(F.max("length"), F.lit(0)).cast("int").alias("longest"),
+    )
+
+
+def longest_streak(habits: DataFrame, marks: DataFrame, as_of: DateLike,
+                   runs: DataFrame | None = None) -> DataFrame:
+    """Longest run per habit (archived included), 0 when there is none."""
+    return streak_summary(habits, marks, as_of, runs).select("habit_id", "longest")
+
+
+def current_streak(habits: DataFrame, marks: DataFrame, as_of: DateLike,
+                   runs: DataFrame | None = None) -> DataFrame:
+    """The run ending at the last scheduled day up to as_of, with grace for an
+    unfinished as_of."""
+    return streak_summary(habits, marks, as_of, runs).select("habit_id", "current")
 
 
 def habit_stats(habits: DataFrame, marks: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
@@ -171,11 +180,10 @@ def habit_stats(habits: DataFrame, marks: DataFrame, start: DateLike, end: DateL
         F.min("date").alias("run_start"), F.max("date").alias("run_end"),
         F.count(F.lit(1)).cast("int").alias("length"), F.max("idx").alias("end_idx"),
     ).drop("island")
-    cur = current_streak(h, marks, e, run_rows)
-    lng = longest_streak(h, marks, e, run_rows)
+    streaks = streak_summary(h, marks, e, run_rows)
     completed = F.coalesce(F.col("completed_days"), F.lit(0))
     return (
-        sched.join(in_window, "habit_id", "left").join(cur, "habit_id").join(lng, "habit_id")
+        sched.join(in_window, "habit_id", "left").join(streaks, "habit_id")
         .select(
             "habit_id", "user_id", "name",
             F.col("scheduled_days").cast("int").alias("scheduled_days"),
