@@ -24,13 +24,13 @@ from daytally.session import stage
 SAMPLE_ROWS = 12_000
 FEATURES = 4_000
 #: Expected grade from which a document counts as toxic.
-SEVERE = 0.5
+SEVERE = 0.25
 
 
 def word_features(word: str) -> tuple[str, ...]:
-    """A word without case and outer punctuation, and its first four and five letters."""
-    bare = word.strip(".,;:!?\"'()[]").lower()
-    return tuple({bare, f"{bare[:4]}-", f"{bare[:5]}-"}) if len(bare) > 3 else ()
+    """A word without case and outer marks, and its first four to seven letters."""
+    bare = word.strip(".,;:!?\"'()[]#*$%&").lower()
+    return (bare, *(f"{bare[:n]}-" for n in range(4, min(len(bare), 7) + 1))) if len(bare) > 3 else ()
 
 
 @dataclass
@@ -69,7 +69,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int,
-                ridge: float = 2.0, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+                ridge: float = 0.2, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds for documents whose features are listed as pairs of
     row and column, by gradient steps of adaptive size on the penalised likelihood."""
     levels = int(grades.max(initial=0))
@@ -132,7 +132,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROW
     odds = F.log((F.col("toxic") + 0.1) / (toxic_rows + 1)) - F.log((F.col("clean") + 0.1) / (clean_rows + 1))
     picked = sample.mapInPandas(counted, "feature string, toxic long, clean long") \
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
-        .where(F.col("toxic") >= 3).withColumn("odds", odds).where("odds > 2") \
+        .where(F.col("toxic") >= 3).withColumn("odds", odds).where("odds > 2.5") \
         .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature").limit(FEATURES).collect()
     model = ToxicityModel({row["feature"]: i for i, row in enumerate(picked)}, np.zeros(len(picked)), np.full(1, 40.0))
 
