@@ -24,7 +24,7 @@ from daytally.session import stage
 SAMPLE_ROWS = 12_000
 FEATURES = 4_000
 #: Expected grade from which a document counts as toxic.
-SEVERE = 0.25
+SEVERE = 0.3
 
 
 def word_features(word: str) -> tuple[str, ...]:
