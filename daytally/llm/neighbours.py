@@ -100,8 +100,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
 
     longest, rows = indexed.agg(
         F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))), F.count("*")).first()
-    pivots = np.array([r["v"] for r in indexed.where("first").orderBy(F.xxhash64("vec_id"), "vec_id")
-                      .limit(PIVOTS).collect()]).reshape(-1, size)
+    sample = indexed.where("first").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
+    pivots = np.array([r["v"] for r in sample]).reshape(len(sample), size)
     pivots = np.column_stack([pivots, np.sqrt(np.maximum((longest or 0) ** 2 - (pivots**2).sum(axis=1), 0))])
     blocks, asking = -(-rows // BLOCK_ROWS) or 1, -(-distinct.count() // BLOCK_QUERIES) or 1
 

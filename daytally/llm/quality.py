@@ -58,7 +58,9 @@ def document_statistics(text: str) -> list[float]:
     ]
 
 
-statistics_of = text_column(lambda texts: pd.Series([document_statistics(t) for t in texts]), "array<double>")
+def statistics_of(text: Column) -> Column:
+    """``document_statistics`` of whole texts; a null text is empty."""
+    return text_column(lambda texts: pd.Series([document_statistics(t) for t in texts]), "array<double>")(text)
 
 
 @dataclass
