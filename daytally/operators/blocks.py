@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import week_start
 from daytally.operators.common import DateLike, in_period, ratio, round4
 
 CATEGORIES = ["study", "deep_work", "work", "exercise", "admin", "personal", "other"]
@@ -179,3 +180,16 @@ def block_conflicts(blocks: DataFrame) -> DataFrame:
     )
     return counts.join(earliest, [*key, "block_id"]).select(
         "block_id", "user_id", "date", "conflicts", "first_conflict_id")
+
+
+def category_trend(blocks: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Planned and completed hours per user, Monday week and category used in it, plus study
+    and deep_work in every week with blocks.  One aggregation: each block adds two rows of
+    0 minutes for these categories, which disappear in the partial sums."""
+    b = in_period(blocks, start, end)
+    parts = F.array(
+        F.struct("category", _minutes().alias("planned"), F.when(F.col("completed"), _minutes()).otherwise(0).alias("done")),
+        *(F.struct(F.lit(c).alias("category"), F.lit(0).alias("planned"), F.lit(0).alias("done")) for c in ("study", "deep_work")))
+    return b.select("user_id", week_start("date").alias("week_start"), F.inline(parts)) \
+        .groupBy("user_id", "week_start", "category").agg(
+            round4(F.sum("planned") / 60.0).alias("planned_hours"), round4(F.sum("done") / 60.0).alias("completed_hours"))

@@ -23,6 +23,7 @@ from daytally.operators.replay import none_if_nan, replay_groups
 from daytally.operators.validate import (DAY_FIELDS, day_patch_columns,
                                          once, validate_daily_records, validate_habit_marks,
                                          validate_habits)
+from daytally.session import stage
 
 RESULT_COLUMNS = ["seq", "accepted", "reason"]
 
@@ -106,23 +107,21 @@ def _day_fold(rows: list[dict]):
     state = None
     first = rows[0]
     key = (first["user_id"], first["date"])
-    existed = False
     updated = None
     for r in rows:
         if r["kind"] == 0:
             state = {f: none_if_nan(r[f]) for f in DAY_FIELDS}
-            existed = True
             updated = none_if_nan(r["changed_at"])
             continue
         seq = r["seq"]
         if r["op"] == "delete":
             if state is None:
                 yield ("result", *key, seq, False, "no record to delete", None,
-                       *[None] * 7, None, existed)
+                       *[None] * 7, None)
                 continue
             state = None
             updated = none_if_nan(r["changed_at"])
-            yield ("result", *key, seq, True, None, None, *[None] * 7, None, existed)
+            yield ("result", *key, seq, True, None, None, *[None] * 7, None)
             continue
         new = {}
         for f in DAY_FIELDS:
@@ -134,22 +133,21 @@ def _day_fold(rows: list[dict]):
                 new[f] = state[f] if state is not None else None
         if state is None and all(v is None for v in new.values()):
             yield ("result", *key, seq, False, "would create a record with no value", None,
-                   *[None] * 7, None, existed)
+                   *[None] * 7, None)
             continue
         state = new
         updated = none_if_nan(r["changed_at"])
-        yield ("result", *key, seq, True, None, None, *[None] * 7, None, existed)
+        yield ("result", *key, seq, True, None, None, *[None] * 7, None)
     yield ("final", *key, None, None, None, state is not None,
-           *[(state or {}).get(f) for f in DAY_FIELDS], updated, existed)
+           *[(state or {}).get(f) for f in DAY_FIELDS], updated)
 
 
 _DAY_OUT = ["kind", "user_id", "date", "seq", "accepted", "reason", "present", *DAY_FIELDS,
-            "updated_at", "existed"]
+            "updated_at"]
 _DAY_SCHEMA = ("kind string, user_id bigint, date date, seq bigint, accepted boolean, "
                "reason string, present boolean, sleep_hours double, energy_level int, "
                "mood_score int, exercise_minutes double, interruptions int, "
-               "productivity_score double, journal string, updated_at timestamp_ntz, "
-               "existed boolean")
+               "productivity_score double, journal string, updated_at timestamp_ntz")
 
 
 def day_requests(changes: DataFrame, as_of) -> DataFrame:
@@ -197,7 +195,7 @@ def apply_day_changes(records: DataFrame, changes: DataFrame, as_of) -> Applied:
                       *[f"c_{f}" for f in DAY_FIELDS])
     out = replay_groups(state.unionByName(moves), ["user_id", "date"], ["kind", "seq"],
                         _day_fold, _DAY_SCHEMA, _DAY_OUT)
-    out = out.cache()
+    out = stage(out, "replayed-days")
     final = out.where(F.col("kind") == "final")
     cols = ["user_id", "date", "sleep_hours", "energy_level", "mood_score", "exercise_minutes",
             "interruptions", "journal", "productivity_score", "updated_at"]
@@ -207,7 +205,17 @@ def apply_day_changes(records: DataFrame, changes: DataFrame, as_of) -> Applied:
     results = req.where(~F.col("valid")).select(
         "seq", F.lit(False).alias("accepted"), "reason").unionByName(fold_results)
     results = results.join(req.select("seq", "op", "user_id", "date"), "seq")
-    return Applied(snap, results, final)
+    deletions = results.where(F.col("accepted") & (F.col("op") == "delete"))
+    deleted = final.where(~F.col("present")).select("user_id", "date") \
+        .join(deletions, ["user_id", "date"], "left_semi")
+    return Applied(snap, results, final, {"deleted_days": deleted})
+
+
+def with_created_at(rows: DataFrame, stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """Rows with ``created_at``: that of the last accepted add, else as stored."""
+    latest = added.groupBy(key).agg(F.max_by("changed_at", "seq").alias("_added_at"))
+    return rows.join(stored.select(key, "created_at"), key, "left").join(latest, key, "left") \
+        .withColumn("created_at", F.coalesce("_added_at", "created_at")).drop("_added_at")
 
 
 # --- habits -----------------------------------------------------------------------
@@ -350,11 +358,14 @@ def apply_habit_changes(habits: DataFrame, marks: DataFrame, changes: DataFrame,
         "v_name", "v_description", "v_schedule", "v_start_date", "valid", "reason",
         "g_name", "g_description", "g_schedule", "g_start_date")
     out = replay_groups(state.unionByName(ch), ["user_id"], ["kind", "seq"], _habit_fold,
-                        _HABIT_SCHEMA, _HABIT_OUT).cache()
+                        _HABIT_SCHEMA, _HABIT_OUT)
+    out = stage(out, "replayed-habits")
     cols = ["habit_id", "user_id", "name", "description", "schedule", "start_date", "archived"]
     kept = habits.join(users, "user_id", "left_anti").select(*cols, "created_at")
-    replayed = out.where(F.col("kind") == "habit").select(*cols) \
-        .join(habits.select("habit_id", "created_at"), "habit_id", "left")
+    accepted = out.where((F.col("kind") == "result") & F.col("accepted")).select("seq")
+    added = req.where(F.col("op") == "add").join(accepted, "seq").select(
+        F.col("new_habit_id").alias("habit_id"), "seq", "changed_at")
+    replayed = with_created_at(out.where(F.col("kind") == "habit").select(*cols), habits, added, "habit_id")
     snap = kept.unionByName(replayed.select(*cols, "created_at"))
     deleted = out.where(F.col("kind") == "deleted").select("habit_id", "user_id")
     next_marks = marks.join(deleted.select("habit_id"), "habit_id", "left_anti")
@@ -512,11 +523,19 @@ def apply_block_changes(blocks: DataFrame, changes: DataFrame) -> Applied:
     The replay key is a lane: one (user_id, date) when no change of that user can move
     a block to another date, else the user's whole set of touched dates.  So a busy
     account is replayed day by day unless it moves blocks between days, and only
-    touched days are replayed at all."""
+    touched days are replayed at all.
+
+    A block id belongs to the user who stored it or, if new, first added it with valid
+    fields; adds of the same id by other users are rejected."""
     req = block_requests(changes)
     stored = blocks.select("block_id", F.col("user_id").alias("_suid"), F.col("date").alias("_sdate"))
-    r = req.join(stored, "block_id", "left")
-    owner = F.coalesce(F.col("_suid"), F.col("user_id"))
+    first = req.where((F.col("op") == "add") & F.col("valid")).groupBy("block_id") \
+        .agg(F.min_by("user_id", "seq").alias("_adder"))
+    r = req.join(stored, "block_id", "left").join(first, "block_id", "left")
+    owner = F.coalesce(F.col("_suid"), F.col("_adder"), F.col("user_id"))
+    foreign = (F.col("op") == "add") & F.col("valid") & (F.col("user_id") != owner)
+    r = r.withColumn("reason", F.when(foreign, F.lit("block id already exists")).otherwise(F.col("reason"))) \
+        .withColumn("valid", F.col("valid") & ~foreign)
     cand = r.select("block_id", owner.alias("lane_user"), F.col("_sdate").alias("d")) \
         .unionByName(r.where((F.col("op") == "add") & F.col("valid"))
                      .select("block_id", F.col("user_id").alias("lane_user"), F.col("date").alias("d"))) \
@@ -548,13 +567,15 @@ def apply_block_changes(blocks: DataFrame, changes: DataFrame) -> Applied:
         F.lit(None).cast("boolean").alias("completed"), "valid", "reason",
         *[f"g_{f}" for f in _BLOCK_FIELDS])
     out = replay_groups(state.unionByName(ch), ["lane_user", "lane_day"], ["kind", "seq"],
-                        _block_fold, _BLOCK_SCHEMA, _BLOCK_OUT).cache()
+                        _block_fold, _BLOCK_SCHEMA, _BLOCK_OUT)
+    out = stage(out, "replayed-blocks")
     cols = ["block_id", "user_id", "date", "start_min", "end_min", "task_name", "category",
             "priority", "completed"]
     touched_ids = state.select("block_id")
     kept = blocks.join(touched_ids, "block_id", "left_anti").select(*cols, "created_at")
-    replayed = out.where(F.col("kind") == "block").select(*cols).join(
-        blocks.select("block_id", "created_at"), "block_id", "left")
+    accepted = out.where((F.col("kind") == "result") & F.col("accepted")).select("seq")
+    added = req.where(F.col("op") == "add").join(accepted, "seq").select("block_id", "seq", "changed_at")
+    replayed = with_created_at(out.where(F.col("kind") == "block").select(*cols), blocks, added, "block_id")
     snap = kept.unionByName(replayed.select(*cols, "created_at"))
     res = out.where(F.col("kind") == "result").select(
         "seq", "accepted", "reason", "overlap_block_id", "old_date")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.operators.facts import MEASURES
+from daytally.session import stage
 
 PLANNING_FEATURES = [
     "sleep_hours", "energy_level", "habits_planned", "planned_task_hours",
@@ -109,8 +110,8 @@ def add_features(frame: DataFrame) -> DataFrame:
 
 def training_set(frame: DataFrame, min_rows: int = 30) -> DataFrame:
     """Features over the whole frame, then only scored rows; fewer than ``min_rows`` fails."""
-    f = add_features(frame).where(F.col(TARGET).isNotNull()) \
-        .select("user_id", "date", *MEASURES, *DERIVED)
+    f = stage(add_features(frame).where(F.col(TARGET).isNotNull())
+              .select("user_id", "date", *MEASURES, *DERIVED), "training-set")
     n = f.count()
     if n < min_rows:
         raise ValueError(f"{n} scored rows; at least {min_rows} are needed to train")

@@ -270,3 +270,27 @@ def habit_resolve(habits: DataFrame, refs: DataFrame) -> DataFrame:
         F.when(F.col("_id").isNotNull(), "id").when(F.col("_nid").isNotNull(), "name")
         .alias("matched_by"),
     )
+
+
+def habit_correlation(habits: DataFrame, marks: DataFrame, records: DataFrame,
+                      start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Mean scores of days on which a habit was done and was missed, and their difference.
+
+    A scored day from the habit's start on is done with a completed mark, and missed when
+    scheduled without one.  Habits without such days keep their row; archived ones have none."""
+    active = habits.where(~F.col("archived")).select("habit_id", "user_id", "name", "schedule", "start_date")
+    scored = in_period(records, start, end).where("productivity_score is not null") \
+        .select("user_id", "date", "productivity_score")
+    done = in_period(marks, start, end).where("completed").select("habit_id", "date", F.lit(True).alias("done"))
+    days = active.join(scored, "user_id").where(F.col("date") >= F.col("start_date")) \
+        .join(done, ["habit_id", "date"], "left")
+    is_done = F.coalesce("done", F.lit(False))
+    missed = ~is_done & is_scheduled("schedule", "start_date", "date")
+    means = days.groupBy("habit_id").agg(
+        F.count_if(is_done).alias("done_days"), F.count_if(missed).alias("missed_days"),
+        F.avg(F.when(is_done, F.col("productivity_score"))).alias("avg_score_done"),
+        F.avg(F.when(missed, F.col("productivity_score"))).alias("avg_score_missed"))
+    return active.join(means, "habit_id", "left").select(
+        "user_id", "habit_id", "name", F.coalesce("done_days", F.lit(0)).alias("done_days"),
+        F.coalesce("missed_days", F.lit(0)).alias("missed_days"), "avg_score_done", "avg_score_missed",
+        (F.col("avg_score_done") - F.col("avg_score_missed")).alias("score_difference"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators.evaluate import clip_score, regression_metrics
 from daytally.operators.features import TARGET, fold_bounds, numeric_features
+from daytally.session import stage
 
 MODEL_NAMES = ["linear", "tree", "forest"]
 
@@ -36,14 +37,11 @@ class ModelSettings:
     tree_min_leaf: int = 10
     forest_trees: int = 300
     forest_min_leaf: int = 5
-    forest_max_depth: int = 16
+    forest_max_depth: int = 30  # the most that MLlib allows
     max_bins: int = 32
     seed: int = 42
     linear_reg: float = 1e-8
     parallelism: int = 4
-    # Exact medians hold a feature's training values in memory; above this many rows
-    # they are computed with percentile_approx at a rank error of about 1e-5.
-    exact_median_rows: int = 5_000_000
 
 
 @dataclass
@@ -66,16 +64,10 @@ class Preprocessing:
 def fit_preprocessing(train: DataFrame, mode: str,
                       settings: ModelSettings | None = None) -> Preprocessing:
     """Medians of the non-NULL values of each numeric feature (features with no value
-    are dropped), then mean and population deviation of the imputed values.  Medians
-    are exact up to ``settings.exact_median_rows`` training rows."""
-    settings = settings or ModelSettings()
+    are dropped), then mean and population deviation of the imputed values.  Medians are
+    exact; tasks exchange counts of distinct values, not rows."""
     feats = numeric_features(mode)
-    exact = train.count() <= settings.exact_median_rows
-
-    def med(c):
-        return F.median(c) if exact else F.percentile_approx(c, 0.5, 100_000)
-
-    row = train.agg(*[med(F.col(f).cast("double")).alias(f) for f in feats]).first()
+    row = train.agg(*[F.median(F.col(f).cast("double")).alias(f) for f in feats]).first()
     medians = {f: float(row[f]) for f in feats if row[f] is not None}
     imputed = {f: F.coalesce(F.col(f).cast("double"), F.lit(m)) for f, m in medians.items()}
     aggs = []
@@ -217,21 +209,24 @@ def importances(model: PipelineModel, prep: Preprocessing, name: str) -> list[tu
 
 
 def permute_target(train: DataFrame, seed: int, bucket_rows: int = 100_000) -> DataFrame:
-    """The rows with their targets randomly permuted among them.
-
-    Rows fall into random buckets of about ``bucket_rows``; inside each bucket the
-    targets are paired with the rows in an independent random order.  Every target is
-    kept exactly once, no single task holds more than a bucket, and the shuffle is
-    reproducible for a seed."""
-    n = train.count()
-    buckets = max(1, -(-n // bucket_rows))
-    keyed = train.withColumns({
-        "_b": F.floor(F.rand(seed) * buckets).cast("int"),
-        "_r1": F.rand(seed + 1), "_r2": F.rand(seed + 2),
-    })
-    rows = keyed.withColumn("_pos", F.row_number().over(Window.partitionBy("_b").orderBy("_r1", "user_id", "date")))
-    targets = keyed.select("_b", F.col(TARGET).alias("_t"),
-                           F.row_number().over(Window.partitionBy("_b").orderBy("_r2", "user_id", "date"))
-                           .alias("_pos"))
-    return rows.join(targets, ["_b", "_pos"]).withColumn(TARGET, F.col("_t")) \
-        .drop("_b", "_r1", "_r2", "_pos", "_t")
+    """The rows with their targets randomly permuted among all of them.
+
+    Rows and targets are ranked in two independent random orders and paired by rank.  A
+    rank is the position within a random bucket of about ``bucket_rows`` plus the sizes of
+    the buckets before it, so no task sorts more than a bucket.  Every target is kept
+    exactly once, and the shuffle is reproducible for a seed."""
+    buckets = max(1, -(-train.count() // bucket_rows))
+    keyed = stage(train.withColumns({"_r1": F.rand(seed + 1), "_r2": F.rand(seed + 2)}), "random-orders")
+
+    def ranked(df: DataFrame, order: str) -> DataFrame:
+        df = df.withColumn("_b", F.floor(F.col(order) * buckets).cast("int"))
+        sizes = {r["_b"]: r["count"] for r in df.groupBy("_b").count().collect()}
+        before = [(b, sum(n for other, n in sizes.items() if other < b)) for b in sizes]
+        starts = train.sparkSession.createDataFrame(before, "_b int, _start long")
+        within = F.row_number().over(Window.partitionBy("_b").orderBy(order, "user_id", "date"))
+        return df.withColumn("_pos", within).join(F.broadcast(starts), "_b") \
+            .withColumn("_pos", F.col("_pos") + F.col("_start")).drop("_b", "_start")
+
+    targets = ranked(keyed, "_r2").select("_pos", F.col(TARGET).alias("_t"))
+    return ranked(keyed, "_r1").join(targets, "_pos").withColumn(TARGET, F.col("_t")) \
+        .drop("_r1", "_r2", "_pos", "_t")

@@ -88,6 +88,23 @@ def dataset_checks(raw: DataFrame, min_rows: int = 1) -> DataFrame:
     return g.select("user_id", "rows", fatal.alias("fatal"), failed.alias("failed_rows"))
 
 
+def import_findings(raw: DataFrame) -> DataFrame:
+    """Each invalid date, repeated date and non-numeric value of every dataset, with the
+    number of distinct rows that hold it."""
+    d = _distinct(raw).withColumn("_date", parse_date_text("date"))
+
+    def finding(check: str, column: str, value: Column) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), value.alias("value"))
+
+    wrong = [F.when(F.col("_date").isNull(), finding("bad_date", "date", F.col("date"))),
+             F.when(F.col("_date").isNotNull(), finding("duplicate_date", "date", F.col("_date").cast("string")))]
+    wrong += [F.when(~is_missing(F.col(c)) & numeric_value(F.col(c)).isNull(), finding("non_numeric", c, F.col(c)))
+              for c in MEASURES]
+    found = d.select("user_id", F.inline(F.filter(F.array(*wrong), lambda w: w.isNotNull())))
+    return found.groupBy("user_id", "check_name", "column_name", "value").agg(F.count("*").alias("failed_rows")) \
+        .where("check_name != 'duplicate_date' or failed_rows > 1")
+
+
 def usable(raw: DataFrame, min_rows: int = 1) -> DataFrame:
     """Distinct rows of the datasets without a fatal finding."""
     ok = dataset_checks(raw, min_rows).where(F.col("fatal").isNull()).select("user_id")

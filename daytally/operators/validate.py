@@ -206,7 +206,9 @@ def validate_daily_records(changes: DataFrame, as_of) -> DataFrame:
     d = parse_date_text("date")
     clear_list = F.coalesce(F.col("clear"), F.array().cast("array<string>"))
     unknown = F.exists(clear_list, lambda x: ~x.isin(DAY_FIELDS))
-    both = F.size(F.array_intersect(given, F.coalesce(F.col("clear"), F.array().cast("array<string>")))) > 0
+    # A blank journal is given too, though it clears the field.
+    both = (F.size(F.array_intersect(given, clear_list)) > 0) | (
+        F.col("journal").isNotNull() & F.array_contains(clear_list, "journal"))
     nothing = (F.size(given) == 0) & (F.size(cleared) == 0)
     reason = first_failure([
         (d.isNull(), "date is invalid"),

@@ -62,8 +62,7 @@ def day_change_apply(spark: SparkSession, root: str, as_of: DateLike = None,
     a = day_apply(log, log.as_of(as_of))
     out = _out(spark, out_dir)
     _publish(a, out, "daily_records", "day_changes")
-    gone = a.touched.where(~F.col("present")).select("user_id", "date")
-    SN.publish(log.table("photo_uploads").join(gone, ["user_id", "date"], "left_anti"),
+    SN.publish(log.table("photo_uploads").join(a.extra["deleted_days"], ["user_id", "date"], "left_anti"),
                out, "photo_uploads")
     return SN.read_current(spark, out, "daily_records").select(
         "user_id", "date", "sleep_hours", "energy_level", "mood_score", "exercise_minutes",
@@ -148,9 +147,8 @@ def cascade_delete(spark: SparkSession, root: str, as_of: DateLike = None) -> Da
         F.lit("mark").alias("child"), "habit_id", F.lit(None).cast("long").alias("upload_id"),
         "user_id", "date")
     d = day_apply(log, a_of)
-    gone = d.touched.where(~F.col("present") & F.col("existed")).select("user_id", "date")
     photos = log.table("photo_uploads").distinct() \
-        .join(gone, ["user_id", "date"], "left_semi").select(
+        .join(d.extra["deleted_days"], ["user_id", "date"], "left_semi").select(
             F.lit("photo").alias("child"), F.lit(None).cast("long").alias("habit_id"),
             "upload_id", "user_id", "date")
     return marks.unionByName(photos)

@@ -9,6 +9,7 @@ whole tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def block_stats(spark: SparkSession, root: str, start: DateLike = None,
     return B.block_stats(Log(spark, root).blocks, start, end)
 
 
+def category_trend(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """How each user's hours shift between categories from week to week."""
+    return B.category_trend(Log(spark, root).blocks, start, end)
+
+
+def habit_correlation(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Whether days on which a habit was done score better than days it was missed."""
+    log = Log(spark, root)
+    return H.habit_correlation(log.habits, log.marks, log.records, start, end)
+
+
 def task_report(spark: SparkSession, root: str, start: DateLike = None,
                 end: DateLike = None, out_dir: str | None = None) -> DataFrame:
     """Per user block totals for a period; with ``out_dir`` the task report and the
@@ -254,6 +266,13 @@ def dataset_profile(spark: SparkSession, root: str, min_rows: int = 1) -> DataFr
     return Q.dataset_profile(_imports(Log(spark, root)), min_rows)
 
 
+def import_findings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every value that makes an imported dataset unusable, published for its owner to mend."""
+    out = out_dir or scratch_path(spark, "import-findings")
+    SN.publish(Q.import_findings(_imports(Log(spark, root))), out, "import_findings")
+    return SN.read_current(spark, out, "import_findings")
+
+
 def dataset_fingerprint(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
     """Content fingerprint of each cleaned dataset."""
     return Q.dataset_fingerprint(_imports(Log(spark, root)), min_rows)
@@ -371,8 +390,8 @@ def one_hot_weekday(spark: SparkSession, root: str, source: str = "file") -> Dat
 
 
 def _model_rows(log: Log, source: str = "file") -> DataFrame:
-    """Training-set rows staged once, so every fit reads the same prepared files."""
-    return stage(_training(log, source), "training-set")
+    """Training-set rows, which are staged once, so every fit reads the same prepared files."""
+    return _training(log, source)
 
 
 def _split(spark: SparkSession, root: str, source: str = "file", test_fraction: float = 0.2):
@@ -495,17 +514,17 @@ def _bundle_conf_key(root: str, source: str, mode: str) -> str:
 
 def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
                  modes: tuple[str, ...] = ("planning", "retrospective"),
-                 source: str = "file") -> dict[str, TR.TrainResult]:
+                 source: str = "file", test_fraction: float = 0.2) -> dict[str, TR.TrainResult]:
     """Train and save one bundle per mode; returns the results by mode.  The folder of
     bundles trained into a fresh location is remembered in the session, so later jobs
     of the session can reuse them while the training data is unchanged."""
     log = Log(spark, root)
     rows = _model_rows(log, source)
     d = _models_dir(spark, models_dir)
-    fp = _frame_fingerprint(rows)
+    fp = _frame_fingerprint(_frame(log, source))
     out = {}
     for mode in modes:
-        res = TR.train_mode(rows, mode, fingerprint=fp)
+        res = TR.train_mode(rows, mode, test_fraction=test_fraction, fingerprint=fp)
         TR.save_bundle(spark, res, d)
         out[mode] = res
     if models_dir is None:
@@ -525,7 +544,7 @@ def _reusable_bundle(spark: SparkSession, root: str, source: str, mode: str) ->
         meta = TR.read_metadata(spark, d, mode)
     except TR.BundleError:
         return None
-    fp = _frame_fingerprint(_model_rows(Log(spark, root), source))
+    fp = _frame_fingerprint(_frame(Log(spark, root), source))
     return d if meta.get("fingerprint") == fp else None
 
 
@@ -535,6 +554,8 @@ def _bundle_dir(spark: SparkSession, root: str, mode: str, source: str) -> str:
 
 
 def _frame_fingerprint(rows: DataFrame) -> str:
+    """Fingerprint of a whole frame: rows without a score count, as their neighbours' lags
+    depend on them."""
     from daytally.operators.facts import MEASURES
     from daytally.operators.quality import content_fingerprint
     fp = content_fingerprint(rows.withColumn("_all", F.lit(1)), ["_all"],
@@ -542,6 +563,26 @@ def _frame_fingerprint(rows: DataFrame) -> str:
     return fp["fingerprint"]
 
 
+def training_report(spark: SparkSession, root: str, models_dir: str | None = None,
+                    modes: tuple[str, ...] = ("planning", "retrospective"), source: str = "file",
+                    test_fraction: float = 0.2) -> DataFrame:
+    """Train, compare, select, test and save the models of each mode, and report one row
+    per mode and model: periods, validation and test errors, and which one was selected."""
+    trained = train_models(spark, root, models_dir, modes, source, test_fraction)
+    rows = []
+    for mode in modes:
+        res = trained[mode]
+        folds, tests = ({r["model"]: r for r in found} for found in (res.cv, res.test_metrics))
+        days = [dt.date.fromisoformat(d) for side in ("train", "test") for d in res.periods[side]]
+        rows += [(mode, name, res.split_date, *days, res.train_rows, res.test_rows, folds[name]["rmse_mean"],
+                  *(tests[name][m] for m in ("mae", "rmse", "r2")), res.baseline["rmse"], name == res.selected)
+                 for name in res.models]
+    return spark.createDataFrame(rows, (
+        "mode string, model string, split_date date, train_start date, train_end date, test_start date, test_end date, "
+        "train_rows bigint, test_rows bigint, cv_rmse_mean double, test_mae double, test_rmse double, test_r2 double, "
+        "baseline_rmse double, selected boolean"))
+
+
 def model_bundle_io(spark: SparkSession, root: str, models_dir: str | None = None,
                     source: str = "file") -> DataFrame:
     """Train, save and reload each mode's bundle; report what came back and whether
@@ -596,8 +637,16 @@ def scoring_inputs(spark: SparkSession, root: str) -> DataFrame:
     return _scoring_inputs(Log(spark, root))
 
 
+def _recent_facts(log: Log) -> DataFrame:
+    """Daily facts of the seven days before each scoring request, and no others."""
+    days = _requests(log).select("user_id", F.explode(F.sequence(F.date_sub("date", 7), F.date_sub("date", 1))).alias("date"))
+    days = stage(days.distinct(), "requested-days")
+    marks, blocks, records = (t.join(days, ["user_id", "date"], "left_semi") for t in (log.marks, log.blocks, log.records))
+    return R.daily_facts(log.habits, marks, blocks, records)
+
+
 def _scoring_features(log: Log, mode: str) -> DataFrame:
-    return SC.scoring_features(_scoring_inputs(log), _facts(log, None, None), mode)
+    return SC.scoring_features(_scoring_inputs(log), _recent_facts(log), mode)
 
 
 def scoring_features(spark: SparkSession, root: str, mode: str = "planning") -> DataFrame:
@@ -643,7 +692,7 @@ def batch_predict(spark: SparkSession, root: str, mode: str = "planning",
     sel = meta["selected"]
     req = _requests(log)
     inputs = _scoring_inputs(log)
-    feats = SC.scoring_features(inputs, _facts(log, None, None), mode)
+    feats = SC.scoring_features(inputs, _recent_facts(log), mode)
     scores = SC.predict_scores(feats, models[sel], sel, _test_mae(meta), req, mode, a)
     j = req.select("request_id", "date").join(inputs.select("request_id", "valid", "reason"),
                                               "request_id", "left") \
@@ -680,7 +729,7 @@ def evaluate_saved(spark: SparkSession, root: str, mode: str = "planning",
                              f"current {FT.feature_list(mode)}")
     rows = _model_rows(log, source)
     _, train, test = TR.split_rows(rows, split_date=meta["split_date"])
-    changed = _frame_fingerprint(rows) != meta.get("fingerprint")
+    changed = _frame_fingerprint(_frame(log, source)) != meta.get("fingerprint")
     if changed:
         warnings.warn(f"data changed since the {mode} models were trained", stacklevel=2)
     preds = TR.holdout(models, test)
@@ -725,11 +774,12 @@ def evaluation_report(spark: SparkSession, root: str, mode: str = "planning",
     }
     out = out_dir or scratch_path(spark, "reports")
     written = []
-    run = SN.publish(spark.createDataFrame([(mode,)], "mode string"), out, f"{mode}_run")
+    run = f"{out.rstrip('/')}/{mode}_report/v-{uuid.uuid4().hex}"
     for name, df in tables.items():
         path = f"{run}/{name}"
         df.write.parquet(path)
         written.append((name, spark.read.parquet(path).count()))
+    SN.commit(spark, out, f"{mode}_report", run)
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 

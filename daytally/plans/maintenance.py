@@ -4,13 +4,12 @@
   feed's snapshots as it finishes, so a restart resumes after the last committed feed.
 * ``user_erasure`` rewrites every table a user appears in and switches to the new
   versions in one step.
-* ``daily_facts_incremental`` recomputes only user-days touched since the last run.
+* ``daily_facts_incremental`` recomputes only user-days changed since the last run.
 * ``late_change_recompute`` recomputes only the weekly rows whose weeks changed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import uuid
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import week_start
 from daytally.operators import changes as C
 from daytally.operators import facts as R
-from daytally.operators.common import DateLike
+from daytally.operators.common import DateLike, in_period
 from daytally.operators.validate import user_register
 from daytally.plans import feeds
 from daytally.plans.log import Log
@@ -102,10 +101,9 @@ def log_snapshot_refresh(spark: SparkSession, root: str, as_of: DateLike = None,
             outputs = {"time_blocks": ap.snapshot}
         else:
             ap = feeds.day_apply(log, a)
-            gone = ap.touched.where(~F.col("present")).select("user_id", "date")
             outputs = {"daily_records": ap.snapshot,
                        "photo_uploads": log.table("photo_uploads")
-                       .join(gone, ["user_id", "date"], "left_anti")}
+                       .join(ap.extra["deleted_days"], ["user_id", "date"], "left_anti")}
         for name, df in outputs.items():
             SN.publish(df, out, f"{feed}__{name}")
         SN.publish(ap.results.where(~F.col("accepted")).select("seq", "reason"), out,
@@ -155,48 +153,44 @@ def user_erasure(spark: SparkSession, root: str, user_ids: list[int] | None = No
                                          "rows_removed bigint, rows_after bigint")
 
 
-def _stamp_max(df: DataFrame, col: str):
-    return df.agg(F.max(col)).first()[0]
+def _day_signatures(habits: DataFrame, marks: DataFrame, blocks: DataFrame, records: DataFrame) -> DataFrame:
+    """One number per user-day that changes when any row its facts depend on is added,
+    changed or removed.  A user's habits count on all of the user's days."""
+    def signed(df: DataFrame, *keys: str) -> DataFrame:
+        content = F.xxhash64(*sorted(df.columns)).bitwiseAND(F.lit((1 << 40) - 1))
+        return df.groupBy(*keys).agg(F.sum(content).alias("part"), F.count("*").alias("n"))
+
+    days = [signed(df, "user_id", "date").withColumn("part", F.xxhash64("part", "n", F.lit(i)).bitwiseAND(F.lit((1 << 40) - 1)))
+            for i, df in enumerate((marks.drop("note"), blocks, records.drop("journal")))]
+    by_day = days[0].unionByName(days[1]).unionByName(days[2]).groupBy("user_id", "date").agg(F.sum("part").alias("part"))
+    owned = signed(habits.drop("description"), "user_id").select("user_id", F.col("part").alias("habits"))
+    return by_day.join(owned, "user_id", "left").select("user_id", "date", F.xxhash64("part", "habits").alias("signature"))
 
 
 def facts_refresh(spark: SparkSession, habits: DataFrame, marks: DataFrame, blocks: DataFrame,
                   records: DataFrame, store: str) -> DataFrame:
-    """One incremental run: recompute the fact rows of user-days touched since the
-    stored high-water stamps, merge them into the stored fact table and record the new
-    stamps.  A user whose habits changed is recomputed on all of its days."""
-    state = SN.read_current(spark, store, "facts_state")
-    stamps = json.loads(state.first()["s"]) if state is not None else {}
-
-    def since(df: DataFrame, col: str, key: str) -> DataFrame:
-        last = stamps.get(key)
-        return df if last is None else df.where(F.col(col) > F.lit(dt.datetime.fromisoformat(last)))
-
-    new_rec = since(records, "updated_at", "records").select("user_id", "date")
-    new_blk = since(blocks, "created_at", "blocks").select("user_id", "date")
-    new_mk = since(marks, "updated_at", "marks").select("user_id", "date")
-    stored = SN.read_current(spark, store, "daily_facts")
-    touched = new_rec.unionByName(new_blk).unionByName(new_mk)
-    new_habit_users = since(habits, "created_at", "habits").select("user_id").distinct()
-    if stored is not None and stamps.get("habits") is not None:
-        touched = touched.unionByName(stored.join(new_habit_users, "user_id", "left_semi")
-                                      .select("user_id", "date"))
-    touched = touched.distinct()
-    if stored is None:
-        recomputed = R.daily_facts(habits, marks, blocks, records)
-        merged = recomputed
+    """One incremental run: recompute the fact rows of user-days whose rows changed since
+    the last run, and merge them into the stored fact table.
+
+    What changed is told by stored signatures, so removed rows and late ones count whatever
+    their stamps say, and a user-day that no longer qualifies disappears.  Signatures are
+    published after the facts: a stop in between only repeats the same days."""
+    now = stage(_day_signatures(habits, marks, blocks, records), "day-signatures")
+    before, stored = (SN.read_current(spark, store, name) for name in ("day_signatures", "daily_facts"))
+    if before is None or stored is None:
+        merged = R.daily_facts(habits, marks, blocks, records)
     else:
-        recomputed = R.daily_facts(
-            habits, marks.join(touched, ["user_id", "date"], "left_semi"),
-            blocks.join(touched, ["user_id", "date"], "left_semi"),
-            records.join(touched, ["user_id", "date"], "left_semi"))
-        merged = stored.join(touched, ["user_id", "date"], "left_anti").unionByName(recomputed)
+        old = before.withColumnRenamed("signature", "old")
+        touched = stage(now.join(old, ["user_id", "date"], "full_outer").where(~F.col("signature").eqNullSafe(F.col("old")))
+                        .select("user_id", "date"), "touched-days")
+        only = [df.join(touched, ["user_id", "date"], "left_semi") for df in (marks, blocks, records)]
+        merged = stored.join(touched, ["user_id", "date"], "left_anti").unionByName(R.daily_facts(habits, *only))
     SN.publish(merged, store, "daily_facts")
-    new_stamps = {
-        "records": _stamp_max(records, "updated_at"), "blocks": _stamp_max(blocks, "created_at"),
-        "marks": _stamp_max(marks, "updated_at"), "habits": _stamp_max(habits, "created_at"),
-    }
-    text = json.dumps({k: (v.isoformat() if v else None) for k, v in new_stamps.items()})
-    SN.publish(spark.createDataFrame([(text,)], "s string"), store, "facts_state")
+    stamps = [df.agg(F.max(c).alias("high_water")).select(F.lit(name).alias("table_name"), F.col("high_water").cast("string"))
+              for name, df, c in (("habit_records", marks, "updated_at"), ("time_blocks", blocks, "created_at"),
+                                  ("daily_records", records, "updated_at"))]
+    SN.publish(stamps[0].unionByName(stamps[1]).unionByName(stamps[2]), store, "high_water")
+    SN.publish(now, store, "day_signatures")
     return SN.read_current(spark, store, "daily_facts")
 
 
@@ -227,11 +221,15 @@ def daily_facts_incremental(spark: SparkSession, root: str, store: str | None =
     return out.select(*R.FACT_COLUMNS)
 
 
-def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None,
-                          out_dir: str | None = None) -> DataFrame:
+def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None, start: DateLike = None,
+                          end: DateLike = None, out_dir: str | None = None) -> DataFrame:
     """After applying the mark, block and day feeds, recompute only the weekly report
     rows of touched weeks (dates of accepted changes and the old dates of moved
-    blocks); a touched week with no fact row left reports 0 days and NULL values."""
+    blocks); a touched week with no fact row left reports 0 days and NULL values.
+
+    Only days from ``start`` to ``end`` count.  The rows are merged into the weekly report
+    stored in ``out_dir`` (by default a new folder); where none is stored, the whole report
+    is built."""
     log = Log(spark, root)
     a = log.as_of(as_of)
     mk = feeds.mark_apply(log, a)
@@ -249,7 +247,7 @@ def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None
         .select("user_id", "date")
     t_days = dy.results.where(F.col("accepted")).select("user_id", "date")
     weeks = stage(t_marks.unionByName(t_blocks).unionByName(moved_blocks).unionByName(t_days)
-                  .where(F.col("date").isNotNull())
+                  .where(F.col("date").isNotNull()).transform(in_period, start, end)
                   .select("user_id", week_start("date").alias("week_start")).distinct(),
                   "touched-weeks")
     days = weeks.select("user_id", "week_start",
@@ -257,18 +255,22 @@ def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None
         .select("user_id", "date")
 
     def only(df):
-        return df.join(days, ["user_id", "date"], "left_semi")
+        return in_period(df, start, end).join(days, ["user_id", "date"], "left_semi")
 
     facts = R.daily_facts(log.habits, only(mk.snapshot), only(bl.snapshot), only(dy.snapshot))
     wk = R.weekly_report(facts)
     res = weeks.join(wk, ["user_id", "week_start"], "left").select(
         "user_id", "week_start", F.coalesce(F.col("days_logged"), F.lit(0)).alias("days_logged"),
         *[c for c in wk.columns if c not in ("user_id", "week_start", "days_logged")])
-    if out_dir is not None:
-        stored = SN.read_current(spark, out_dir, "weekly_report")
-        merged = res if stored is None else stored.join(
-            weeks, ["user_id", "week_start"], "left_anti").unionByName(res)
-        SN.publish(merged, out_dir, "weekly_report")
+    res = stage(res, "recomputed-weeks")
+    out_dir = out_dir or scratch_path(spark, "late-changes")
+    stored = SN.read_current(spark, out_dir, "weekly_report")
+    if stored is None:
+        whole = (in_period(a.snapshot, start, end) for a in (mk, bl, dy))
+        merged = R.weekly_report(R.daily_facts(log.habits, *whole))
+    else:
+        merged = stored.join(weeks, ["user_id", "week_start"], "left_anti").unionByName(res.where("days_logged > 0"))
+    SN.publish(merged, out_dir, "weekly_report")
     return res
 
 
@@ -280,9 +282,8 @@ def daily_dataset_export(spark: SparkSession, root: str, target: str | None = No
     from daytally.sources.csv import DAILY_SCHEMA
     log = Log(spark, root)
     target = target or scratch_path(spark, "daily-export")
-    exists = SN.current_path(spark, target, "dataset") is not None
-    if exists and not force:
-        raise FileExistsError(f"{target} already holds a daily dataset; pass force=True")
+    if SN.exists(spark, target) and not force:
+        raise FileExistsError(f"{target} already exists; pass force=True")
     facts = R.daily_facts(log.habits, log.marks, log.blocks, log.records)
     path = SN.publish(facts, target, "dataset", fmt=fmt)
     reader = spark.read.schema(DAILY_SCHEMA)

@@ -53,10 +53,9 @@ def day_change_stream(spark: SparkSession, root: str, as_of: DateLike = None,
     w = _work(spark, work, "day-stream")
     changes = log.table("day_changes")
     deliver_in_order(changes, "changed_at", f"{w}/source", slices)
-    final, results = day_changes_stream(spark, log.records, f"{w}/source", w, changes.schema,
-                                        log.as_of(as_of))
-    SN.publish(results.where(~F.col("accepted")).select("seq", "reason"), w, "rejected")
-    cols = ["user_id", "date", "sleep_hours", "energy_level", "mood_score", "exercise_minutes",
-            "interruptions", "journal", "productivity_score"]
-    kept = log.records.join(final.select("user_id", "date"), ["user_id", "date"], "left_anti")
-    return kept.select(*cols).unionByName(final.where(F.col("present")).select(*cols))
+    applied = day_changes_stream(spark, log.records, f"{w}/source", w, changes.schema, log.as_of(as_of))
+    SN.publish(applied.results.where(~F.col("accepted")).select("seq", "reason"), w, "rejected")
+    SN.publish(applied.snapshot, w, "daily_records")
+    return SN.read_current(spark, w, "daily_records").select(
+        "user_id", "date", "sleep_hours", "energy_level", "mood_score", "exercise_minutes",
+        "interruptions", "journal", "productivity_score")

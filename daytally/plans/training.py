@@ -5,14 +5,16 @@ models on the training period, selects one, refits all three on the whole traini
 period and scores the test period.  Only cut dates, fitted constants, models and metric
 rows reach the driver.
 
-A bundle is a folder per mode: the three ``PipelineModel``s in MLlib's own format
-(no pickles) and a one-row JSON metadata table written beside them by Spark.
+A bundle is a folder per mode: versions of the three ``PipelineModel``s in MLlib's own
+format (no pickles), and a table of JSON metadata with one line per version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+import uuid
 import warnings
 from dataclasses import dataclass
 
@@ -46,6 +48,7 @@ class TrainResult:
     test_metrics: list[dict]
     baseline: dict
     fingerprint: str | None = None
+    periods: dict | None = None
 
     def metadata(self) -> dict:
         return {
@@ -55,6 +58,7 @@ class TrainResult:
             "split_date": self.split_date.isoformat(),
             "train_rows": self.train_rows,
             "test_rows": self.test_rows,
+            "periods": self.periods,
             "selected": self.selected,
             "cv": self.cv,
             "test_metrics": self.test_metrics,
@@ -91,7 +95,9 @@ def train_mode(rows: DataFrame, mode: str, settings: MD.ModelSettings | None = N
                fingerprint: str | None = None) -> TrainResult:
     """Split, cross-validate, select, refit all three models and test them."""
     cut, train, test = split_rows(rows, test_fraction, split_date)
-    n_train, n_test = train.count(), test.count()
+    spans = [side.agg(F.count("*").alias("n"), F.min("date").alias("first"), F.max("date").alias("last")).first()
+             for side in (train, test)]
+    n_train, n_test = spans[0]["n"], spans[1]["n"]
     if n_train == 0 or n_test == 0:
         raise ValueError(f"split at {cut} leaves an empty side")
     cv = MD.cross_validate(train, mode, settings)
@@ -101,18 +107,20 @@ def train_mode(rows: DataFrame, mode: str, settings: MD.ModelSettings | None = N
     metrics = _rows(E.regression_metrics(holdout(fitted, test)))
     base = _rows(E.mean_baseline(train, test))[0]
     return TrainResult(mode, feature_list(mode), cut, n_train, n_test, cv_rows, sel, fitted,
-                       prep, metrics, base, fingerprint)
+                       prep, metrics, base, fingerprint,
+                       {side: [str(s["first"]), str(s["last"])] for side, s in zip(("train", "test"), spans)})
 
 
 def save_bundle(spark: SparkSession, result: TrainResult, models_dir: str) -> str:
-    """Write the three models and the metadata under ``models_dir/<mode>``, replacing a
-    previous bundle of that mode."""
+    """Write the three models to a new folder under ``models_dir/<mode>``, then a line of
+    metadata that names it.  The last line counts, so a stop leaves the previous bundle."""
     base = f"{models_dir.rstrip('/')}/{result.mode}"
+    folder = f"{base}/v-{uuid.uuid4().hex}"
     for name, m in result.models.items():
-        m.write().overwrite().save(f"{base}/{name}")
-    meta = json.dumps(result.metadata(), default=str)
+        m.write().save(f"{folder}/{name}")
+    meta = json.dumps(result.metadata() | {"folder": folder, "saved_at": time.time_ns()}, default=str)
     spark.createDataFrame([(meta,)], "metadata string").coalesce(1) \
-        .write.mode("overwrite").text(f"{base}/metadata")
+        .write.mode("append").text(f"{base}/metadata")
     return base
 
 
@@ -123,8 +131,8 @@ def read_metadata(spark: SparkSession, models_dir: str, mode: str) -> dict:
     except Exception as exc:
         raise BundleError(f"no model bundle for mode {mode!r} at {path}") from exc
     try:
-        meta = json.loads("".join(lines))
-    except ValueError as exc:
+        meta = max(map(json.loads, lines), key=lambda m: m.get("saved_at", 0))
+    except (ValueError, AttributeError) as exc:
         raise BundleError(f"model bundle metadata at {path} is corrupt") from exc
     if not isinstance(meta, dict) or meta.get("format") != BUNDLE_FORMAT:
         raise BundleError(f"{path} is not a {BUNDLE_FORMAT} bundle")
@@ -145,7 +153,7 @@ def load_bundle(spark: SparkSession, models_dir: str, mode: str) -> tuple[dict,
     meta = read_metadata(spark, models_dir, mode)
     models = {}
     for name in MD.MODEL_NAMES:
-        path = f"{models_dir.rstrip('/')}/{mode}/{name}"
+        path = f"{meta.get('folder')}/{name}"
         try:
             models[name] = PipelineModel.load(path)
         except Exception as exc:

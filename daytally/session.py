@@ -11,11 +11,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for staged tables and lineage cuts.
 
     ``spark.checkpoint.dir`` when the session names one, else a folder below the
-    session's warehouse (``spark.sql.warehouse.dir``), which a cluster also places on
-    shared storage.  Never a machine-local temporary folder."""
+    session's warehouse (``spark.sql.warehouse.dir``).  On a cluster the warehouse must then
+    lie on shared storage: a machine-local folder would be missing on other machines."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         wh = spark.conf.get("spark.sql.warehouse.dir")
+        if wh.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to shared storage; {wh} is local to one machine")
         root = f"{wh.rstrip('/')}/daytally-staging"
     return root.rstrip("/")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,16 +22,30 @@ class DatasetError(ValueError):
 def read_daily_csv(spark: SparkSession, path: str, user_id: int | None = None) -> DataFrame:
     """Read headed daily CSV files as text, selecting the required columns by name.
 
-    Values are not trimmed, cast or dropped; extra columns are ignored.  An empty file
-    set, or one lacking a required column, raises ``DatasetError``."""
+    Values are not trimmed, cast or dropped; extra columns are ignored.  Every file is read
+    by its own header: files with equal headers are read together.  An empty file set, an
+    empty file, or one lacking a required column, raises ``DatasetError``."""
     try:
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("nullValue", _NO_NULL_TEXT).option("mode", "FAILFAST").csv(path))
+        files = {r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()}
+        start = F.col("_metadata.file_block_start") == 0
+        first = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("line"),
+                                             F.col("_metadata.file_path").alias("file")).where(start)
+        headers = first.groupBy("file").agg(F.min_by("value", "line").alias("header")) \
+            .groupBy("header").agg(F.collect_list("file").alias("files")).collect()
     except Exception as exc:
         raise DatasetError(f"cannot read daily dataset {path}: {exc}") from exc
+    if not headers or len(files) != sum(len(h["files"]) for h in headers):
+        raise DatasetError(f"daily dataset {path} has no files, or empty ones")
+    return reduce(DataFrame.unionByName, [_read_alike(spark, h["files"], user_id) for h in headers])
+
+
+def _read_alike(spark: SparkSession, files: list[str], user_id: int | None) -> DataFrame:
+    """Files that share one header."""
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("nullValue", _NO_NULL_TEXT).option("mode", "FAILFAST").csv(files))
     missing = [c for c in DAILY_TEXT_COLUMNS if c not in raw.columns]
-    if not raw.columns or missing:
-        raise DatasetError(f"daily dataset {path} lacks columns: {missing or DAILY_TEXT_COLUMNS}")
+    if missing:
+        raise DatasetError(f"{files[0]} lacks columns: {missing}")
     cols = [F.col(c).cast("string").alias(c) for c in DAILY_TEXT_COLUMNS]
     uid = F.col("user_id").cast("long") if "user_id" in raw.columns else F.lit(user_id).cast("long")
     return raw.select(F.input_file_name().alias("source_file"), uid.alias("user_id"), *cols)

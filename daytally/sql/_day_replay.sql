@@ -16,7 +16,7 @@ f AS (
     g_productivity_score AND (v_productivity_score IS NULL OR NOT v_productivity_score BETWEEN 0 AND 100) AS bad_productivity_score,
     jraw AND length(jt) > 20000 AS bad_journal,
     len(list_filter(cl, lambda x: x NOT IN ('sleep_hours', 'energy_level', 'mood_score', 'exercise_minutes', 'interruptions', 'productivity_score', 'journal'))) > 0 AS unknown,
-    len(list_intersect(list_filter([CASE WHEN g_sleep_hours THEN 'sleep_hours' END, CASE WHEN g_energy_level THEN 'energy_level' END, CASE WHEN g_mood_score THEN 'mood_score' END, CASE WHEN g_exercise_minutes THEN 'exercise_minutes' END, CASE WHEN g_interruptions THEN 'interruptions' END, CASE WHEN g_productivity_score THEN 'productivity_score' END, CASE WHEN jraw AND length(jt) > 0 THEN 'journal' END], lambda x: x IS NOT NULL), cl)) > 0 AS both_given,
+    len(list_intersect(list_filter([CASE WHEN g_sleep_hours THEN 'sleep_hours' END, CASE WHEN g_energy_level THEN 'energy_level' END, CASE WHEN g_mood_score THEN 'mood_score' END, CASE WHEN g_exercise_minutes THEN 'exercise_minutes' END, CASE WHEN g_interruptions THEN 'interruptions' END, CASE WHEN g_productivity_score THEN 'productivity_score' END, CASE WHEN jraw THEN 'journal' END], lambda x: x IS NOT NULL), cl)) > 0 AS both_given,
     (g_sleep_hours::INT + g_energy_level::INT + g_mood_score::INT + g_exercise_minutes::INT + g_interruptions::INT + g_productivity_score::INT + (jraw AND length(jt) > 0)::INT) = 0 AND len(cl) = 0 AND NOT (jraw AND length(jt) = 0) AS nothing
   FROM t, bounds b
 ),

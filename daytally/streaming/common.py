@@ -8,6 +8,8 @@ carries a per-key version, and the current result is the latest version per key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,15 @@ def run_to_end(stream: DataFrame, sink: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def append_all(spark: SparkSession, source: str, work: str, schema) -> DataFrame:
+    """Append all rows not yet taken in from the files under ``source`` to the table
+    ``work/received`` and return that table.  ``run`` tells the rows of this run from
+    those of earlier ones."""
+    rows = read_stream(spark, source, schema, files_per_batch=1000).withColumn("run", F.lit(uuid.uuid4().hex))
+    run_to_end(rows, f"{work}/received", f"{work}/checkpoint")
+    return spark.read.schema(rows.schema).parquet(f"{work}/received")
+
+
 def latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The latest version of every key in an append-only sink."""
     df = spark.read.parquet(sink)

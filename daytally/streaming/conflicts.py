@@ -1,96 +1,32 @@
 """Overlapping time blocks flagged as blocks arrive as a stream.
 
-State is kept per user: the blocks of each day that can still receive blocks.  A day
-leaves the state once the arrival watermark is a set number of days past it, so state
-stays bounded to open days however long the history.  Each batch re-evaluates only
-the days it touched, with a sort-based sweep, and emits their conflicting blocks with
-a new version.  Grouping by user keeps one Python call per user and batch.
+The stream appends every block once to a stored table; its checkpoint makes a restart go
+on where the last run stopped.  After that, the user-days that received blocks since the
+last published result are evaluated again as a whole.  So the result doesn't depend on how
+blocks are spread over files or how late they arrive, and no state is held in memory.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from daytally.streaming.common import latest, read_stream, run_to_end
-
-_OUT = "block_id long, user_id long, date date, conflicts long, first_conflict_id long, version long"
-_STATE = "days string, version long"
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def day_conflicts(blocks: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
-    """{block_id: (conflicts, first_conflict_id)} for one day's [start, end) blocks,
-    by sweeping blocks in start order against the set of still-open blocks."""
-    order = sorted(blocks, key=lambda b: (b[1], b[0]))
-    found: dict[int, list] = {}
-    active: list[tuple[int, int, int]] = []
-    for bid, s, e in order:
-        active = [a for a in active if a[2] > s]
-        for aid, as_, ae in active:
-            for x, y, ys in ((bid, aid, as_), (aid, bid, s)):
-                c = found.setdefault(x, [0, None])
-                c[0] += 1
-                if c[1] is None or (ys, y) < c[1]:
-                    c[1] = (ys, y)
-        active.append((bid, s, e))
-    return {k: (v[0], v[1][1]) for k, v in found.items()}
-
-
-def _ms(day: dt.date, days_after: int) -> int:
-    t = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=days_after)
-    return int((t - _EPOCH).total_seconds() * 1000)
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state, lateness_days: int):
-    days, version = {}, 0
-    if state.exists:
-        days = {dt.date.fromisoformat(k): v for k, v in json.loads(state.get[0]).items()}
-        version = int(state.get[1])
-    touched = set()
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            blocks = days.setdefault(r.date, [])
-            if all(b[0] != int(r.block_id) for b in blocks):
-                blocks.append([int(r.block_id), int(r.start_min), int(r.end_min)])
-                touched.add(r.date)
-    watermark = state.getCurrentWatermarkMs()
-    days = {d: b for d, b in days.items() if _ms(d, 1 + lateness_days) > watermark or d in touched}
-    version += 1
-    if days:
-        state.update((json.dumps({d.isoformat(): b for d, b in days.items()}), version))
-        state.setTimeoutTimestamp(max(min(_ms(d, 1 + lateness_days) for d in days), watermark + 1))
-    else:
-        state.remove()
-    out = {"block_id": [], "user_id": [], "date": [], "conflicts": [], "first_conflict_id": []}
-    for d in touched:
-        for bid, (n, first) in day_conflicts([tuple(b) for b in days[d]]).items():
-            out["block_id"].append(bid)
-            out["user_id"].append(key[0])
-            out["date"].append(d)
-            out["conflicts"].append(n)
-            out["first_conflict_id"].append(first)
-    frame = pd.DataFrame(out)
-    frame["version"] = version
-    yield frame
-
 
-def block_conflicts_stream(spark: SparkSession, source: str, work: str, block_schema,
-                           lateness_days: int = 2, delay: str = "1 day") -> DataFrame:
-    """Run the overlap stream over the block files under ``source`` to the end and
-    return the blocks that conflict, as ``block_conflicts`` would on the whole table."""
-    blocks = read_stream(spark, source, block_schema).withColumn(
-        "_arrived", F.col("created_at").cast("timestamp")).withWatermark("_arrived", delay)
-    out = blocks.select("user_id", "date", "block_id", "start_min", "end_min", "_arrived") \
-        .groupBy("user_id").applyInPandasWithState(
-            lambda k, it, st: _update(k, it, st, lateness_days), _OUT, _STATE, "append",
-            GroupStateTimeout.EventTimeTimeout)
-    run_to_end(out, f"{work}/sink", f"{work}/checkpoint")
-    return latest(spark, f"{work}/sink", ["block_id"]).select(
-        "block_id", "user_id", "date", "conflicts", "first_conflict_id")
+from daytally.operators.blocks import block_conflicts
+from daytally.sources import snapshots as SN
+from daytally.streaming.common import append_all
+
+
+def block_conflicts_stream(spark: SparkSession, source: str, work: str, block_schema) -> DataFrame:
+    """Take in all block files under ``source`` and return the blocks that conflict, as
+    ``block_conflicts`` would on the whole table."""
+    blocks = append_all(spark, source, work, block_schema)
+    done = SN.read_current(spark, work, "runs_evaluated")
+    stored = SN.read_current(spark, work, "block_conflicts")
+    fresh = blocks if done is None else blocks.join(done, "run", "left_anti")
+    days = fresh.select("user_id", "date").distinct()
+    found = block_conflicts(blocks.drop("run").join(days, ["user_id", "date"], "left_semi"))
+    if stored is not None:
+        found = stored.join(days, ["user_id", "date"], "left_anti").unionByName(found)
+    SN.publish(found, work, "block_conflicts")
+    # Last, so that a stop in between only evaluates the same days again.
+    SN.publish(blocks.select("run").distinct(), work, "runs_evaluated")
+    return SN.read_current(spark, work, "block_conflicts")

@@ -1,93 +1,21 @@
 """Daily-record patches applied as they arrive as a stream.
 
-Changes can arrive out of seq order and more than once.  The state of a user-day is
-its stored record (read once from the snapshot) and the distinct changes seen so far;
-each batch replays them in seq order, so the final record and the accepted and
-rejected changes equal a batch application of the whole feed.
+Changes can arrive out of seq order and more than once.  The stream appends them to a
+stored feed, exactly once over restarts; the feed as a whole is then applied in seq order
+to the stored records.  Only user-days with changes are replayed, so the final records and
+the rejected changes equal those of a batch application, whatever the order of arrival.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from daytally.operators.changes import _DAY_OUT, _day_fold, day_requests
-from daytally.operators.validate import DAY_FIELDS
-from daytally.streaming.common import latest, read_stream, run_to_end
-
-_OUT = ("kind string, user_id long, date date, seq long, accepted boolean, reason string, "
-        "present boolean, sleep_hours double, energy_level int, mood_score int, "
-        "exercise_minutes double, interruptions int, productivity_score double, "
-        "journal string, version long")
-_STATE = "base string, changes string, version long"
-_FLAGS = [f"{p}_{f}" for p in ("g", "c") for f in DAY_FIELDS]
-
-
-def _jsonable(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
 
-def _update(key, batches: Iterator[pd.DataFrame], state):
-    base, changes, version = None, {}, 0
-    if state.exists:
-        base = json.loads(state.get[0])
-        changes = {int(k): v for k, v in json.loads(state.get[1]).items()}
-        version = int(state.get[2])
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            if r["kind"] == 0:
-                if base is None:
-                    base = {f: _jsonable(r[f]) for f in DAY_FIELDS}
-                continue
-            changes.setdefault(int(r["seq"]), {
-                "op": r["op"], **{f: _jsonable(r[f]) for f in DAY_FIELDS},
-                **{f: bool(r[f]) for f in _FLAGS}})
-    version += 1
-    state.update((json.dumps(base), json.dumps({str(k): v for k, v in changes.items()}), version))
-    rows = []
-    if base is not None and base.get("_present", True):
-        rows.append({"kind": 0, "user_id": key[0], "date": key[1], "seq": None, "op": None,
-                     "changed_at": None, **{f: base[f] for f in DAY_FIELDS},
-                     **{f: False for f in _FLAGS}})
-    for seq in sorted(changes):
-        rows.append({"kind": 1, "user_id": key[0], "date": key[1], "seq": seq,
-                     "changed_at": None, **changes[seq]})
-    out = [dict(zip(_DAY_OUT, t)) for t in _day_fold(rows)]
-    frame = pd.DataFrame(out)
-    frame["version"] = version
-    yield frame[[c.split()[0] for c in _OUT.split(", ")]]
+from daytally.operators.changes import Applied, apply_day_changes
+from daytally.streaming.common import append_all
 
 
 def day_changes_stream(spark: SparkSession, records: DataFrame, source: str, work: str,
-                       change_schema, as_of) -> tuple[DataFrame, DataFrame]:
-    """Run the patch stream over the change files under ``source`` to the end; returns
-    (final daily records, per-change results)."""
-    changes = read_stream(spark, source, change_schema)
-    req = day_requests(changes, as_of)
-    ok = req.where(F.col("valid"))
-    base = records.select("user_id", "date", *[F.col(f) for f in DAY_FIELDS])
-    moves = ok.select("user_id", "date", F.lit(1).alias("kind"), "seq", "op", *DAY_FIELDS,
-                      *_FLAGS)
-    # The stored record of a touched day travels with its changes: a stream-static join.
-    first = ok.select("user_id", "date").join(base, ["user_id", "date"]).select(
-        "user_id", "date", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
-        F.lit(None).cast("string").alias("op"), *DAY_FIELDS, *[F.lit(False).alias(f) for f in _FLAGS])
-    out = first.unionByName(moves).groupBy("user_id", "date").applyInPandasWithState(
-        _update, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(out, f"{work}/sink", f"{work}/checkpoint")
-    final = latest(spark, f"{work}/sink", ["kind", "user_id", "date", "seq"])
-    return final.where(F.col("kind") == "final"), final.where(F.col("kind") == "result")
+                       change_schema, as_of) -> Applied:
+    """Take in all change files under ``source`` and apply every change seen so far."""
+    changes = append_all(spark, source, work, change_schema).drop("run")
+    return apply_day_changes(records, changes, as_of)

@@ -128,7 +128,7 @@ def test_cascades_follow_accepted_deletions(spark, data_dir):
     assert {r.habit_id for r in marks.select("habit_id").distinct().collect()} <= gone_habits
     stored = log.marks.where(F.col("habit_id").isin(list(gone_habits))).count() if gone_habits else 0
     assert marks.count() >= stored
-    days = feeds.day_apply(log, a).touched.where(~F.col("present") & F.col("existed"))
+    days = feeds.day_apply(log, a).results.where(F.col("accepted") & (F.col("op") == "delete"))
     photos = out.where(F.col("child") == "photo")
     assert photos.join(days, ["user_id", "date"], "left_anti").count() == 0
     assert photos.select("upload_id").distinct().count() == photos.count()
