@@ -257,7 +257,8 @@ def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None
     def only(df):
         return in_period(df, start, end).join(days, ["user_id", "date"], "left_semi")
 
-    facts = R.daily_facts(log.habits, only(mk.snapshot), only(bl.snapshot), only(dy.snapshot))
+    snapshots = [stage(applied.snapshot, "next-snapshot") for applied in (mk, bl, dy)]
+    facts = R.daily_facts(log.habits, *map(only, snapshots))
     wk = R.weekly_report(facts)
     res = weeks.join(wk, ["user_id", "week_start"], "left").select(
         "user_id", "week_start", F.coalesce(F.col("days_logged"), F.lit(0)).alias("days_logged"),
@@ -266,7 +267,7 @@ def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None
     out_dir = out_dir or scratch_path(spark, "late-changes")
     stored = SN.read_current(spark, out_dir, "weekly_report")
     if stored is None:
-        whole = (in_period(a.snapshot, start, end) for a in (mk, bl, dy))
+        whole = (in_period(table, start, end) for table in snapshots)
         merged = R.weekly_report(R.daily_facts(log.habits, *whole))
     else:
         merged = stored.join(weeks, ["user_id", "week_start"], "left_anti").unionByName(res.where("days_logged > 0"))
