@@ -10,13 +10,13 @@ replayed per key (see ``daytally.operators.replay``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import parse_date_text
-from daytally.functions.numbers import is_whole
-from daytally.functions.text import strip_ws
 from daytally.operators.blocks import CATEGORIES
 from daytally.operators.habits import habit_resolve
 from daytally.operators.replay import none_if_nan, replay_groups
@@ -103,112 +103,79 @@ _DAY_VALUE_TYPES = {"sleep_hours": "double", "energy_level": "int", "mood_score"
                     "productivity_score": "double", "journal": "string"}
 
 
-def _day_fold(rows: list[dict]):
-    state = None
-    first = rows[0]
-    key = (first["user_id"], first["date"])
-    updated = None
-    for r in rows:
-        if r["kind"] == 0:
-            state = {f: none_if_nan(r[f]) for f in DAY_FIELDS}
-            updated = none_if_nan(r["changed_at"])
-            continue
-        seq = r["seq"]
-        if r["op"] == "delete":
-            if state is None:
-                yield ("result", *key, seq, False, "no record to delete", None,
-                       *[None] * 7, None)
-                continue
-            state = None
-            updated = none_if_nan(r["changed_at"])
-            yield ("result", *key, seq, True, None, None, *[None] * 7, None)
-            continue
-        new = {}
-        for f in DAY_FIELDS:
-            if r[f"c_{f}"]:
-                new[f] = None
-            elif r[f"g_{f}"]:
-                new[f] = none_if_nan(r[f])
-            else:
-                new[f] = state[f] if state is not None else None
-        if state is None and all(v is None for v in new.values()):
-            yield ("result", *key, seq, False, "would create a record with no value", None,
-                   *[None] * 7, None)
-            continue
-        state = new
-        updated = none_if_nan(r["changed_at"])
-        yield ("result", *key, seq, True, None, None, *[None] * 7, None)
-    yield ("final", *key, None, None, None, state is not None,
-           *[(state or {}).get(f) for f in DAY_FIELDS], updated)
-
-
-_DAY_OUT = ["kind", "user_id", "date", "seq", "accepted", "reason", "present", *DAY_FIELDS,
-            "updated_at"]
-_DAY_SCHEMA = ("kind string, user_id bigint, date date, seq bigint, accepted boolean, "
-               "reason string, present boolean, sleep_hours double, energy_level int, "
-               "mood_score int, exercise_minutes double, interruptions int, "
-               "productivity_score double, journal string, updated_at timestamp_ntz")
-
-
 def day_requests(changes: DataFrame, as_of) -> DataFrame:
-    """Distinct day changes with parsed values, given/cleared flags and state-free validity."""
-    c = once(changes)
-    vals, _, given, cleared = day_patch_columns()
-    v = validate_daily_records(c, as_of).select("seq", "valid", "reason")
-    rec = c.where(F.col("op") == "record").join(v, "seq").select(
-        "seq", "op", "user_id", "changed_at", parse_date_text("date").alias("date"),
-        *[vals[f].cast(_DAY_VALUE_TYPES[f]).alias(f) for f in DAY_FIELDS],
+    """Distinct day changes with parsed values, given (``g_``) and cleared (``c_``) flags and
+    state-free validity."""
+    _, _, given, cleared = day_patch_columns()
+    patches = validate_daily_records(
+        changes, as_of, F.col("op"), F.col("changed_at"),
         *[F.array_contains(given, f).alias(f"g_{f}") for f in DAY_FIELDS],
-        *[F.array_contains(cleared, f).alias(f"c_{f}") for f in DAY_FIELDS],
-        "valid", "reason")
+        *[F.array_contains(cleared, f).alias(f"c_{f}") for f in DAY_FIELDS])
     d = parse_date_text("date")
-    bad = F.when(d.isNull(), "date is invalid").when(d > F.lit(as_of), "date is in the future")
-    dele = c.where(F.col("op") == "delete").select(
-        "seq", "op", "user_id", "changed_at", d.alias("date"),
-        *[F.lit(None).cast(_DAY_VALUE_TYPES[f]).alias(f) for f in DAY_FIELDS],
-        *[F.lit(False).alias(f"g_{f}") for f in DAY_FIELDS],
-        *[F.lit(False).alias(f"c_{f}") for f in DAY_FIELDS],
-        bad.isNull().alias("valid"), bad.alias("reason"))
-    other = c.where(~F.col("op").isin("record", "delete")).select(
-        "seq", "op", "user_id", "changed_at", F.lit(None).cast("date").alias("date"),
-        *[F.lit(None).cast(_DAY_VALUE_TYPES[f]).alias(f) for f in DAY_FIELDS],
-        *[F.lit(False).alias(f"g_{f}") for f in DAY_FIELDS],
-        *[F.lit(False).alias(f"c_{f}") for f in DAY_FIELDS],
-        F.lit(False).alias("valid"), F.lit("unknown operation").alias("reason"))
-    return rec.unionByName(dele).unionByName(other)
+    problem = F.when(F.col("op") != "delete", "unknown operation") \
+        .when(d.isNull(), "date is invalid").when(d > F.lit(as_of), "date is in the future")
+    others = once(changes).where(F.col("op") != "record").select(
+        "seq", "op", "user_id", "changed_at", F.when(F.col("op") == "delete", d).alias("date"),
+        *[F.lit(None).alias(f) for f in DAY_FIELDS],
+        *[F.lit(False).alias(f"{flag}_{f}") for flag in "gc" for f in DAY_FIELDS],
+        problem.isNull().alias("valid"), problem.alias("reason"))
+    return patches.unionByName(others).withColumns(
+        {f: F.col(f).cast(_DAY_VALUE_TYPES[f]) for f in DAY_FIELDS})
 
 
 def apply_day_changes(records: DataFrame, changes: DataFrame, as_of) -> Applied:
     """Record and delete requests over the daily records snapshot, in seq order per
-    (user_id, date).  Only touched user-days are replayed; all others pass through."""
-    req = day_requests(changes, as_of)
+    (user_id, date).  Only touched user-days are worked on; all others pass through.
+
+    A stored record counts as a first change that sets every field.  A day has a record
+    while a value was set after its last deletion.  So a deletion needs such a value before
+    it, a patch needs one before it or among its own, and a field's final value is that of
+    the last change to name it, if this came after the last deletion."""
+    key = ["user_id", "date"]
+    req = stage(day_requests(changes, as_of), "day-requests")
     ok = req.where(F.col("valid"))
-    keys = ok.select("user_id", "date").distinct()
-    state = records.join(keys, ["user_id", "date"], "left_semi").select(
-        "user_id", "date", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
-        F.lit(None).cast("string").alias("op"), F.col("updated_at").alias("changed_at"),
-        *[F.col(f).cast(_DAY_VALUE_TYPES[f]).alias(f) for f in DAY_FIELDS],
-        *[F.lit(False).alias(f"g_{f}") for f in DAY_FIELDS],
-        *[F.lit(False).alias(f"c_{f}") for f in DAY_FIELDS])
-    moves = ok.select("user_id", "date", F.lit(1).alias("kind"), "seq", "op", "changed_at",
-                      *DAY_FIELDS, *[f"g_{f}" for f in DAY_FIELDS],
-                      *[f"c_{f}" for f in DAY_FIELDS])
-    out = replay_groups(state.unionByName(moves), ["user_id", "date"], ["kind", "seq"],
-                        _day_fold, _DAY_SCHEMA, _DAY_OUT)
-    out = stage(out, "replayed-days")
-    final = out.where(F.col("kind") == "final")
+    keys = ok.select(*key).distinct()
+    values = [F.when(F.col(f"g_{f}") & ~F.col(f"c_{f}"), F.col(f)).alias(f) for f in DAY_FIELDS]
+    names = [(F.col(f"g_{f}") | F.col(f"c_{f}")).alias(f"n_{f}") for f in DAY_FIELDS]
+    moves = ok.select(*key, "seq", "op", "changed_at", *values, *names) \
+        .withColumn("sets", reduce(or_, [F.col(f).isNotNull() for f in DAY_FIELDS]))
+    state = records.join(keys, key, "left_semi").select(
+        *key, F.lit(None).cast("long").alias("seq"), F.lit("stored").alias("op"),
+        F.col("updated_at").alias("changed_at"), *[F.col(f).cast(_DAY_VALUE_TYPES[f]) for f in DAY_FIELDS],
+        *[F.lit(True).alias(f"n_{f}") for f in DAY_FIELDS], F.lit(True).alias("sets"))
+
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_first("seq"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    set_at, deleted_at = F.when(F.col("sets"), F.col("nth")), F.when(F.col("op") == "delete", F.col("nth"))
+
+    def alive(last_set, last_deleted):
+        return F.coalesce(last_set > F.coalesce(last_deleted, F.lit(0)), F.lit(False))
+
+    replayed = stage(
+        state.unionByName(moves).withColumn("nth", F.row_number().over(in_order))
+        .withColumn("existed", alive(F.max(set_at).over(earlier), F.max(deleted_at).over(earlier)))
+        .withColumn("accepted", F.col("sets") | F.col("existed")), "replayed-days")
+    last = replayed.groupBy(*key).agg(
+        F.max(set_at).alias("_set"), F.coalesce(F.max(deleted_at), F.lit(0)).alias("_deleted"),
+        F.max_by("changed_at", F.when(F.col("accepted"), F.col("nth"))).alias("updated_at"),
+        F.bool_or(F.col("accepted") & (F.col("op") == "delete")).alias("_removed"),
+        *[F.max_by(F.struct("nth", f), F.when(F.col(f"n_{f}"), F.col("nth"))).alias(f"_{f}") for f in DAY_FIELDS])
+    present = alive(F.col("_set"), F.col("_deleted"))
+    final = last.select(
+        *key, present.alias("present"), "updated_at", "_removed",
+        *[F.when(present & (F.col(f"_{f}.nth") > F.col("_deleted")), F.col(f"_{f}.{f}")).alias(f) for f in DAY_FIELDS])
+
     cols = ["user_id", "date", "sleep_hours", "energy_level", "mood_score", "exercise_minutes",
             "interruptions", "journal", "productivity_score", "updated_at"]
-    kept = records.join(keys, ["user_id", "date"], "left_anti").select(*cols)
+    kept = records.join(keys, key, "left_anti").select(*cols)
     snap = kept.unionByName(final.where(F.col("present")).select(*cols))
-    fold_results = out.where(F.col("kind") == "result").select("seq", "accepted", "reason")
+    refused = F.when(F.col("op") == "delete", "no record to delete").otherwise("would create a record with no value")
     results = req.where(~F.col("valid")).select(
-        "seq", F.lit(False).alias("accepted"), "reason").unionByName(fold_results)
-    results = results.join(req.select("seq", "op", "user_id", "date"), "seq")
-    deletions = results.where(F.col("accepted") & (F.col("op") == "delete"))
-    deleted = final.where(~F.col("present")).select("user_id", "date") \
-        .join(deletions, ["user_id", "date"], "left_semi")
-    return Applied(snap, results, final, {"deleted_days": deleted})
+        "seq", F.lit(False).alias("accepted"), "reason", "op", *key).unionByName(
+        replayed.where(F.col("seq").isNotNull()).select(
+            "seq", "accepted", F.when(~F.col("accepted"), refused).alias("reason"), "op", *key))
+    deleted = final.where(~F.col("present") & F.col("_removed")).select(*key)
+    return Applied(snap, results, final.drop("_removed"), {"deleted_days": deleted})
 
 
 def with_created_at(rows: DataFrame, stored: DataFrame, added: DataFrame, key: str) -> DataFrame:

@@ -198,9 +198,10 @@ def day_patch_columns() -> tuple[dict[str, Column], list[tuple[Column, str]], Co
     return vals, rules, given, cleared
 
 
-def validate_daily_records(changes: DataFrame, as_of) -> DataFrame:
+def validate_daily_records(changes: DataFrame, as_of, *more: Column) -> DataFrame:
     """Daily-record patches: date, value ranges, whole numbers, journal length and the
-    clear list (known field names, no field both given and cleared, something to do)."""
+    clear list (known field names, no field both given and cleared, something to do).
+    ``more`` columns of the changes are added to the result."""
     c = once(changes).where(F.col("op") == "record")
     vals, rules, given, cleared = day_patch_columns()
     d = parse_date_text("date")
@@ -223,7 +224,7 @@ def validate_daily_records(changes: DataFrame, as_of) -> DataFrame:
         *[vals[f].alias(f) for f in ["sleep_hours", "energy_level", "mood_score",
                                      "exercise_minutes", "interruptions", "productivity_score",
                                      "journal"]],
-        reason.isNull().alias("valid"), reason.alias("reason"),
+        reason.isNull().alias("valid"), reason.alias("reason"), *more,
     )
 
 
