@@ -10,6 +10,8 @@ not.  Incompressible candidates are reported too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -65,13 +67,15 @@ class SecretScanner:
         found = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end() - m.start(2) >= 12]
         found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
         found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
-        known = [(start, end) for start, _, end, _ in found]
+        known = sorted((start, end) for start, _, end, _ in found)
+        starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
         for m in CANDIDATE.finditer(text):
             start, end = m.span(1)
             value = m[1]
             if not any(c.isdigit() for c in value) or not any(c.isalpha() for c in value):
                 continue
-            if any(a < end and start < b for a, b in known):
+            before = bisect_left(starts, end)
+            if before and reach[before - 1] > start:  # overlaps a known secret
                 continue
             around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
             if self.marginal_bytes(around, value) >= self.novelty * len(value):
