@@ -101,6 +101,25 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_beside_a_large_group_of_near_copies(spark, monkeypatch):
+    """All neighbours are found in every block, also when a third of the vectors are almost equal."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 4500)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(9000, 64))
+    vectors[::3] = vectors[0] + 0.05 * rng.normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for i in range(0, 9000, 50):
+        scores = vectors @ vectors[i]
+        scores[i] = -2
+        hits += len(found[i] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits == 180 * 20
+
+
 def test_archives_round_trip(spark, tmp_path):
     rng = random.Random(3)
     body = ["<p>" + " ".join(rng.choices(["page", "text", "häuser", "\r\n\r\n", "link"], k=400)) for _ in range(300)]
