@@ -4,7 +4,8 @@ Three patterns report assignments, access keys and long hexadecimal strings.  Be
 a string that follows a sensitive word is a candidate.  Its novelty is the number of bytes
 it adds to the compressed text around it, with a compressor primed by a dictionary of
 common code and identifiers: names and words repeat what is already there, random keys do
-not.  Incompressible candidates are reported too.
+not.  Other copies of the candidate don't count as text around it, or a key that stands
+twice would hide itself.  Incompressible candidates are reported too.
 """
 
 from __future__ import annotations
@@ -61,6 +62,14 @@ class SecretScanner:
         base = around.encode("utf-8", "replace")
         return len(self.compressor.compress(base + candidate.encode())) - len(self.compressor.compress(base))
 
+    @staticmethod
+    def around(text: str, start: int, end: int) -> str:
+        """The text around a candidate, with blanks for other copies of it, whatever marks end them."""
+        value = text[start:end].strip("+/_=.~-") or text[start:end]
+        blank, reach = " " * len(value), SURROUNDINGS + len(value)  # so that no copy is cut at the edge
+        before = text[max(0, start - reach):start].replace(value, blank)
+        return before[-SURROUNDINGS:] + text[end:end + reach].replace(value, blank)[:SURROUNDINGS]
+
     def spans(self, text: str) -> list[tuple[int, int, int, int]]:
         """``(start, kind, end, value_start)`` of every secret, in code points, by start and
         then kind.  Kinds may overlap one another."""
@@ -77,8 +86,7 @@ class SecretScanner:
             before = bisect_left(starts, end)
             if before and reach[before - 1] > start:  # overlaps a known secret
                 continue
-            around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
-            if self.marginal_bytes(around, value) >= self.novelty * len(value):
+            if self.marginal_bytes(self.around(text, start, end), value) >= self.novelty * len(value):
                 found.append((start, 3, end, start))
         return sorted(found)
 

@@ -116,6 +116,17 @@ def test_secrets_and_redaction(spark):
     assert all(r.spans == [] and r.clean == (r.text or "") for r in found[len(SECRETS):])
 
 
+def test_secrets_that_stand_twice_are_found():
+    """Random keys made up for the test, in repeated lines, at any distance and with other marks after them."""
+    rng, scanner = random.Random(8), secret_scan.SecretScanner()
+    for gap in (0, 5, 60, 330, 370, 385, 395, 500):
+        key = "".join(rng.choices(string.ascii_letters, k=23)) + "7"
+        line = f"GET /items Authorization: Bearer {key}"
+        text = f"{line}.\n{' ' * gap}{line}\n{line} end"
+        assert [text[a:b].rstrip(".") for a, kind, b, _ in scanner.spans(text) if kind == 3] == [key] * 3
+        assert key not in scanner.redact([text])[0]
+
+
 def test_tokens_of_long_texts_equal_whole_encoding(monkeypatch):
     codec = queries.default_codec()
     rng = random.Random(9)
