@@ -35,7 +35,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of small languages repeated so that each gets its target share of tokens;
     every document stays at least once."""
-    mixed, _ = mixing.mixed(docs, "lang", least=1.0)
+    mixed, _ = mixing.mixed(docs, "lang", least=1.0, codec=queries.default_codec())
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 

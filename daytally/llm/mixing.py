@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.common import text_column
+from daytally.llm.tokens import BytePairCodec, count_tokens
 from daytally.session import stage
 
 BUCKETS = 1 << 14
@@ -139,14 +140,17 @@ def copies(rate: Column, *key: str) -> Column:
 
 
 def mixed(documents: DataFrame, domain: str, weights: dict[str, float] | None = None, least: float = 0.0,
-          text: str = "text", key: str = "doc_id") -> tuple[DataFrame, DomainModel]:
+          text: str = "text", key: str = "doc_id", codec: BytePairCodec | None = None) -> tuple[DataFrame, DomainModel]:
     """Every row of ``documents`` packed as ``row``, with ``posterior``, ``tokens``, ``rate``
     and ``copies``; and the model that names the domains in the posterior's order.
 
+    ``tokens`` are the ids that ``codec`` gives, so that targets hold for the encoded text:
+    languages differ in ids per word, and some have no spaces.  Without a codec they are words.
     Null or unlearned domains follow the text.  Without any known domain all rates are one."""
     model = fit_domains(documents.select(F.col(text).alias("text"), F.col(domain).cast("string").alias("domain")))
-    members = stage(documents.select(F.struct(*documents.columns).alias("row"), model.of(F.col(text)).alias("m"))
-                    .select("row", "m.posterior", "m.tokens"), "memberships")
+    found = documents.select(F.struct(*documents.columns).alias("row"), model.of(F.col(text)).alias("m"),
+                             *([count_tokens(F.col(text), codec).alias("ids")] if codec else []))
+    members = stage(found.select("row", "m.posterior", F.col("ids" if codec else "m.tokens").alias("tokens")), "memberships")
     rate = F.lit(1.0)
     if model.domains:
         rate = fit_rates(members, weights, model.domains, least).of(F.col("posterior"))

@@ -66,7 +66,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often to use each document so that small languages get a larger share: its
     ``tokens``, ``memberships`` by language, ``rate`` and whole number of ``copies``."""
-    mixed, model = mixing.mixed(read_table(spark, root, "documents"), "lang")
+    mixed, model = mixing.mixed(read_table(spark, root, "documents"), "lang", codec=default_codec())
     names = F.array(*map(F.lit, model.domains)).cast("array<string>")
     return mixed.select("row.doc_id", "row.lang", "tokens", F.map_from_arrays(names, "posterior").alias("memberships"),
                         "rate", "copies")

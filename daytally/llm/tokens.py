@@ -66,6 +66,11 @@ def encode_text(text: Column, codec: BytePairCodec) -> Column:
                        "array<int>")(text)
 
 
+def count_tokens(text: Column, codec: BytePairCodec) -> Column:
+    """Number of token ids; none for a null or empty text."""
+    return text_column(lambda texts: pd.Series([len(codec.encode(t)) for t in texts], dtype="int64"), "long")(text)
+
+
 def token_digests(text: Column, codec: BytePairCodec) -> Column:
     """Struct of ``n_tokens`` and the SHA-256 digests of the ids (little-endian unsigned 32
     bit) and of the bytes they decode to."""

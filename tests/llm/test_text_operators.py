@@ -201,6 +201,20 @@ def test_rates_meet_targets(spark, words):
     assert {r.copies for r in unknown.collect()} == {1}
 
 
+def test_mixing_counts_encoded_tokens(spark, tmp_path):
+    """Targets hold for the ids of the encoded text, also for a language without spaces."""
+    rng, codec = random.Random(12), queries.default_codec()
+    rows = [(i, " ".join(rng.choices(["some", "plain", "words"], k=60)), "xa") for i in range(90)]
+    rows += [(i, "".join(rng.choices("日本語文字", k=rng.randint(20, 80))), "xb") for i in range(90, 120)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    size = {i: len(codec.encode(text)) for i, text, _ in rows}
+    found = queries.document_rates(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.tokens for r in found} == size
+    natural, mixed = ([sum(size[r.doc_id] * r.memberships[lang] * (r.rate if used else 1) for r in found)
+                       for lang in ("xa", "xb")] for used in (False, True))
+    assert mixed[1] / mixed[0] == pytest.approx((natural[1] / natural[0]) ** 0.7, rel=0.02)
+
+
 def test_letters_outside_the_sample_are_symbols_of_their_own():
     alphabet = language.Alphabet.of([string.ascii_lowercase])
     assert alphabet.symbols("Aé1 ,b").tolist()[0] == alphabet.symbols("a")[0]
