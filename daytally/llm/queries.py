@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import language, mixing, neighbours, quality, rules, secret_scan, simhash, tokens, toxicity, warc
+from daytally.llm import filter_audit, language, mixing, neighbours, quality, rules, secret_scan, simhash, tokens, toxicity, warc
 from daytally.llm.common import fold_of
 from daytally.session import scratch_path, stage
 from daytally.sources.tables import read_table
@@ -116,3 +116,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     sound = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat(F.lit("damaged archive record: "), "problem")))
     return read.select("page_id", "payload_bytes", "payload_digest",
                        F.coalesce(sound.cast("string"), "record_type").alias("record_type"), "refers_to")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five document filters removes by language, in each of the 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
