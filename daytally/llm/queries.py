@@ -9,7 +9,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import filter_audit, language, mixing, neighbours, quality, rules, secret_scan, simhash, tokens, toxicity, warc
+from daytally.llm import (
+    filter_audit,
+    language,
+    mixing,
+    neighbours,
+    phrases,
+    quality,
+    repeats,
+    rules,
+    secret_scan,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+)
 from daytally.llm.common import fold_of
 from daytally.session import scratch_path, stage
 from daytally.sources.tables import read_table
@@ -121,3 +135,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What each of five document filters removes by language, in each of the 120 orders."""
     return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most often stand together."""
+    return phrases.collocations(read_table(spark, root, "documents").select("lang", "text"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document also stands elsewhere, in passages of 200 bytes or more, and a
+    digest of the rest."""
+    found = repeats.repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", repeats.kept_digest(F.col("row.text"), F.col("repeats")).alias("kept")) \
+        .select("doc_id", "kept.*")
