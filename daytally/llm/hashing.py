@@ -29,7 +29,7 @@ class SubstringHashes:
         """Take a block of bytes; working arrays are 24 times its size."""
         if len(self.powers) <= len(data):
             for name, base in (("powers", MULTIPLIER), ("inverses", pow(MULTIPLIER, -1, 1 << 64))):
-                steps = np.full(max(len(data) + 1, 1 << 20), base, np.uint64)
+                steps = np.full(max(len(data) + 1, 1 << 19), base, np.uint64)
                 steps[0] = 1
                 setattr(self, name, np.multiply.accumulate(steps))
         self.sums = np.zeros(len(data) + 1, np.uint64)

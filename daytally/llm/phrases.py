@@ -31,7 +31,7 @@ TOP = 2000
 BUDGET = 20_000_000
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Characters of text that are taken apart at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def at_breaks(text: str) -> Iterator[str]:
@@ -83,7 +83,7 @@ def single_words(words: Words) -> pd.DataFrame:
     ids, first, count = np.unique(words.ids, return_index=True, return_counts=True)
     data, starts, ends = words.data.tobytes(), words.starts[first].tolist(), words.ends[first].tolist()
     text = [data[s:e].decode() for s, e in zip(starts, ends, strict=True)]
-    return pd.DataFrame({"id": ids.view(np.int64), "word": text, "count": count})
+    return pd.DataFrame({"id": ids.view(np.int64), "word": pd.Series(text, dtype=object), "count": count})
 
 
 def pair_ids(ids: np.ndarray) -> np.ndarray:
@@ -143,7 +143,7 @@ def phrase_counts(documents: DataFrame, pairs: DataFrame, least: int, budget: in
 
     def rows_of(words: Words) -> pd.DataFrame:
         pair = pair_ids(words.ids)
-        linked = np.append(words.goes_on & may_hold(known, pair), np.zeros(min(len(words.ids), DEPTH), bool))
+        linked = np.append(words.goes_on & may_hold(known, pair), np.zeros(DEPTH, bool))
         at = np.flatnonzero(linked[:len(pair)])
         ids, goes_on = np.append(words.ids, np.zeros(DEPTH, np.uint64)), np.ones(len(at), bool)
         columns = {"part": groups[(pair[at].view(np.int64) % len(groups))], "w0": ids[at].view(np.int64)}
