@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.operators.facts import MEASURES
+from daytally.operators.selection import exact_medians
 from daytally.session import stage
 
 PLANNING_FEATURES = [
@@ -218,11 +219,14 @@ def fit_frames(train: DataFrame, mode: str, max_splits: int = 5) -> list[tuple[s
             for f in fold_bounds(train, max_splits)] + [("final", F.lit(True))]
 
 
+def long_values(rows: DataFrame, features: list[str]) -> DataFrame:
+    """``date, feature, value``: one row per feature of every row."""
+    stack = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in features)
+    return rows.selectExpr("date", f"stack({len(features)}, {stack}) AS (feature, value)")
+
+
 def _fit_long(train: DataFrame, mode: str, fits) -> DataFrame:
-    feats = numeric_features(mode)
-    stack = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in feats)
-    long = train.selectExpr("date", f"stack({len(feats)}, {stack}) AS (feature, value)")
-    spark = train.sparkSession
+    long = long_values(train, numeric_features(mode))
     parts = None
     for name, cond in fits:
         p = long.where(cond).withColumn("fit", F.lit(name))
@@ -231,13 +235,14 @@ def _fit_long(train: DataFrame, mode: str, fits) -> DataFrame:
 
 
 def median_impute(train: DataFrame, mode: str = "planning", approximate: bool = False,
-                  accuracy: int = 10000) -> DataFrame:
+                  accuracy: int = 10000, max_splits: int = 5) -> DataFrame:
     """Per fit and numeric feature: the median of the non-NULL training values (exact,
     or ``percentile_approx`` with rank error about 1/accuracy).  A feature without any
     value in a fit has no row there and is dropped from that fit's inputs."""
-    long = _fit_long(train, mode, fit_frames(train, mode)).where(F.col("value").isNotNull())
-    med = (F.percentile_approx("value", 0.5, accuracy) if approximate else F.median("value"))
-    return long.groupBy("fit", "feature").agg(med.cast("double").alias("median"))
+    long = _fit_long(train, mode, fit_frames(train, mode, max_splits)).where(F.col("value").isNotNull())
+    if not approximate:
+        return exact_medians(long, ["fit", "feature"])
+    return long.groupBy("fit", "feature").agg(F.percentile_approx("value", 0.5, accuracy).cast("double").alias("median"))
 
 
 def standardize(train: DataFrame, mode: str = "planning",

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -23,7 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.operators.evaluate import clip_score, regression_metrics
-from daytally.operators.features import TARGET, fold_bounds, numeric_features
+from daytally.operators.features import TARGET, fold_bounds, long_values, median_impute, numeric_features
+from daytally.operators.moments import expanding_fits
+from daytally.operators.selection import exact_medians
 from daytally.session import stage
 
 MODEL_NAMES = ["linear", "tree", "forest"]
@@ -64,11 +68,10 @@ class Preprocessing:
 def fit_preprocessing(train: DataFrame, mode: str,
                       settings: ModelSettings | None = None) -> Preprocessing:
     """Medians of the non-NULL values of each numeric feature (features with no value
-    are dropped), then mean and population deviation of the imputed values.  Medians are
-    exact; tasks exchange counts of distinct values, not rows."""
+    are dropped), then mean and population deviation of the imputed values."""
     feats = numeric_features(mode)
-    row = train.agg(*[F.median(F.col(f).cast("double")).alias(f) for f in feats]).first()
-    medians = {f: float(row[f]) for f in feats if row[f] is not None}
+    found = {r["feature"]: r["median"] for r in exact_medians(long_values(train, feats), ["feature"]).collect()}
+    medians = {f: found[f] for f in feats if f in found}
     imputed = {f: F.coalesce(F.col(f).cast("double"), F.lit(m)) for f, m in medians.items()}
     aggs = []
     for f, c in imputed.items():
@@ -118,19 +121,23 @@ def estimator(name: str, settings: ModelSettings):
     raise ValueError(f"unknown model {name!r}")
 
 
-def ordered_for_fit(train: DataFrame) -> DataFrame:
-    """Seeded tree sampling depends on row order and partitioning, so fits read their
-    rows in one fixed order."""
-    return train.orderBy("user_id", "date")
+def fixed_layout(train: DataFrame, rows_per_file: int = 500_000) -> DataFrame:
+    """The rows written once in a fixed arrangement, for any number of fits.
+
+    Tree sampling depends on the order and partitions in which rows are read.  Here the same
+    rows always fall into the same number of hashed files, each sorted, so fits repeat exactly
+    without a global sort."""
+    files = train.count() // rows_per_file + 8
+    return stage(train.repartition(files, "user_id", "date").sortWithinPartitions("user_id", "date"), "training-rows")
 
 
 def fit_model(train: DataFrame, name: str, mode: str, settings: ModelSettings | None = None,
               prep: Preprocessing | None = None) -> tuple[PipelineModel, Preprocessing]:
+    """One model on the rows as they are arranged; see ``fixed_layout``."""
     settings = settings or ModelSettings()
     prep = prep or fit_preprocessing(train, mode, settings)
     stages = preprocessing_stages(prep, scaled=(name == "linear")) + [estimator(name, settings)]
-    model = Pipeline(stages=stages).fit(ordered_for_fit(train))
-    return model, prep
+    return Pipeline(stages=stages).fit(train), prep
 
 
 def _in_parallel(tasks, parallelism: int) -> list:
@@ -144,6 +151,7 @@ def fit_all(train: DataFrame, mode: str, settings: ModelSettings | None = None,
             models: list[str] | None = None) -> tuple[dict[str, PipelineModel], Preprocessing]:
     """The three models on one training set, sharing one preprocessing fit."""
     settings = settings or ModelSettings()
+    train = fixed_layout(train)
     prep = fit_preprocessing(train, mode, settings)
     names = models or MODEL_NAMES
     fits = _in_parallel([lambda n=n: fit_model(train, n, mode, settings, prep)[0] for n in names],
@@ -162,27 +170,35 @@ def predict(model: PipelineModel, rows: DataFrame, name: str, clip: bool = False
 def cross_validate(train: DataFrame, mode: str, settings: ModelSettings | None = None,
                    models: list[str] | None = None, max_splits: int = 5) -> DataFrame:
     """Expanding-window CV: each fold refits preprocessing and every model on its
-    training dates and predicts its validation dates (unclipped).  Per model: fold
+    training dates and predicts its validation dates (unclipped).  All linear fits, and the
+    preprocessing of all folds, come from one pass over the rows.  Per model: fold
     means of MAE, RMSE and R-squared (NULL if any fold's is), the population deviation
     of fold RMSEs and the fold count."""
     settings = settings or ModelSettings()
     names = models or MODEL_NAMES
-    folds = fold_bounds(train, max_splits)
-    tasks, valids = [], {}
-    for f in folds:
-        tr = train.where(F.col("date") <= F.lit(f["train_end"]))
-        valids[f["fold"]] = train.where(
-            F.col("date").between(F.lit(f["valid_start"]), F.lit(f["valid_end"])))
-        prep = fit_preprocessing(tr, mode, settings)
-        tasks += [lambda tr=tr, n=n, prep=prep: fit_model(tr, n, mode, settings, prep)[0]
-                  for n in names]
-    fitted = _in_parallel(tasks, settings.parallelism)
-    preds = None
+    train = fixed_layout(train)
+    folds, features = fold_bounds(train, max_splits), numeric_features(mode)
+    medians: list[dict[str, float]] = [{} for _ in folds]
+    for row in median_impute(train, mode, max_splits=max_splits).where("fit != 'final'").collect():
+        medians[int(row["fit"])][row["feature"]] = row["median"]
+    linear = expanding_fits(train, features, TARGET, [f["train_end"] for f in folds], medians, settings.linear_reg)
+
+    def fit_tree(number: int, name: str) -> PipelineModel:
+        fit = linear[number]
+        rows = train.where(F.col("date") <= F.lit(folds[number]["train_end"]))
+        return fit_model(rows, name, mode, settings, Preprocessing(fit.medians, fit.means, fit.scales))[0]
+
+    trees = [(i, name) for i in range(len(folds)) for name in names if name != "linear"]
+    fitted = dict(zip(trees, _in_parallel([partial(fit_tree, *t) for t in trees], settings.parallelism), strict=True))
+    parts = []
     for i, f in enumerate(folds):
-        for j, name in enumerate(names):
-            m = fitted[i * len(names) + j]
-            p = predict(m, valids[f["fold"]], name).withColumn("fold", F.lit(f["fold"]))
-            preds = p if preds is None else preds.unionByName(p)
+        valid = train.where(F.col("date").between(F.lit(f["valid_start"]), F.lit(f["valid_end"])))
+        for name in names:
+            found = predict(fitted[i, name], valid, name) if name != "linear" else valid.select(
+                F.lit(name).alias("model"), "user_id", "date", F.col(TARGET).cast("double").alias("actual"),
+                linear[i].prediction().alias("predicted"))
+            parts.append(found.withColumn("fold", F.lit(f["fold"])))
+    preds = reduce(DataFrame.unionByName, parts)
     per_fold = regression_metrics(preds, by=["fold"])
     return per_fold.groupBy("model").agg(
         F.avg("mae").alias("mae_mean"),
@@ -220,8 +236,8 @@ def permute_target(train: DataFrame, seed: int, bucket_rows: int = 100_000) -> D
 
     def ranked(df: DataFrame, order: str) -> DataFrame:
         df = df.withColumn("_b", F.floor(F.col(order) * buckets).cast("int"))
-        sizes = {r["_b"]: r["count"] for r in df.groupBy("_b").count().collect()}
-        before = [(b, sum(n for other, n in sizes.items() if other < b)) for b in sizes]
+        sizes = sorted((r["_b"], r["count"]) for r in df.groupBy("_b").count().collect())
+        before = [(b, upto - n) for (b, n), upto in zip(sizes, accumulate(n for _, n in sizes), strict=True)]
         starts = train.sparkSession.createDataFrame(before, "_b int, _start long")
         within = F.row_number().over(Window.partitionBy("_b").orderBy(order, "user_id", "date"))
         return df.withColumn("_pos", within).join(F.broadcast(starts), "_b") \

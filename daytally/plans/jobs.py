@@ -410,6 +410,7 @@ def decision_tree(spark: SparkSession, root: str, mode: str = "planning",
                   source: str = "file") -> DataFrame:
     """Regression-tree predictions for the test rows with the training rows per leaf."""
     _, train, test = _split(spark, root, source)
+    train = MD.fixed_layout(train)
     m, _ = MD.fit_model(train, "tree", mode)
     leaves = m.transform(train).groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_rows"))
     return m.transform(test).join(leaves, "leaf", "left").select(
@@ -420,7 +421,7 @@ def random_forest(spark: SparkSession, root: str, mode: str = "planning",
                   source: str = "file") -> DataFrame:
     """Random-forest predictions (unclipped) for the test rows."""
     _, train, test = _split(spark, root, source)
-    m, _ = MD.fit_model(train, "forest", mode)
+    m, _ = MD.fit_model(MD.fixed_layout(train), "forest", mode)
     return m.transform(test).select("user_id", "date", F.col("prediction").alias("predicted"))
 
 
