@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import parse_date_text
 from daytally.operators.blocks import CATEGORIES
+from daytally.operators.components import connected
 from daytally.operators.habits import habit_resolve
 from daytally.operators.replay import none_if_nan, replay_groups
 from daytally.operators.validate import (DAY_FIELDS, day_patch_columns,
@@ -209,91 +210,81 @@ _HABIT_SCHEMA = ("kind string, user_id bigint, habit_id bigint, name string, des
 
 
 def _habit_fold(rows: list[dict]):
-    uid = rows[0]["user_id"]
-    state: dict[int, dict] = {}
-    deleted: list[int] = []
+    """Replay of users who share habit ids; nearly always a single one."""
+    users: dict[int, dict[int, dict]] = {}
+    deleted: dict[int, tuple[int, int]] = {}
 
-    def result(seq, ok, reason=None):
-        return ("result", uid, None, None, None, None, None, None, seq, ok, reason)
+    def result(r, ok, reason=None):
+        return ("result", r["user_id"], None, None, None, None, None, None, r["seq"], ok, reason)
 
     for r in rows:
+        state = users.setdefault(r["user_id"], {})
         if r["kind"] == 0:
             state[int(r["habit_id"])] = {k: none_if_nan(r[k]) for k in
                                          ("name", "description", "schedule", "start_date",
                                           "archived")}
             continue
-        seq, op = r["seq"], r["op"]
+        op = r["op"]
         if op == "add":
             hid = none_if_nan(r["new_habit_id"])
             if not r["valid"]:
-                yield result(seq, False, r["reason"])
-            elif hid is None or int(hid) in state:
-                yield result(seq, False, "habit id missing or already used")
+                yield result(r, False, r["reason"])
+            elif hid is None or any(int(hid) in habits for habits in users.values()):
+                yield result(r, False, "habit id missing or already used")
             elif any(h["name"] == r["v_name"] for h in state.values()):
-                yield result(seq, False, "a habit with that name exists")
+                yield result(r, False, "a habit with that name exists")
             else:
                 state[int(hid)] = {"name": r["v_name"], "description": none_if_nan(r["v_description"]),
                                    "schedule": r["v_schedule"], "start_date": r["v_start_date"],
                                    "archived": False}
-                yield result(seq, True)
+                yield result(r, True)
             continue
         hid = _resolve(state, none_if_nan(r["habit_ref"]))
         if hid is None:
-            yield result(seq, False, "habit not found")
+            yield result(r, False, "habit not found")
             continue
         if op == "edit":
             if not r["valid"]:
-                yield result(seq, False, r["reason"])
+                yield result(r, False, r["reason"])
                 continue
             given = [f for f in ("name", "description", "schedule", "start_date") if r[f"g_{f}"]]
             if not given:
-                yield result(seq, False, "the edit changes nothing")
+                yield result(r, False, "the edit changes nothing")
                 continue
             if r["g_name"] and any(h["name"] == r["v_name"] for k, h in state.items() if k != hid):
-                yield result(seq, False, "another habit has that name")
+                yield result(r, False, "another habit has that name")
                 continue
             for f in given:
                 state[hid][f] = none_if_nan(r[f"v_{f}"])
-            yield result(seq, True)
+            yield result(r, True)
         elif op in ("archive", "unarchive"):
             state[hid]["archived"] = op == "archive"
-            yield result(seq, True)
+            yield result(r, True)
         elif op == "delete":
             del state[hid]
-            deleted.append(hid)
-            yield result(seq, True)
+            deleted[hid] = r["user_id"], r["seq"]
+            yield result(r, True)
         else:
-            yield result(seq, False, "unknown operation")
-    for hid, h in state.items():
-        yield ("habit", uid, hid, h["name"], h["description"], h["schedule"], h["start_date"],
-               bool(h["archived"]), None, None, None)
-    for hid in deleted:
-        yield ("deleted", uid, hid, None, None, None, None, None, None, None, None)
-
-
-def habit_requests(changes: DataFrame, as_of, habits: DataFrame | None = None) -> DataFrame:
-    """Distinct habit changes with normalised values, given flags and state-free
-    validity.  An add whose new id belongs to another user's stored habit is invalid
-    (ids are unique across users; the per-user replay cannot see other users)."""
+            yield result(r, False, "unknown operation")
+    for uid, state in users.items():
+        for hid, h in state.items():
+            yield ("habit", uid, hid, h["name"], h["description"], h["schedule"], h["start_date"],
+                   bool(h["archived"]), None, None, None)
+    for hid, (uid, seq) in deleted.items():
+        yield ("deleted", uid, hid, None, None, None, None, None, seq, None, None)
+
+
+def habit_requests(changes: DataFrame, as_of) -> DataFrame:
+    """Distinct habit changes with normalised values, given flags and state-free validity."""
     c = once(changes)
-    if habits is not None:
-        owners = habits.select(F.col("habit_id").alias("new_habit_id"), F.col("user_id").alias("_owner"))
-        c = c.join(owners, "new_habit_id", "left")
-        taken = (F.col("op") == "add") & F.col("_owner").isNotNull() & (F.col("_owner") != F.col("user_id"))
-        c = c.withColumn("_taken", taken).drop("_owner")
-    else:
-        c = c.withColumn("_taken", F.lit(False))
     v = validate_habits(c, as_of).select(
         "seq", F.col("name").alias("v_name"), F.col("description").alias("v_description"),
         F.col("schedule").alias("v_schedule"), F.col("start_date").alias("v_start_date"),
         "valid", "reason")
-    j = c.join(v, "seq", "left")
-    return j.select(
+    return c.join(v, "seq", "left").select(
         "seq", "op", "user_id", "new_habit_id", "habit_ref", "changed_at",
         "v_name", "v_description", "v_schedule", "v_start_date",
-        (F.coalesce(F.col("valid"), F.lit(True)) & ~F.col("_taken")).alias("valid"),
-        F.when(F.col("_taken") & F.coalesce(F.col("valid"), F.lit(True)),
-               F.lit("habit id already used")).otherwise(F.col("reason")).alias("reason"),
+        F.coalesce(F.col("valid"), F.lit(True)).alias("valid"), "reason",
         F.col("name").isNotNull().alias("g_name"),
         F.col("description").isNotNull().alias("g_description"),
         F.col("schedule").isNotNull().alias("g_schedule"),
@@ -301,14 +292,29 @@ def habit_requests(changes: DataFrame, as_of, habits: DataFrame | None = None) -
     )
 
 
+def users_by_shared_id(requests: DataFrame, habits: DataFrame) -> DataFrame:
+    """``user_id, lane`` of all users to replay.  Whether a user can add a habit id may depend
+    on what others did with it, so users who add or own the same new id share a lane."""
+    added = requests.where((F.col("op") == "add") & F.col("valid")).select("new_habit_id", "user_id")
+    owned = habits.join(added.select("new_habit_id").distinct(), F.col("habit_id") == F.col("new_habit_id")) \
+        .select("new_habit_id", "user_id")
+    claims = added.union(owned).where("new_habit_id is not null").distinct()
+    first = claims.groupBy("new_habit_id").agg(F.min("user_id").alias("a"))
+    links = claims.join(first, "new_habit_id").where("user_id != a").select("a", F.col("user_id").alias("b"))
+    roots = connected(links).toDF("user_id", "root")
+    users = requests.select("user_id").union(roots.select("user_id")).distinct()
+    return users.join(roots, "user_id", "left").select("user_id", F.coalesce("root", "user_id").alias("lane"))
+
+
 def apply_habit_changes(habits: DataFrame, marks: DataFrame, changes: DataFrame,
                         as_of) -> Applied:
     """Habit adds, edits, archive flags and deletions in seq order per user; marks of
-    deleted habits leave the marks snapshot.  Only users with changes are replayed."""
-    req = habit_requests(changes, as_of, habits)
-    users = req.select("user_id").distinct()
-    state = habits.join(users, "user_id", "left_semi").select(
-        "user_id", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
+    deleted habits leave the marks snapshot.  Only users with changes are replayed, each alone
+    unless others use the same new habit id."""
+    req = stage(habit_requests(changes, as_of), "habit-requests")
+    users = stage(users_by_shared_id(req, habits), "habit-users")
+    state = habits.join(users, "user_id").select(
+        "lane", "user_id", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("string").alias("op"), "habit_id",
         F.lit(None).cast("long").alias("new_habit_id"), F.lit(None).cast("string").alias("habit_ref"),
         "name", "description", "schedule", "start_date", "archived",
@@ -316,15 +322,15 @@ def apply_habit_changes(habits: DataFrame, marks: DataFrame, changes: DataFrame,
         F.lit(None).cast("string").alias("v_schedule"), F.lit(None).cast("date").alias("v_start_date"),
         F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"),
         *[F.lit(False).alias(f"g_{f}") for f in ("name", "description", "schedule", "start_date")])
-    ch = req.select(
-        "user_id", F.lit(1).alias("kind"), "seq", "op", F.lit(None).cast("long").alias("habit_id"),
+    ch = req.join(users, "user_id").select(
+        "lane", "user_id", F.lit(1).alias("kind"), "seq", "op", F.lit(None).cast("long").alias("habit_id"),
         "new_habit_id", "habit_ref",
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("description"),
         F.lit(None).cast("string").alias("schedule"), F.lit(None).cast("date").alias("start_date"),
         F.lit(None).cast("boolean").alias("archived"),
         "v_name", "v_description", "v_schedule", "v_start_date", "valid", "reason",
         "g_name", "g_description", "g_schedule", "g_start_date")
-    out = replay_groups(state.unionByName(ch), ["user_id"], ["kind", "seq"], _habit_fold,
+    out = replay_groups(state.unionByName(ch), ["lane"], ["kind", "seq"], _habit_fold,
                         _HABIT_SCHEMA, _HABIT_OUT)
     out = stage(out, "replayed-habits")
     cols = ["habit_id", "user_id", "name", "description", "schedule", "start_date", "archived"]
@@ -334,7 +340,8 @@ def apply_habit_changes(habits: DataFrame, marks: DataFrame, changes: DataFrame,
         F.col("new_habit_id").alias("habit_id"), "seq", "changed_at")
     replayed = with_created_at(out.where(F.col("kind") == "habit").select(*cols), habits, added, "habit_id")
     snap = kept.unionByName(replayed.select(*cols, "created_at"))
-    deleted = out.where(F.col("kind") == "deleted").select("habit_id", "user_id")
+    deleted = out.where(F.col("kind") == "deleted").join(req.select("seq", F.col("changed_at").alias("deleted_at")), "seq") \
+        .select("habit_id", "user_id", "deleted_at")
     next_marks = marks.join(deleted.select("habit_id"), "habit_id", "left_anti")
     results = out.where(F.col("kind") == "result").select("seq", "accepted", "reason") \
         .join(req.select("seq", "op", "user_id"), "seq")
@@ -368,16 +375,15 @@ def _field_problem(f: str, v) -> str | None:
 def _block_fold(rows: list[dict]):
     blocks: dict[int, dict] = {}
     by_day: dict = {}
-    uid_lane = rows[0]["user_id"]
 
-    def overlapping(day, s, e, skip=None):
+    def overlapping(b, skip=None):
         best = None
-        for bid in by_day.get(day, ()):
+        for bid in by_day.get((b["user_id"], b["date"]), ()):
             if bid == skip:
                 continue
-            b = blocks[bid]
-            if s < b["end_min"] and b["start_min"] < e:
-                if best is None or (b["start_min"], bid) < (blocks[best]["start_min"], best):
+            other = blocks[bid]
+            if b["start_min"] < other["end_min"] and other["start_min"] < b["end_min"]:
+                if best is None or (other["start_min"], bid) < (blocks[best]["start_min"], best):
                     best = bid
         return best
 
@@ -387,11 +393,11 @@ def _block_fold(rows: list[dict]):
 
     def place(bid, b):
         blocks[bid] = b
-        by_day.setdefault(b["date"], set()).add(bid)
+        by_day.setdefault((b["user_id"], b["date"]), set()).add(bid)
 
     def unplace(bid):
         b = blocks.pop(bid)
-        by_day[b["date"]].discard(bid)
+        by_day[b["user_id"], b["date"]].discard(bid)
         return b
 
     for r in rows:
@@ -410,7 +416,7 @@ def _block_fold(rows: list[dict]):
             if not r["valid"]:
                 yield result(r, False, r["reason"])
                 continue
-            ov = overlapping(r["date"], r["start_min"], r["end_min"])
+            ov = overlapping(r)
             if ov is not None:
                 yield result(r, False, f"overlaps block {ov}", ov)
                 continue
@@ -443,7 +449,7 @@ def _block_fold(rows: list[dict]):
             if problem is not None:
                 yield result(r, False, problem)
                 continue
-            ov = overlapping(merged["date"], merged["start_min"], merged["end_min"], skip=bid)
+            ov = overlapping(merged, skip=bid)
             if ov is not None:
                 yield result(r, False, f"overlaps block {ov}", ov)
                 continue
@@ -458,7 +464,6 @@ def _block_fold(rows: list[dict]):
     for bid, b in blocks.items():
         yield ("block", b["user_id"], bid, b["date"], b["start_min"], b["end_min"], b["task_name"],
                b["category"], b["priority"], b["completed"], None, None, None, None, None)
-    del uid_lane
 
 
 def block_requests(changes: DataFrame) -> DataFrame:
@@ -487,42 +492,28 @@ def apply_block_changes(blocks: DataFrame, changes: DataFrame) -> Applied:
     """Block adds, edits, completion toggles and deletions in seq order, with overlap
     checks against the blocks current at each change.
 
-    The replay key is a lane: one (user_id, date) when no change of that user can move
-    a block to another date, else the user's whole set of touched dates.  So a busy
-    account is replayed day by day unless it moves blocks between days, and only
-    touched days are replayed at all.
-
-    A block id belongs to the user who stored it or, if new, first added it with valid
-    fields; adds of the same id by other users are rejected."""
-    req = block_requests(changes)
-    stored = blocks.select("block_id", F.col("user_id").alias("_suid"), F.col("date").alias("_sdate"))
-    first = req.where((F.col("op") == "add") & F.col("valid")).groupBy("block_id") \
-        .agg(F.min_by("user_id", "seq").alias("_adder"))
-    r = req.join(stored, "block_id", "left").join(first, "block_id", "left")
-    owner = F.coalesce(F.col("_suid"), F.col("_adder"), F.col("user_id"))
-    foreign = (F.col("op") == "add") & F.col("valid") & (F.col("user_id") != owner)
-    r = r.withColumn("reason", F.when(foreign, F.lit("block id already exists")).otherwise(F.col("reason"))) \
-        .withColumn("valid", F.col("valid") & ~foreign)
-    cand = r.select("block_id", owner.alias("lane_user"), F.col("_sdate").alias("d")) \
-        .unionByName(r.where((F.col("op") == "add") & F.col("valid"))
-                     .select("block_id", F.col("user_id").alias("lane_user"), F.col("date").alias("d"))) \
-        .unionByName(r.where((F.col("op") == "edit") & F.col("date").isNotNull())
-                     .select("block_id", owner.alias("lane_user"), F.col("date").alias("d"))) \
-        .where(F.col("d").isNotNull())
-    per_block = cand.groupBy("block_id").agg(
-        F.min("lane_user").alias("lane_user"),
-        F.count_distinct("d").alias("n_dates"), F.min("d").alias("home"))
-    movers = per_block.where(F.col("n_dates") > 1).select("lane_user").distinct() \
-        .withColumn("_moves", F.lit(True))
-    lanes = per_block.join(movers, "lane_user", "left").select(
-        "block_id", "lane_user",
-        F.when(F.col("_moves"), F.lit(-1)).otherwise(F.unix_date("home")).alias("lane_day"))
-    routed = r.join(lanes, "block_id", "left")
+    The replay key is a lane: the days of one user that changes of the feed connect.  A block
+    that may move connects its days, and a new id that several users add connects theirs; all
+    other days, of busy accounts too, are lanes of their own.  Only touched days are replayed."""
+    req = stage(block_requests(changes), "block-requests")
+    placed = blocks.join(req.select("block_id").distinct(), "block_id", "left_semi").select("block_id", "user_id", "date") \
+        .unionByName(req.where((F.col("op") == "add") & F.col("valid")).select("block_id", "user_id", "date"))
+    moved = req.where((F.col("op") == "edit") & F.col("date").isNotNull()).select("block_id", "date") \
+        .join(placed.select("block_id", "user_id"), "block_id").select("block_id", "user_id", "date")
+    days = stage(placed.unionByName(moved).select("block_id", F.struct("user_id", "date").alias("day")).distinct(), "block-days")
+    home = days.groupBy("block_id").agg(F.min("day").alias("home"))
+    roots = connected(days.join(home, "block_id").where("day != home").select(F.col("home").alias("a"), F.col("day").alias("b")))
+
+    def with_lane(rows: DataFrame, day: str) -> DataFrame:
+        root = F.coalesce("root", day)
+        return rows.join(roots.withColumnRenamed("node", day), day, "left") \
+            .withColumns({"lane_user": root["user_id"], "lane_day": F.unix_date(root["date"])}).drop("root")
+
+    routed = req.join(with_lane(home, "home").drop("home"), "block_id", "left")
     unroutable = routed.where(F.col("lane_user").isNull())
     inlane = routed.where(F.col("lane_user").isNotNull())
-    days = cand.join(lanes.select("block_id", "lane_day"), "block_id") \
-        .select("lane_user", "d", "lane_day").distinct()
-    state = blocks.join(days, (blocks.user_id == days.lane_user) & (blocks.date == days.d)).select(
+    touched = with_lane(days.select("day").distinct(), "day").select("day.*", "lane_user", "lane_day")
+    state = blocks.join(touched, ["user_id", "date"]).select(
         "lane_user", "lane_day", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("string").alias("op"), "block_id", "user_id", "date", "start_min",
         "end_min", "task_name", "category", F.col("priority").cast("double").alias("priority"),

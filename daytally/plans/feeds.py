@@ -132,17 +132,12 @@ def cascade_delete(spark: SparkSession, root: str, as_of: DateLike = None) -> Da
     log = Log(spark, root)
     a_of = log.as_of(as_of)
     h = habit_apply(log, a_of)
-    deleted = h.touched.select("habit_id", "user_id")
-    stamps = log.table("habit_changes").distinct().select("seq", "changed_at")
-    del_time = h.results.where(F.col("accepted") & (F.col("op") == "delete")) \
-        .join(stamps, "seq").select("user_id", "changed_at") \
-        .join(deleted, "user_id").groupBy("habit_id", "user_id") \
-        .agg(F.max("changed_at").alias("_del_at"))
+    deleted = h.touched
     stored = log.marks.join(deleted.select("habit_id"), "habit_id").select("habit_id", "user_id", "date")
     fed = C.mark_requests(log.habits, log.table("mark_changes"), a_of) \
         .where(F.col("valid") & F.col("op").isin("done", "missed")) \
-        .join(del_time, "habit_id").where(F.col("changed_at") <= F.col("_del_at")) \
-        .select("habit_id", del_time["user_id"], "date")
+        .join(deleted.select("habit_id", "deleted_at", F.col("user_id").alias("owner")), "habit_id") \
+        .where(F.col("changed_at") <= F.col("deleted_at")).select("habit_id", F.col("owner").alias("user_id"), "date")
     marks = stored.unionByName(fed).distinct().select(
         F.lit("mark").alias("child"), "habit_id", F.lit(None).cast("long").alias("upload_id"),
         "user_id", "date")
