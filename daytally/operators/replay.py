@@ -10,6 +10,7 @@ carried over).  Only the state of the current key is held in memory.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,6 +43,27 @@ def replay_groups(df: DataFrame, keys: list[str], order: list[str],
     return parts.mapInPandas(run, schema)
 
 
+def scan_groups(df: DataFrame, keys: list[str], order: list[str], start: Callable[[], Any],
+                step: Callable[[Any, Any], tuple | None], schema: str) -> DataFrame:
+    """Walk the rows of every key in ``order`` and keep nothing but the key's state.
+
+    ``start`` makes a fresh state; ``step`` updates it with a row (a named tuple) and returns
+    an output row, or None."""
+    columns = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for batch in batches:
+            out = []
+            for key, row in zip(batch[keys].itertuples(index=False, name=None), batch.itertuples(index=False), strict=True):
+                if key != current:
+                    current, state = key, start()
+                out.append(step(state, row))
+            yield pd.DataFrame([row for row in out if row is not None], columns=columns)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+
+
 def none_if_nan(v):
     """pandas turns NULL numbers into NaN and NULL timestamps into NaT."""
     if v is None:

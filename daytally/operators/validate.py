@@ -15,6 +15,7 @@ from daytally.functions.numbers import is_whole, parse_number_text, parse_time_t
 from daytally.functions.text import blank_to_null, normalise_choice, strip_ws
 from daytally.operators.blocks import CATEGORIES, block_stats
 from daytally.operators.habits import habit_counts, habit_resolve
+from daytally.operators.replay import scan_groups
 
 SCHEDULES = ["daily", "weekdays", "weekends"]
 DAY_FIELDS = ["sleep_hours", "energy_level", "mood_score", "exercise_minutes", "interruptions",
@@ -290,6 +291,21 @@ def constraint_audit(users: DataFrame, habits: DataFrame, marks: DataFrame,
                                  "table_name string, rule string, violations bigint")
 
 
+def free_path(tried: dict[str, int], upload) -> tuple[int, str]:
+    """The first free path of an upload on its day.
+
+    ``tried`` holds all taken names, each with the last number that was tried for it: lower ones
+    stay taken, so many files of one name take one step each."""
+    name, number = upload.file, tried.get(upload.file)
+    if number is not None:
+        while name in tried:
+            number += 1
+            name = f"{upload.stem}_{number}{upload.suffix}"
+        tried[upload.file] = number
+    tried[name] = 0
+    return upload.upload_id, f"{upload.date:%Y-%m-%d}/{name}"
+
+
 def photo_manifest(uploads: DataFrame, records: DataFrame) -> DataFrame:
     """Admit day photos by suffix, size, owning daily record and caption length, and
     give each admitted file of a user-day a unique stored path ('YYYY-MM-DD/name', then
@@ -312,32 +328,9 @@ def photo_manifest(uploads: DataFrame, records: DataFrame) -> DataFrame:
         (F.length("_cap") > 300, "caption is longer than 300 characters"),
     ])
     j = j.withColumn("reject_reason", reason)
-    ok = j.where(F.col("reject_reason").isNull())
-    # Per user-day, assign names in upload_id order with a fold over the (small) list
-    # of that day's admitted files: the first free candidate among name, stem_1, ...
-    files = ok.groupBy("user_id", "date").agg(F.array_sort(F.collect_list(
-        F.struct("upload_id", "_name", "_stem", "_suffix"))).alias("files"))
-
-    def cand(f, k):
-        return F.when(k == 0, f["_name"]).otherwise(
-            F.concat(f["_stem"], F.lit("_"), k.cast("string"), f["_suffix"]))
-
-    def step(acc, f):
-        free = F.filter(F.sequence(F.lit(0), F.size(acc["taken"])),
-                        lambda k: ~F.array_contains(acc["taken"], cand(f, k)))
-        chosen = cand(f, F.element_at(free, 1))
-        return F.struct(
-            F.concat(acc["taken"], F.array(chosen)).alias("taken"),
-            F.concat(acc["out"], F.array(F.struct(f["upload_id"].alias("upload_id"),
-                                                  chosen.alias("fname")))).alias("out"))
-
-    init = F.struct(F.array().cast("array<string>").alias("taken"),
-                    F.array().cast("array<struct<upload_id:bigint,fname:string>>").alias("out"))
-    named = files.select("user_id", "date",
-                         F.explode(F.aggregate("files", init, step)["out"]).alias("o")) \
-        .select(F.col("o.upload_id").alias("upload_id"),
-                F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit("/"), F.col("o.fname"))
-                .alias("stored_path"))
+    files = j.where(F.col("reject_reason").isNull()).select(
+        "upload_id", "user_id", "date", F.col("_name").alias("file"), F.col("_stem").alias("stem"), F.col("_suffix").alias("suffix"))
+    named = scan_groups(files, ["user_id", "date"], ["upload_id"], dict, free_path, "upload_id long, stored_path string")
     return j.join(named, "upload_id", "left").select(
         "upload_id", "user_id", "date", "stored_path",
         F.when(F.col("reject_reason").isNull(), F.when(F.length("_cap") > 0, F.col("_cap")))
@@ -346,32 +339,15 @@ def photo_manifest(uploads: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def overlaps_stored(requests: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The requests (seq, user_id, date, start_min, end_min) that overlap a stored block
-    of their user-day, found with running counts over one sorted stream per user-day:
-    a request [s, e) overlaps iff #{stored starts < e} - #{stored ends <= s} > 0.
-    Nothing is collected, so a day with very many stored blocks is just a longer sort."""
-    key = ["user_id", "date"]
-    days = requests.select(*key).distinct()
-    stored = blocks.join(days, key, "left_semi").select(
-        *key, F.explode(F.array(
-            F.struct(F.col("end_min").alias("pos"), F.lit(0).alias("kind")),
-            F.struct(F.col("start_min").alias("pos"), F.lit(3).alias("kind")))).alias("e"))
-    probes = requests.select(
-        *key, "seq", F.explode(F.array(
-            F.struct(F.col("start_min").alias("pos"), F.lit(1).alias("kind")),
-            F.struct(F.col("end_min").alias("pos"), F.lit(2).alias("kind")))).alias("e"))
-    stream = stored.select(*key, F.lit(None).cast("long").alias("seq"), "e.pos", "e.kind") \
-        .unionByName(probes.select(*key, "seq", "e.pos", "e.kind"))
-    w = Window.partitionBy(*key).orderBy("pos", "kind") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = stream.select(*key, "seq", "kind",
-                            F.sum((F.col("kind") == 3).cast("long")).over(w).alias("starts"),
-                            F.sum((F.col("kind") == 0).cast("long")).over(w).alias("ends"))
-    per = counted.where(F.col("seq").isNotNull()).groupBy("seq").agg(
-        (F.max(F.when(F.col("kind") == 2, F.col("starts")))
-         - F.max(F.when(F.col("kind") == 1, F.col("ends")))).alias("n"))
-    return per.where(F.col("n") > 0).select("seq")
+def admit(day: list[int], request) -> tuple[int, bool] | None:
+    """Take the minutes of a stored block, or of a request if all of them are free.
+
+    ``day`` holds one number whose bits are the day's taken minutes."""
+    minutes = (1 << request.end_min) - (1 << request.start_min)
+    free = not day[0] & minutes
+    if free or request.stored:
+        day[0] |= minutes
+    return None if request.stored else (request.seq, free)
 
 
 def block_admission(blocks: DataFrame, requests: DataFrame) -> DataFrame:
@@ -379,30 +355,17 @@ def block_admission(blocks: DataFrame, requests: DataFrame) -> DataFrame:
     when it overlaps a stored block or an earlier admitted request; a rejected request
     blocks nothing.
 
-    Overlap with stored blocks is a sort-based sweep (``overlaps_stored``); only the
-    order-dependent rest folds over each user-day's remaining requests in seq order."""
+    Each day's stored blocks and then its requests pass by once, against a bitmap of the
+    1,440 minutes, so work and memory don't depend on how many blocks overlap."""
+    key = ["user_id", "date"]
     r = requests.where(F.col("valid")).join(blocks.select("block_id"), "block_id", "left_anti") \
-        .select("seq", "block_id", "user_id", "date", "start_min", "end_min")
-    hit = overlaps_stored(r, blocks).withColumn("_hit", F.lit(True))
-    flagged = r.join(hit, "seq", "left")
-    free = flagged.where(F.col("_hit").isNull()).groupBy("user_id", "date").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "start_min", "end_min"))).alias("reqs"))
-
-    def step(acc, q):
-        clash = F.exists(acc["kept"], lambda k: (q["start_min"] < k["end_min"])
-                         & (k["start_min"] < q["end_min"]))
-        return F.struct(
-            F.when(clash, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(q))).alias("kept"),
-            F.concat(acc["res"], F.array(F.struct(q["seq"].alias("seq"), (~clash).alias("ok"))))
-            .alias("res"))
-
-    init = F.struct(F.array().cast("array<struct<seq:bigint,start_min:int,end_min:int>>").alias("kept"),
-                    F.array().cast("array<struct<seq:bigint,ok:boolean>>").alias("res"))
-    folded = free.select(F.explode(F.aggregate("reqs", init, step)["res"]).alias("x")) \
-        .select(F.col("x.seq").alias("seq"), F.col("x.ok").alias("_ok"))
-    return flagged.join(folded, "seq", "left").select(
-        "seq", "block_id", "user_id", "date",
-        F.coalesce(F.col("_ok"), F.lit(False)).alias("admitted"))
+        .select("seq", "block_id", *key, "start_min", "end_min")
+    taken = blocks.join(r.select(*key).distinct(), key, "left_semi").select(*key, "start_min", "end_min").distinct() \
+        .select(F.lit(-1).cast("long").alias("seq"), *key, "start_min", "end_min", F.lit(True).alias("stored"))
+    stream = taken.unionByName(r.select("seq", *key, "start_min", "end_min", F.lit(False).alias("stored")))
+    verdicts = scan_groups(stream.withColumn("later", ~F.col("stored")), key, ["later", "seq"], lambda: [0], admit,
+                           "seq long, admitted boolean")
+    return r.join(verdicts, "seq").select("seq", "block_id", *key, "admitted")
 
 
 def day_detail(records: DataFrame, blocks: DataFrame, habits: DataFrame, marks: DataFrame,

@@ -31,6 +31,12 @@ from daytally.plans.log import Log
 from daytally.session import scratch_path, stage
 
 
+def _published(table: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Publish a table as the current version of ``name`` and read it back."""
+    SN.publish(table, out_dir, name)
+    return SN.read_current(table.sparkSession, out_dir, name)
+
+
 # --- time blocks -----------------------------------------------------------------
 
 def block_stats(spark: SparkSession, root: str, start: DateLike = None,
@@ -52,15 +58,11 @@ def habit_correlation(spark: SparkSession, root: str, start: DateLike = None, en
 
 def task_report(spark: SparkSession, root: str, start: DateLike = None,
                 end: DateLike = None, out_dir: str | None = None) -> DataFrame:
-    """Per user block totals for a period; with ``out_dir`` the task report and the
-    category hours table are published there."""
+    """Per user block totals for a period, published with the table of hours by category."""
     blocks = Log(spark, root).blocks
-    report = B.task_report(blocks, start, end)
-    if out_dir is not None:
-        SN.publish(report, out_dir, "task_report")
-        SN.publish(B.category_hours(blocks, start, end), out_dir, "category_hours")
-        return SN.read_current(spark, out_dir, "task_report")
-    return report
+    out = out_dir or scratch_path(spark, "task-report")
+    SN.publish(B.category_hours(blocks, start, end), out, "category_hours")
+    return _published(B.task_report(blocks, start, end), out, "task_report")
 
 
 def category_hours(spark: SparkSession, root: str, start: DateLike = None,
@@ -131,16 +133,11 @@ def current_streak(spark: SparkSession, root: str, as_of: DateLike = None) -> Da
 
 def habit_stats(spark: SparkSession, root: str, start: DateLike = None,
                 end: DateLike = None, out_dir: str | None = None) -> DataFrame:
-    """Per active habit window statistics and all-history streaks; with ``out_dir`` the
-    table is published there."""
+    """Per active habit window statistics and all-history streaks, as a published table."""
     log = Log(spark, root)
     e = log.as_of(end)
     check_period(start, e)
-    stats = H.habit_stats(log.habits, log.marks, start, e)
-    if out_dir is not None:
-        SN.publish(stats, out_dir, "habit_stats")
-        return SN.read_current(spark, out_dir, "habit_stats")
-    return stats
+    return _published(H.habit_stats(log.habits, log.marks, start, e), out_dir or scratch_path(spark, "habit-stats"), "habit_stats")
 
 
 def habit_ranking(spark: SparkSession, root: str, start: DateLike = None,
@@ -187,13 +184,10 @@ def daily_report(spark: SparkSession, root: str, start: DateLike = None,
 
 def weekly_report(spark: SparkSession, root: str, start: DateLike = None,
                   end: DateLike = None, out_dir: str | None = None) -> DataFrame:
-    """For every user and Monday-start week, how much of what was planned got done;
-    with ``out_dir`` the report is published there."""
+    """For every user and Monday-start week, how much of what was planned got done, as a
+    published table."""
     report = R.weekly_report(_facts(Log(spark, root), start, end))
-    if out_dir is not None:
-        SN.publish(report, out_dir, "weekly_report")
-        return SN.read_current(spark, out_dir, "weekly_report")
-    return report
+    return _published(report, out_dir or scratch_path(spark, "weekly-report"), "weekly_report")
 
 
 def weekday_profile(spark: SparkSession, root: str, start: DateLike = None,
@@ -282,17 +276,14 @@ def import_validate(spark: SparkSession, root: str, min_rows: int = 1,
                     out_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
     """Validation report of every imported dataset.  Rows come from the daily_import
     table, or from headed daily CSV files at ``csv_path`` read with an all-text schema.
-    With ``out_dir`` the report is published there and the rows of datasets with a
-    fatal finding are quarantined to a reject table."""
+    The report is published, and the rows of datasets with a fatal finding are quarantined to
+    a reject table beside it."""
     raw = CSV.read_daily_csv(spark, csv_path) if csv_path else _imports(Log(spark, root))
-    report = Q.import_validate(raw, min_rows)
-    if out_dir is None:
-        return report
-    report = stage(report, "import-report")
+    out = out_dir or scratch_path(spark, "import-validation")
+    report = stage(Q.import_validate(raw, min_rows), "import-report")
     fatal = report.where(F.col("fatal").isNotNull()).select("user_id", "fatal")
-    SN.publish(raw.distinct().join(fatal, "user_id"), out_dir, "import_rejects")
-    SN.publish(report, out_dir, "import_report")
-    return SN.read_current(spark, out_dir, "import_report")
+    SN.publish(raw.distinct().join(fatal, "user_id"), out, "import_rejects")
+    return _published(report, out, "import_report")
 
 
 def _frame(log: Log, source: str, min_log_days: int = 60) -> DataFrame:
@@ -741,10 +732,7 @@ def evaluate_saved(spark: SparkSession, root: str, mode: str = "planning",
     met = EV.regression_metrics(preds.unionByName(base))
     out = met.select("model", F.col("n").alias("test_rows"), "mae", "rmse", "r2",
                      F.lit(changed).alias("fingerprint_changed"))
-    out = stage(out, "evaluate-saved")
-    if report_dir is not None:
-        SN.publish(out, report_dir, f"{mode}_evaluation")
-    return out
+    return _published(out, report_dir or scratch_path(spark, "evaluate-saved"), f"{mode}_evaluation")
 
 
 def evaluation_report(spark: SparkSession, root: str, mode: str = "planning",
@@ -821,16 +809,16 @@ def validate_daily_records(spark: SparkSession, root: str, as_of: DateLike = Non
 
 
 def user_register(spark: SparkSession, root: str, users_dir: str | None = None) -> DataFrame:
-    """User names of the login feed resolved to ids; new users are appended to the
-    users table under ``users_dir`` when one is given."""
+    """User names of the login feed resolved to ids; new users are appended to the users table
+    under ``users_dir``, which is started afresh when no folder is given."""
     reg = V.user_register(Log(spark, root).table("user_logins"))
-    if users_dir is not None:
-        known = SN.read_current(spark, users_dir, "users")
-        new = reg.select("user_id", F.col("user_name").alias("name"))
-        if known is not None:
-            new = new.join(known.select("name"), "name", "left_anti")
-            new = known.unionByName(new.select("user_id", "name"))
-        SN.publish(new.select("user_id", "name"), users_dir, "users")
+    folder = users_dir or scratch_path(spark, "users")
+    known = SN.read_current(spark, folder, "users")
+    new = reg.select("user_id", F.col("user_name").alias("name"))
+    if known is not None:
+        new = new.join(known.select("name"), "name", "left_anti")
+        new = known.unionByName(new.select("user_id", "name"))
+    SN.publish(new.select("user_id", "name"), folder, "users")
     return reg
 
 
@@ -842,13 +830,11 @@ def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def photo_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Admitted day photos with unique stored paths; written as the manifest table
-    when ``out_dir`` is given.  No file bytes are copied."""
+    """Admitted day photos with unique stored paths, published as the manifest table.  No file
+    bytes are copied."""
     log = Log(spark, root)
-    m = V.photo_manifest(log.table("photo_uploads"), log.records)
-    if out_dir is not None:
-        SN.publish(m, out_dir, "photo_manifest")
-    return m
+    manifest = V.photo_manifest(log.table("photo_uploads"), log.records)
+    return _published(manifest, out_dir or scratch_path(spark, "photos"), "photo_manifest")
 
 
 def block_admission(spark: SparkSession, root: str) -> DataFrame:

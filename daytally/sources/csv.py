@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +28,28 @@ def read_daily_csv(spark: SparkSession, path: str, user_id: int | None = None) -
     by its own header: files with equal headers are read together.  An empty file set, an
     empty file, or one lacking a required column, raises ``DatasetError``."""
     try:
-        files = {r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()}
-        start = F.col("_metadata.file_block_start") == 0
-        first = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("line"),
-                                             F.col("_metadata.file_path").alias("file")).where(start)
-        headers = first.groupBy("file").agg(F.min_by("value", "line").alias("header")) \
-            .groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+        with ThreadPoolExecutor(16) as pool:
+            headers = dict(pool.map(partial(_first_line, spark), spark.read.text(path).inputFiles()))
     except Exception as exc:
         raise DatasetError(f"cannot read daily dataset {path}: {exc}") from exc
-    if not headers or len(files) != sum(len(h["files"]) for h in headers):
+    if not headers or None in headers.values():
         raise DatasetError(f"daily dataset {path} has no files, or empty ones")
-    return reduce(DataFrame.unionByName, [_read_alike(spark, h["files"], user_id) for h in headers])
+    alike: dict[str, list[str]] = {}
+    for file, header in headers.items():
+        alike.setdefault(header, []).append(re.sub(r"([\\*?{}\[\]])", r"\\\1", file))  # names, not patterns
+    return reduce(DataFrame.unionByName, [_read_alike(spark, group, user_id) for group in alike.values()])
+
+
+def _first_line(spark: SparkSession, file: str) -> tuple[str, str | None]:
+    """A file's plain path and header, given its encoded path; the header of an empty file is
+    None.  Nothing beyond the first block of text is read."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return path.toString(), jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
 
 
 def _read_alike(spark: SparkSession, files: list[str], user_id: int | None) -> DataFrame:
