@@ -9,20 +9,34 @@ used: 0.4 means in four of ten cases, 2 means twice.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.common import text_column
+from daytally.llm.common import blocks_by_length, text_column
+from daytally.llm.hashing import SubstringHashes
 from daytally.llm.tokens import BytePairCodec, count_tokens
 from daytally.session import stage
 
 BUCKETS = 1 << 14
+#: Characters of text that are hashed at once.
+BLOCK = 1 << 18
+
+
+def word_buckets(texts: list[str], hashes: SubstringHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of every word of the texts, in order, and the number of the text it stands in."""
+    bodies = [text.encode("utf-8", "replace") for text in texts]
+    data = np.frombuffer(b"\n".join(bodies), np.uint8)
+    inside = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    hashes.load(data)
+    buckets = (hashes.of(starts, ends) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    return buckets, np.searchsorted(np.cumsum([len(body) + 1 for body in bodies]), starts, "right")
 
 
 @dataclass
@@ -34,21 +48,21 @@ class DomainModel:
     weights: np.ndarray
 
     def memberships(self, texts: list[str]) -> pd.DataFrame:
-        """``posterior``, in whole percents that sum to one, and ``tokens`` (words) of each text.
+        """``posterior``, in steps of a percent or less that sum to one, and ``tokens`` (words) of each text.
         A text without words has the prior as its posterior."""
-        rows = []
-        for text in texts:
-            words = text.encode("utf-8", "replace").split()
-            score = self.prior
-            if words:
-                counts = Counter(words)
-                buckets = np.fromiter((xxhash.xxh64_intdigest(w, 42) & (BUCKETS - 1) for w in counts), np.int64)
-                score = score + self.weights[buckets].sum(axis=0)
-            p = np.exp(score - score.max()) if len(score) else score
-            p = np.round(100 * p / p.sum()) if len(p) else p
-            if len(p):
-                p[p.argmax()] += 100 - p.sum()
-            rows.append(((p / 100).tolist(), len(words)))
+        rows, steps, hashes = [], max(100, 10 * len(self.domains)), SubstringHashes()
+        for block in blocks_by_length(texts, BLOCK):
+            buckets, number = word_buckets(block, hashes)
+            words = np.bincount(number, minlength=len(block))
+            each = np.unique(number * BUCKETS + buckets)
+            sums = np.vstack([np.zeros(len(self.prior)), np.cumsum(self.weights[each % BUCKETS], axis=0)])
+            ends = np.searchsorted(each, np.arange(len(block) + 1) * BUCKETS)
+            for score, n in zip(self.prior + sums[ends[1:]] - sums[ends[:-1]], words.tolist(), strict=True):
+                p = np.exp(score - score.max()) if len(score) else score
+                p = np.round(steps * p / p.sum()) if len(p) else p
+                if len(p):
+                    p[p.argmax()] += steps - p.sum()
+                rows.append(((p / steps).tolist(), n))
         return pd.DataFrame(rows, columns=["posterior", "tokens"])
 
     def of(self, text: Column) -> Column:
@@ -58,10 +72,21 @@ class DomainModel:
 def fit_domains(labelled: DataFrame) -> DomainModel:
     """Learn from all rows of ``text, domain`` whose domain isn't null.
 
-    Words are counted by domain and bucket where they lie, so only these counts move."""
-    words = F.explode(F.split(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]+")).alias("word")
-    counts = labelled.where("domain is not null").select("domain", words).where("word != ''") \
-        .groupBy("domain", F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).count().toPandas()
+    Every task counts its words by domain and bucket, so only these counts move."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, found = SubstringHashes(), {}
+        for batch in batches:
+            for domain, texts in batch.groupby("domain")["text"]:
+                for block in blocks_by_length(texts.tolist(), BLOCK):
+                    found[domain] = found.get(domain, 0) + np.bincount(word_buckets(block, hashes)[0], minlength=BUCKETS)
+        for domain, counts in found.items():
+            buckets = np.flatnonzero(counts)
+            yield pd.DataFrame({"domain": domain, "bucket": buckets, "count": counts[buckets]})
+
+    counts = labelled.where("domain is not null").select("domain", F.coalesce("text", F.lit("")).alias("text")) \
+        .mapInPandas(run, "domain string, bucket int, count long") \
+        .groupBy("domain", "bucket").agg(F.sum("count").alias("count")).toPandas()
     domains = sorted(counts["domain"].unique())
     table = np.full((BUCKETS, len(domains)), 0.5)
     np.add.at(table, (counts["bucket"].to_numpy(int), np.searchsorted(domains, counts["domain"].to_list())

@@ -219,3 +219,10 @@ def test_letters_outside_the_sample_are_symbols_of_their_own():
     alphabet = language.Alphabet.of([string.ascii_lowercase])
     assert alphabet.symbols("Aé1 ,b").tolist()[0] == alphabet.symbols("a")[0]
     assert len(alphabet.symbols("Aé1 ,b")) == 4
+
+
+def test_many_equally_likely_domains_keep_their_shares():
+    names = [f"d{i}" for i in range(300)]
+    model = mixing.DomainModel(names, np.zeros(300), np.zeros((mixing.BUCKETS, 300)))
+    shares = model.memberships(["some words"])["posterior"][0]
+    assert max(shares) < 0.01 and abs(sum(shares) - 1) < 1e-9
