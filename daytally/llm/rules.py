@@ -20,9 +20,9 @@ THRESHOLD = -0.08
 #: Trusted documents that the target multinomial is counted over.
 TRUSTED_ROWS = 4000
 SPACES = " \t\n\x0b\x0c\r"
-#: Bits that a window's position takes when packed with its hash: texts of up to 16 million words.
+#: Bits that a window's position takes when packed with its hash.  Texts with more windows than
+#: that can number are ordered by the slower way of sorting pairs.
 POSITION_BITS = 24
-POSITIONS = 1 << POSITION_BITS
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -46,21 +46,20 @@ def repeated_words(windows: Column) -> Column:
     """Words inside three-word windows that occur twice or more, given the bound hashes of
     all windows.
 
-    Low bits of the hash and the position, packed in one number and sorted, bring equal
-    windows side by side; the full hashes decide.  Every repeated window then adds the words
-    that the one before it, in order of position, doesn't reach."""
-
-    def position(packed: Column) -> Column:
-        return packed.bitwiseAND(F.lit(POSITIONS - 1)).cast("int")
+    Positions are sorted by hash, which brings equal windows side by side; the full hashes
+    decide.  Hash bits and position are packed in one number where the position fits.  Every
+    repeated window then adds the words that the one before it, in order of position, doesn't
+    reach."""
+    positions = 1 << POSITION_BITS
 
     def repeats(ordered: Column) -> Column:
-        def same(packed: Column, i: Column) -> Column:
-            mine = F.get(windows, position(packed))
-            after = F.get(windows, position(F.get(ordered, i + 1)))
-            before = F.get(windows, position(F.get(ordered, i - 1)))
+        def same(position: Column, i: Column) -> Column:
+            mine = F.get(windows, position)
+            after = F.get(windows, F.get(ordered, i + 1))
+            before = F.get(windows, F.get(ordered, i - 1))
             return F.coalesce(mine == after, F.lit(False)) | F.coalesce(mine == before, F.lit(False))
 
-        return F.sort_array(F.transform(F.filter(ordered, same), position))
+        return F.sort_array(F.filter(ordered, same))
 
     def covered(positions: Column) -> Column:
         new = F.transform(positions, lambda p, i: F.when(i == 0, 3).otherwise(
@@ -68,7 +67,12 @@ def repeated_words(windows: Column) -> Column:
         return F.aggregate(new, F.lit(0).cast("long"), lambda total, n: total + n)
 
     packed = F.transform(windows, lambda h, i: F.shiftleft(h, POSITION_BITS).bitwiseOR(i.cast("long")))
-    return bind(bind(F.sort_array(packed), repeats), covered)
+    paired = F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("position")))
+    ordered = F.when(
+        F.size(windows) <= positions,
+        F.transform(F.sort_array(packed), lambda p: p.bitwiseAND(F.lit(positions - 1)).cast("int")),
+    ).otherwise(F.transform(F.sort_array(paired), lambda p: p["position"]))
+    return bind(bind(ordered, repeats), covered)
 
 
 def base_counts(text: Column) -> Column:

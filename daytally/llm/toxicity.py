@@ -101,29 +101,34 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, featu
 
 
 def severity_grade(toxic: int, terms: int) -> int:
-    """Grade of a labelled document: 0 if clean; toxic ones rise with the number of
-    different toxic words, from 1 to 3."""
+    """Grade of a document that is only labelled as clean (0) or toxic (1): toxic ones rise
+    with the number of different toxic words, from 1 to 3."""
     return toxic * (1 + (terms > 1) + (terms > 3))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from up to ``rows`` labelled documents, chosen by a hash of their id.
 
-    The chosen labels are few enough to be sent to every task, so documents aren't shuffled.
-    Without toxic examples nothing is toxic."""
+    ``toxic`` is 0 for clean documents and a whole severity from 1 for others.  Labels above 1
+    are learned as they are; where there are none, grades come from ``severity_grade``.
+
+    Of several labels for one document the highest counts; a repeated document counts each
+    time; null texts are left out.  Without toxic examples nothing is toxic.  The chosen labels
+    are few enough to be sent to every task, so documents aren't shuffled."""
     chosen = labels.where("toxic is not null and doc_id is not null") \
-        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
+        .groupBy("doc_id").agg(F.greatest(F.max("toxic"), F.lit(0)).cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = stage(documents.where("text is not null").join(F.broadcast(chosen), "doc_id")
                    .select("doc_id", "text", "toxic"), "toxicity-sample")
     size = sample.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
-    toxic_rows, clean_rows = int(size.get(1, 0)), int(size.get(0, 0))
+    clean_rows, toxic_rows = int(size.get(0, 0)), int(size.drop(0, errors="ignore").sum())
+    graded = size.index.max() > 1
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                counts[toxic].update({f for word in set(text.split()) for f in word_features(word)})
+                counts[toxic > 0].update({f for word in set(text.split()) for f in word_features(word)})
         terms = list(counts[0] | counts[1])
         for start in range(0, len(terms), 10_000):
             part = terms[start:start + 10_000]
@@ -144,7 +149,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROW
                                 "present": [sorted(model.present(t)) for t in batch["text"]]})
 
     rows_ = sample.mapInPandas(described, "toxic int, terms int, present array<int>").collect()
-    grades = np.array([severity_grade(r["toxic"], r["terms"]) for r in rows_], int)
+    grades = np.array([r["toxic"] if graded else severity_grade(r["toxic"], r["terms"]) for r in rows_], int)
     lengths = [len(r["present"]) for r in rows_]
     columns = np.array([i for r in rows_ for i in r["present"]], int)
     weights, thresholds = fit_ordinal(np.repeat(np.arange(len(rows_)), lengths), columns, grades, len(picked))

@@ -39,10 +39,14 @@ SCHEMA = ("path string, page_id long, url string, record_type string, refers_to
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from passages of up to SAMPLE_PAGES pages, or none if they are too few."""
-    passages = pages.where("length(html) > 0").select(
-        F.substr("html", F.lit(1), F.lit(4000)).alias("html"), F.xxhash64("page_id").alias("pick")) \
-        .orderBy("pick", "html").limit(SAMPLE_PAGES).collect()
+    """A dictionary from passages of up to SAMPLE_PAGES pages, or none if they are too few.
+
+    Pages are chosen by id alone, so that only the chosen ones' passages leave their tasks.
+    Of rows that share an id, one passage counts."""
+    chosen = pages.where("page_id is not null").select("page_id").distinct() \
+        .orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    passages = pages.join(F.broadcast(chosen), "page_id", "left_semi").where("length(html) > 0") \
+        .groupBy("page_id").agg(F.min(F.substr("html", F.lit(1), F.lit(4000))).alias("html")).orderBy("page_id").collect()
     data = "".join(r["html"] for r in passages).encode()
     samples = [data[i:i + 500] for i in range(0, len(data), 500)]
     try:

@@ -167,6 +167,16 @@ def test_rule_counts_and_verdicts(spark, words):
     assert {r.log_ratio for r in rules.apply_rules(table, trusted.limit(0)).collect()} == {0.0}
 
 
+def test_repeated_words_whatever_the_number_of_windows(spark, monkeypatch):
+    """Texts with more windows than packed positions can number are counted alike."""
+    monkeypatch.setattr(rules, "POSITION_BITS", 4)
+    rng = random.Random(10)
+    texts = [sentence(rng, "abcd", n) for n in (0, 2, 3, 17, 18, 19, 20, 60, 500)] + ["a " * 40]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = table.select(rules.base_counts(F.col("text"))["words"]["hashed"]["n_repeat_words"]).collect()
+    assert [r[0] for r in found] == [counts(t)[-1] for t in texts]
+
+
 def test_toxicity_learns_words_and_grades(spark, words):
     rng = random.Random(6)
     vile = ["vilgrak", "vilgrakor", "brontsnu", "brontsnuda"]  # invented insults
@@ -184,6 +194,43 @@ def test_toxicity_learns_words_and_grades(spark, words):
     assert clean.grade([" ".join(vile)])["severity"][0] < 0.01
 
 
+def test_toxicity_learns_given_grades(spark, words):
+    """The invented words differ in how severe people found texts that hold them."""
+    rng, vile = random.Random(11), ["vilgrak", "brontsnu", "xoxgrim"]
+    rows, labels = [], []
+    for i in range(320):
+        grade = i % 4
+        rows.append((sentence(rng, words["xa"], 30) + (" " + vile[grade - 1] if grade else ""), None))
+        labels.append((i, grade))
+    texts = documents(spark, [*rows, (None, None), ("ka " * 20_000, None)]).select("doc_id", "text")
+    labels = spark.createDataFrame([*labels, (320, 3), (321, 0), (1, 0)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(texts, labels)
+    assert len(model.thresholds) == 3 and (np.diff(model.thresholds) > 0).all()
+    assert model.grade(["ka lo", *(f"ka {w} lo" for w in vile)])["grade"].tolist() == [0, 1, 2, 3]
+    assert texts.limit(0).select(model.of(F.col("text"))).count() == 0
+    nothing = toxicity.fit_toxicity(texts.limit(0), labels)
+    assert nothing.grade(vile)["severity"].max() < 0.01
+
+
+def test_ordinal_fit_equals_a_plain_optimiser():
+    """Coordinate search finds no likelier weights and thresholds."""
+    rng = np.random.default_rng(5)
+    present = rng.random((400, 3)) < 0.4
+    grades = np.digitize(present @ [1.5, -1.0, 0.5] + rng.logistic(size=400), [0.3, 1.8])
+    weights, thresholds = toxicity.fit_ordinal(*np.nonzero(present), grades, 3)
+
+    def loss(p):
+        below = np.column_stack([np.zeros(400), 1 / (1 + np.exp(present @ p[:3] - p[3:, None])).T, np.ones(400)])
+        chance = below[np.arange(400), grades + 1] - below[np.arange(400), grades]
+        return 0.1 * (p[:3] ** 2).sum() - np.log(np.maximum(chance, 1e-300)).sum()
+
+    best, step = np.array([0, 0, 0, 0, 1.0]), 0.5
+    while step > 1e-5:
+        tried = min((best + sign * step * unit for unit in np.eye(5) for sign in (1, -1)), key=loss)
+        best, step = (tried, step) if loss(tried) < loss(best) else (best, step / 2)
+    assert np.concatenate([weights, thresholds]) == pytest.approx(best, abs=0.02)
+
+
 def test_rates_meet_targets(spark, words):
     rng = random.Random(8)
     rows = [(sentence(rng, words["xa" if i % 5 else "xb"], rng.randint(20, 200)), "xa" if i % 5 else "xb") for i in range(400)]
