@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,8 +119,8 @@ def log_snapshot_refresh(spark: SparkSession, root: str, as_of: DateLike = None,
 def user_erasure(spark: SparkSession, root: str, user_ids: list[int] | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Remove the given users with everything they own from every log table and feed,
-    and count the rows each table lost.  New versions of all tables are written first;
-    one pointer then switches to them together.  Without ``user_ids`` the user with the
+    and count the rows each table lost.  New versions of all tables are written first; one
+    commit then makes their folder the current ``log``, and until then the old one counts.  Without ``user_ids`` the user with the
     smallest id is erased."""
     log = Log(spark, root)
     reg = user_register(log.table("user_logins"))
@@ -146,9 +145,7 @@ def user_erasure(spark: SparkSession, root: str, user_ids: list[int] | None = No
         before = df.count()
         after = spark.read.parquet(path).count()
         counts.append((name, before, before - after, after))
-    manifest = json.dumps({"version": version, "tables": list(TABLE_COLUMNS)})
-    spark.createDataFrame([(manifest,)], "m string").coalesce(1) \
-        .write.mode("overwrite").text(f"{out.rstrip('/')}/_current")
+    SN.commit(spark, out, "log", version)
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, "
                                          "rows_removed bigint, rows_after bigint")
 

@@ -43,10 +43,15 @@ def commit(spark: SparkSession, base: str, name: str, path: str) -> None:
         .write.mode("append").text(_pointer(base, name))
 
 
+def versions(spark: SparkSession, base: str, name: str) -> list[str]:
+    """Folders of all committed versions, the current one last."""
+    return [path for _, path in _commits(spark, base, name)]
+
+
 def current_path(spark: SparkSession, base: str, name: str) -> str | None:
     """The committed version's folder, or None before the first commit."""
-    commits = _commits(spark, base, name)
-    return commits[-1][1] if commits else None
+    committed = versions(spark, base, name)
+    return committed[-1] if committed else None
 
 
 def publish(df: DataFrame, base: str, name: str, fmt: str = "parquet") -> str:
