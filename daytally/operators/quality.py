@@ -1,7 +1,7 @@
 """Imported daily datasets: fatal checks, quality counts, cleaning and profiles.
 
-Each user's rows form one dataset.  All checks are column expressions evaluated in one
-pass, then aggregated per user; nothing is collected per dataset.
+Each user's rows form one dataset.  Every cell is read as a number once; all checks and
+counts then work on these typed columns and are aggregated per user.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from daytally.functions.dates import parse_date_text
 from daytally.functions.numbers import NUMBER_RE
 from daytally.functions.text import strip_ws
 from daytally.operators.facts import MEASURES
+from daytally.session import stage
 
 # Inclusive valid range of every measure of a daily dataset.
 RANGES: dict[str, tuple[float, float]] = {
@@ -41,34 +42,40 @@ DONE_PLANNED: dict[str, str] = {
 CHECK_ORDER = ["bad_date", "duplicate_date", "non_numeric", "too_few_targets"]
 
 
-def is_missing(c: Column) -> Column:
-    s = strip_ws(c)
-    return c.isNull() | (s == "") | (F.lower(s) == "nan")
+def cells_of(columns: list[str]) -> Column:
+    """``missing`` (null, blank or NaN) and ``number`` (null for other text) of each column."""
+    def read(text: Column) -> Column:
+        missing = text.isNull() | (text == "") | (F.lower(text) == "nan")
+        number = F.when(~missing & text.rlike(NUMBER_RE), text.try_cast("double"))
+        return F.struct(missing.alias("missing"), number.alias("number"))
 
+    return F.transform(F.transform(F.array(*columns), strip_ws), read)
 
-def numeric_value(c: Column) -> Column:
-    s = strip_ws(c)
-    return F.when(~is_missing(c) & s.rlike(NUMBER_RE), s.try_cast("double"))
 
-
-def _distinct(raw: DataFrame) -> DataFrame:
-    return raw.distinct()
+def parsed(raw: DataFrame) -> DataFrame:
+    """Distinct rows as ``user_id, date``, the number of every measure, and ``_missing``, a
+    flag for each of them."""
+    read = raw.distinct().select("user_id", parse_date_text("date").alias("date"), cells_of(MEASURES).alias("_cells"))
+    numbers = [F.col("_cells")[i]["number"].alias(c) for i, c in enumerate(MEASURES)]
+    return read.select("user_id", "date", *numbers, F.transform("_cells", lambda cell: cell["missing"]).alias("_missing"))
 
 
 def dataset_checks(raw: DataFrame, min_rows: int = 1) -> DataFrame:
     """Per user_id: distinct rows, the first failing fatal check and its failing rows."""
-    d = _distinct(raw).withColumn("_date", parse_date_text("date"))
+    return _checks(parsed(raw), min_rows)
+
+
+def _checks(rows: DataFrame, min_rows: int) -> DataFrame:
     non_numeric = F.lit(False)
-    for c in MEASURES:
-        non_numeric = non_numeric | (~is_missing(F.col(c)) & numeric_value(F.col(c)).isNull())
-    score = numeric_value(F.col("productivity_score"))
-    dup = F.count(F.lit(1)).over(Window.partitionBy("user_id", "_date"))
-    flagged = d.select(
+    for i, c in enumerate(MEASURES):
+        non_numeric = non_numeric | (~F.col("_missing")[i] & F.col(c).isNull())
+    dup = F.count(F.lit(1)).over(Window.partitionBy("user_id", "date"))
+    flagged = rows.select(
         "user_id",
-        F.col("_date").isNull().alias("bad"),
-        (F.col("_date").isNotNull() & (dup > 1)).alias("dup"),
+        F.col("date").isNull().alias("bad"),
+        (F.col("date").isNotNull() & (dup > 1)).alias("dup"),
         non_numeric.alias("nonnum"),
-        score.between(0, 100).alias("target"),
+        F.col("productivity_score").between(0, 100).alias("target"),
     )
     g = flagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -91,42 +98,43 @@ def dataset_checks(raw: DataFrame, min_rows: int = 1) -> DataFrame:
 def import_findings(raw: DataFrame) -> DataFrame:
     """Each invalid date, repeated date and non-numeric value of every dataset, with the
     number of distinct rows that hold it."""
-    d = _distinct(raw).withColumn("_date", parse_date_text("date"))
+    d = raw.distinct().withColumns({"_date": parse_date_text("date"), "_cells": cells_of(MEASURES)})
 
     def finding(check: str, column: str, value: Column) -> Column:
         return F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), value.alias("value"))
 
     wrong = [F.when(F.col("_date").isNull(), finding("bad_date", "date", F.col("date"))),
              F.when(F.col("_date").isNotNull(), finding("duplicate_date", "date", F.col("_date").cast("string")))]
-    wrong += [F.when(~is_missing(F.col(c)) & numeric_value(F.col(c)).isNull(), finding("non_numeric", c, F.col(c)))
-              for c in MEASURES]
+    cells = [F.col("_cells")[i] for i in range(len(MEASURES))]
+    wrong += [F.when(~cell["missing"] & cell["number"].isNull(), finding("non_numeric", c, F.col(c)))
+              for c, cell in zip(MEASURES, cells, strict=True)]
     found = d.select("user_id", F.inline(F.filter(F.array(*wrong), lambda w: w.isNotNull())))
     return found.groupBy("user_id", "check_name", "column_name", "value").agg(F.count("*").alias("failed_rows")) \
         .where("check_name != 'duplicate_date' or failed_rows > 1")
 
 
-def usable(raw: DataFrame, min_rows: int = 1) -> DataFrame:
-    """Distinct rows of the datasets without a fatal finding."""
-    ok = dataset_checks(raw, min_rows).where(F.col("fatal").isNull()).select("user_id")
-    return _distinct(raw).join(ok, "user_id", "left_semi")
+def usable(rows: DataFrame, min_rows: int = 1) -> DataFrame:
+    """Parsed rows of the datasets without a fatal finding."""
+    ok = _checks(rows, min_rows).where(F.col("fatal").isNull()).select("user_id")
+    return rows.join(ok, "user_id", "left_semi")
 
 
 def quality_report(raw: DataFrame, min_rows: int = 1) -> DataFrame:
     """Per usable dataset and measure: missing, out-of-range and done-above-planned
     counts on raw values; ok when every count of the dataset is 0."""
-    d = usable(raw, min_rows)
+    return _quality(usable(stage(parsed(raw), "parsed-imports"), min_rows))
+
+
+def _quality(rows: DataFrame) -> DataFrame:
     aggs = []
-    for c in MEASURES:
-        v = numeric_value(F.col(c))
-        lo, hi = RANGES[c]
+    for i, c in enumerate(MEASURES):
         aggs += [
-            F.count_if(is_missing(F.col(c))).alias(f"{c}__missing"),
-            F.count_if(v.isNotNull() & ~v.between(lo, hi)).alias(f"{c}__range"),
+            F.count_if(F.col("_missing")[i]).alias(f"{c}__missing"),
+            F.count_if(~F.col(c).between(*RANGES[c])).alias(f"{c}__range"),
         ]
         if c in DONE_PLANNED:
-            p = numeric_value(F.col(DONE_PLANNED[c]))
-            aggs.append(F.count_if(v.isNotNull() & p.isNotNull() & (v > p)).alias(f"{c}__above"))
-    g = d.groupBy("user_id").agg(*aggs)
+            aggs.append(F.count_if(F.col(c) > F.col(DONE_PLANNED[c])).alias(f"{c}__above"))
+    g = rows.groupBy("user_id").agg(*aggs)
     stack = ", ".join(
         f"'{c}', `{c}__missing`, `{c}__range`, "
         + (f"`{c}__above`" if c in DONE_PLANNED else "CAST(NULL AS BIGINT)")
@@ -145,14 +153,11 @@ def quality_report(raw: DataFrame, min_rows: int = 1) -> DataFrame:
 def _cleaned_with_flags(raw: DataFrame, min_rows: int = 1) -> DataFrame:
     """Usable rows cast to doubles, out-of-range values nulled, done capped at planned,
     with per-row counts of nulled and capped values."""
-    d = usable(raw, min_rows)
-    cast = {c: numeric_value(F.col(c)) for c in MEASURES}
-    nulled = {c: F.when(v.between(*RANGES[c]), v) for c, v in cast.items()}
+    d = usable(stage(parsed(raw), "parsed-imports"), min_rows)
+    valid = {c: F.col(c).between(*RANGES[c]) for c in MEASURES}
     step1 = d.select(
-        "user_id", parse_date_text("date").alias("date"),
-        *[nulled[c].alias(c) for c in MEASURES],
-        sum((cast[c].isNotNull() & ~cast[c].between(*RANGES[c])).cast("long")
-            for c in MEASURES).alias("_nulled"),
+        "user_id", "date", *[F.when(ok, F.col(c)).alias(c) for c, ok in valid.items()],
+        sum(F.coalesce(~ok, F.lit(False)).cast("long") for ok in valid.values()).alias("_nulled"),
     )
     capped_cols = []
     n_capped = F.lit(0).cast("long")
@@ -234,8 +239,9 @@ def dataset_fingerprint(raw: DataFrame, min_rows: int = 1) -> DataFrame:
 def import_validate(raw: DataFrame, min_rows: int = 1) -> DataFrame:
     """Per dataset: distinct rows, first fatal check, and for usable datasets the totals
     of missing, out-of-range and above-planned values; ok when all are 0."""
-    checks = dataset_checks(raw, min_rows)
-    q = quality_report(raw, min_rows).groupBy("user_id").agg(
+    rows = stage(parsed(raw), "parsed-imports")
+    checks = _checks(rows, min_rows)
+    q = _quality(usable(rows, min_rows)).groupBy("user_id").agg(
         F.sum("missing").alias("missing_values"),
         F.sum("out_of_range").alias("out_of_range"),
         F.coalesce(F.sum("above_planned"), F.lit(0)).cast("long").alias("above_planned"),

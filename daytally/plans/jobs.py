@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,6 +222,41 @@ def period_scan(spark: SparkSession, root: str, start: DateLike = None,
     return R.period_scan(Log(spark, root).records, start, end)
 
 
+def analytics_publish(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Publish every report of a period (by default the log's last 30 days) for all users, and
+    count each one's rows and users.
+
+    The daily facts are computed once and serve four of the reports.  All tables of a
+    publication lie in one folder; the commit at the end replaces an earlier publication of
+    the same period as a whole."""
+    log = Log(spark, root)
+    last = log.as_of(end)
+    first, last = check_period(start if start is not None else last - dt.timedelta(days=29), last)
+    facts = stage(_facts(log, first, last), "period-facts")
+    stats = stage(H.habit_stats(log.habits, log.marks, first, last), "period-habit-stats")
+    reports = {
+        "period_overview": R.period_overview(facts),
+        "daily_report": R.daily_report(facts),
+        "score_trend": R.score_trend(log.records, first, last),
+        "weekly_report": R.weekly_report(facts),
+        "habit_stats": stats,
+        "habit_ranking": H.habit_ranking(stats),
+        "task_report": B.task_report(log.blocks, first, last),
+        "category_hours": B.category_hours(log.blocks, first, last),
+        "focus_report": R.focus_report(facts, log.blocks, first, last),
+    }
+    out = out_dir or scratch_path(spark, "analytics")
+    folder = f"{out.rstrip('/')}/reports-{uuid.uuid4().hex}"
+    counts = []
+    for name, report in reports.items():
+        report.write.parquet(f"{folder}/{name}")
+        counts.append(spark.read.parquet(f"{folder}/{name}").agg(
+            F.lit(name).alias("report"), F.count("*").alias("rows"), F.count_distinct("user_id").alias("users")))
+    SN.commit(spark, out, f"analytics-{first}-{last}", folder)
+    return reduce(DataFrame.unionByName, counts)
+
+
 # --- imported daily datasets -----------------------------------------------------
 
 
