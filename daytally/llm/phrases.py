@@ -2,9 +2,10 @@
 
 Phrases are counted in suffix trees over words, cut off at a depth of five.  No task holds the
 tree of a whole language: suffixes are parted by their first two words, and prefixes are
-packed into groups that fit a memory budget.  Every group's subtree is built on its own, from
-suffixes that shrink to their frequent part and are counted before they are shuffled, so a
-phrase's count is the total of the leaves below its node.
+packed into groups of limited size.  Suffixes shrink to their frequent part and are counted
+before they are shuffled.  Every group's subtree is then walked in the order of its suffixes,
+which keeps one path in memory however large the group is; a phrase's count is the total of
+the leaves below its node.
 
 Words and phrases are keyed by 64-bit hashes.
 """
@@ -28,7 +29,7 @@ DEPTH = 5
 LEAST = 100
 TOP = 2000
 #: Suffixes that a group of prefixes may hold.
-BUDGET = 20_000_000
+BUDGET = 2_000_000
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Characters of text that are taken apart at once.
 BLOCK = 1 << 18
@@ -120,21 +121,37 @@ def prefix_groups(pairs: DataFrame, budget: int) -> np.ndarray:
     return np.array(groups, np.int32)
 
 
-def subtree(suffixes: pd.DataFrame, least: int) -> pd.DataFrame:
-    """Nodes of at least ``least`` occurrences in the tree of one group's suffixes."""
-    steps = suffixes[[f"w{i}" for i in range(DEPTH)]].to_numpy()
-    order = np.lexsort(steps.T[::-1])
-    steps, leaves = steps[order], suffixes["count"].to_numpy()[order]
-    new, found = np.zeros(len(steps), bool), []
-    new[:1] = True
-    for depth in range(DEPTH):
-        new[1:] |= steps[1:, depth] != steps[:-1, depth]
-        nodes = np.flatnonzero(new)
-        totals = np.add.reduceat(leaves, nodes)
-        kept = (totals >= least) & (steps[nodes, depth] != 0)
-        if depth:
-            found += zip(steps[nodes[kept], :depth + 1].tolist(), totals[kept].tolist(), strict=True)
-    return pd.DataFrame(found, columns=["words", "a"])
+def frequent_nodes(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    """Nodes of at least ``least`` occurrences in the trees of suffixes that arrive in order.
+
+    Only a batch and the path to its last suffix are held: a node can go on in the next batch
+    only if it lies on that path, so its suffixes wait there as one."""
+    path = np.zeros((0, DEPTH), np.int64)
+    waiting = np.zeros(DEPTH, np.int64)
+    for batch in batches:
+        steps, leaves = batch[[f"w{i}" for i in range(DEPTH)]].to_numpy(), batch["count"].to_numpy()
+        if not len(steps):
+            continue
+        steps, leaves = np.concatenate([path, steps]), np.concatenate([np.zeros(len(path), np.int64), leaves])
+        new, found = np.zeros(len(steps), bool), []
+        new[0] = True
+        for depth in range(DEPTH):
+            new[1:] |= steps[1:, depth] != steps[:-1, depth]
+            nodes = np.flatnonzero(new)
+            totals = np.add.reduceat(leaves, nodes)
+            totals[0] += waiting[depth]
+            waiting[depth] = totals[-1]
+            found.append(named_nodes(steps[nodes[:-1]], totals[:-1], depth, least))
+        path = steps[-1:]
+        yield pd.concat(found, ignore_index=True)
+    if len(path):
+        yield pd.concat([named_nodes(path, waiting[d:d + 1], d, least) for d in range(DEPTH)], ignore_index=True)
+
+
+def named_nodes(steps: np.ndarray, totals: np.ndarray, depth: int, least: int) -> pd.DataFrame:
+    """``words, a`` of the nodes at a depth that are frequent phrases of two words or more."""
+    kept = (totals >= least) & (steps[:, depth] != 0) & (depth > 0)
+    return pd.DataFrame({"words": pd.Series(steps[kept, :depth + 1].tolist(), dtype=object), "a": totals[kept]})
 
 
 def phrase_counts(documents: DataFrame, pairs: DataFrame, least: int, budget: int) -> DataFrame:
@@ -155,8 +172,8 @@ def phrase_counts(documents: DataFrame, pairs: DataFrame, least: int, budget: in
     steps = [f"w{i}" for i in range(DEPTH)]
     schema = f"part int, {', '.join(f'{s} long' for s in steps)}, count long, lang string"
     leaves = counted(documents, rows_of, schema).groupBy("part", *steps).agg(F.sum("count").alias("count"))
-    return stage(leaves.groupBy("part").applyInPandas(lambda group: subtree(group, least), "words array<long>, a long"),
-                 "phrases")
+    ordered = leaves.repartition("part").sortWithinPartitions("part", *steps)
+    return stage(ordered.mapInPandas(lambda batches: frequent_nodes(batches, least), "words array<long>, a long"), "phrases")
 
 
 def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP, budget: int = BUDGET) -> DataFrame:

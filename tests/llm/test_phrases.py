@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from daytally.llm import phrases
@@ -49,3 +50,13 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, least, top, budget, bloc
 
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_tree_is_walked_in_batches(size):
+    """Nodes that reach over several batches of ordered suffixes are counted whole."""
+    suffixes = [(1, 2, 0, 0, 0, 2), (1, 2, 3, 0, 0, 1), (1, 2, 3, 4, 5, 4), (1, 3, 0, 0, 0, 1), (2, 2, 0, 0, 0, 1), (2, 2, 3, 0, 0, 2)]
+    rows = pd.DataFrame(suffixes, columns=["w0", "w1", "w2", "w3", "w4", "count"])
+    found = pd.concat(phrases.frequent_nodes((rows[i:i + size] for i in range(0, len(rows), size)), 3))
+    assert sorted(zip(found["words"], found["a"])) == [
+        ([1, 2], 7), ([1, 2, 3], 5), ([1, 2, 3, 4], 4), ([1, 2, 3, 4, 5], 4), ([2, 2], 3)]
