@@ -211,13 +211,16 @@ def habit_counts(keys: DataFrame, habits: DataFrame, marks: DataFrame) -> DataFr
     A habit counts as planned when scheduled that day and either not archived or
     completed that day; completed counts planned habits with a completed mark.
     habits_completed is NULL when the user has no mark of any kind that day, and both
-    counts are 0 / NULL for a user without habits."""
-    k = keys.select("user_id", "date")
+    counts are 0 / NULL for a user without habits.
+
+    Keys are often expanded from few rows, which hides their number from the planner, so the
+    joins are merged: broadcasting them would take all user-days through the driver."""
+    k = keys.select("user_id", "date").hint("merge")
     hk = k.join(habits.select("habit_id", "user_id", "schedule", "start_date", "archived"),
                 "user_id")
     hk = hk.where(is_scheduled("schedule", "start_date", "date"))
     done = marks.where(F.col("completed")).select("habit_id", "date", F.lit(True).alias("done"))
-    hk = hk.join(done, ["habit_id", "date"], "left")
+    hk = hk.join(done.hint("merge"), ["habit_id", "date"], "left")
     planned = ~F.col("archived") | F.col("done").isNotNull()
     agg = hk.groupBy("user_id", "date").agg(
         F.count_if(planned).alias("p"),
@@ -226,7 +229,7 @@ def habit_counts(keys: DataFrame, habits: DataFrame, marks: DataFrame) -> DataFr
     any_mark = owned_marks(habits, marks).select("user_id", "date").distinct() \
         .withColumn("has_mark", F.lit(True))
     return (
-        k.join(agg, ["user_id", "date"], "left").join(any_mark, ["user_id", "date"], "left")
+        k.join(agg, ["user_id", "date"], "left").join(any_mark.hint("merge"), ["user_id", "date"], "left")
         .select(
             "user_id", "date",
             F.coalesce(F.col("p"), F.lit(0)).cast("int").alias("habits_planned"),
