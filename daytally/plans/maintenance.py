@@ -249,7 +249,7 @@ def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None
                   "touched-weeks")
     days = weeks.select("user_id", "week_start",
                         F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("date")) \
-        .select("user_id", "date")
+        .select("user_id", "date").hint("merge")  # seven times the rows that the planner sees
 
     def only(df):
         return in_period(df, start, end).join(days, ["user_id", "date"], "left_semi")
@@ -257,7 +257,7 @@ def late_change_recompute(spark: SparkSession, root: str, as_of: DateLike = None
     snapshots = [stage(applied.snapshot, "next-snapshot") for applied in (mk, bl, dy)]
     facts = R.daily_facts(log.habits, *map(only, snapshots))
     wk = R.weekly_report(facts)
-    res = weeks.join(wk, ["user_id", "week_start"], "left").select(
+    res = weeks.join(wk.hint("merge"), ["user_id", "week_start"], "left").select(
         "user_id", "week_start", F.coalesce(F.col("days_logged"), F.lit(0)).alias("days_logged"),
         *[c for c in wk.columns if c not in ("user_id", "week_start", "days_logged")])
     res = stage(res, "recomputed-weeks")
