@@ -206,7 +206,7 @@ def maybe_in(keys: DataFrame) -> Column:
     return F.pandas_udf(lambda doc: pd.Series(may_hold(bits, doc.to_numpy())), "boolean")("doc")
 
 
-def repeated_passages(documents: DataFrame, text: str = "text", batches: int = 2) -> DataFrame:
+def repeated_passages(documents: DataFrame, text: str = "text", batches: int = 4) -> DataFrame:
     """``row`` (all columns of a document) and ``repeats``: the spans of its text, in bytes of
     UTF-8, that are covered by passages of LENGTH bytes which start anywhere else too, in the
     same or another document.

@@ -59,3 +59,12 @@ def test_levels_merge_while_equal(spark):
 
 def test_no_rows(spark):
     assert repeats.repeated_passages(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_levels_merge_by_default(spark, monkeypatch):
+    """Passages are looked up in merged levels, not only in the arrays of single batches."""
+    written, write = [], repeats.stage
+    monkeypatch.setattr(repeats, "stage", lambda df, label: written.append(label) or write(df, label))
+    documents = spark.createDataFrame([(i, chr(97 + i) * 300) for i in range(8)], "id long, text string")
+    assert repeats.repeated_passages(documents).count() == 8
+    assert "suffix-level" in written
