@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,32 +25,15 @@ _OUT = "habit_id long, current int, longest int, version long"
 _STATE = "runs string, done_as_of boolean, version long"
 
 
-def _merge(runs: list[list[int]], idx: int) -> list[list[int]]:
-    """Insert one index into sorted, disjoint [start, end] runs."""
-    out: list[list[int]] = []
-    placed = False
-    for s, e in runs:
-        if s <= idx <= e:
-            placed = True
-            out.append([s, e])
-        elif idx == e + 1:
-            out.append([s, idx])
-            placed = True
-        elif idx == s - 1:
-            out.append([idx, e])
-            placed = True
-        else:
-            out.append([s, e])
-    if not placed:
-        out.append([idx, idx])
-    out.sort()
-    merged: list[list[int]] = []
-    for s, e in out:
-        if merged and s <= merged[-1][1] + 1:
-            merged[-1][1] = max(merged[-1][1], e)
-        else:
-            merged.append([s, e])
-    return merged
+def joined_runs(runs: list[list[int]], days: np.ndarray) -> list[list[int]]:
+    """Sorted, disjoint [start, end] runs with any number of single days added at once."""
+    starts = np.concatenate([np.array([s for s, _ in runs], np.int64), days])
+    ends = np.concatenate([np.array([e for _, e in runs], np.int64), days])
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    first = np.flatnonzero(np.concatenate([[True], starts[1:] > reach[:-1] + 1]))
+    last = np.append(first[1:], len(starts)) - 1
+    return np.stack([starts[first], reach[last]], 1).tolist()
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -57,12 +41,12 @@ def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
     if state.exists:
         s = state.get
         runs, done, version = json.loads(s[0]), bool(s[1]), int(s[2])
-    anchor_base, sched_as_of = None, False
+    days = []
     for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            runs = _merge(runs, int(r.idx))
-            done = done or bool(r.on_as_of)
-            anchor_base, sched_as_of = int(r.through_as_of), bool(r.sched_as_of)
+        days.append(pdf["idx"].to_numpy(np.int64))
+        done = done or bool(pdf["on_as_of"].any())
+        anchor_base, sched_as_of = int(pdf["through_as_of"].iloc[-1]), bool(pdf["sched_as_of"].iloc[-1])
+    runs = joined_runs(runs, np.concatenate(days))
     anchor = anchor_base - (1 if sched_as_of and not done else 0)
     current = next((e - s + 1 for s, e in runs if e == anchor), 0)
     longest = max((e - s + 1 for s, e in runs), default=0)
