@@ -2,9 +2,9 @@
 
 Each fit is a ``PipelineModel``: stock ``SQLTransformer`` stages hold the fitted
 preprocessing constants (training medians, centring and scaling for the linear model,
-seven weekday indicators), a ``VectorAssembler`` builds the input vector, and an MLlib
-estimator does the fit.  A saved pipeline therefore reloads with MLlib's own classes
-and applies exactly the preprocessing it was trained with.
+seven weekday indicators), a ``VectorAssembler`` builds the input vector, and an estimator
+does the fit: MLlib's own for the linear model and the tree, ``BaggedForest`` for the forest.
+A saved pipeline applies exactly the preprocessing it was trained with.
 
 Preprocessing constants are refitted on every training set (each fold and the final
 fit), so validation rows never inform their own imputation or scaling.
@@ -19,13 +19,13 @@ from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import (DecisionTreeRegressor, LinearRegression,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.operators.evaluate import clip_score, regression_metrics
 from daytally.operators.features import TARGET, fold_bounds, long_values, median_impute, numeric_features
+from daytally.operators.forest import BaggedForest
 from daytally.operators.moments import expanding_fits
 from daytally.operators.selection import exact_medians
 from daytally.session import stage
@@ -41,7 +41,7 @@ class ModelSettings:
     tree_min_leaf: int = 10
     forest_trees: int = 300
     forest_min_leaf: int = 5
-    forest_max_depth: int = 30  # the most that MLlib allows
+    forest_max_depth: int = 30
     max_bins: int = 32
     seed: int = 42
     linear_reg: float = 1e-8
@@ -111,13 +111,7 @@ def estimator(name: str, settings: ModelSettings):
                                      maxBins=settings.max_bins, seed=settings.seed,
                                      leafCol="leaf")
     if name == "forest":
-        return RandomForestRegressor(labelCol=TARGET, numTrees=settings.forest_trees,
-                                     maxDepth=settings.forest_max_depth,
-                                     minInstancesPerNode=settings.forest_min_leaf,
-                                     featureSubsetStrategy="all", subsamplingRate=1.0,
-                                     bootstrap=True, maxBins=settings.max_bins,
-                                     seed=settings.seed, cacheNodeIds=True,
-                                     maxMemoryInMB=1024)
+        return BaggedForest(TARGET, settings.forest_trees, settings.forest_max_depth, settings.forest_min_leaf, settings.seed)
     raise ValueError(f"unknown model {name!r}")
 
 
