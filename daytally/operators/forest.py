@@ -46,9 +46,17 @@ def best_cuts(count: np.ndarray, total: np.ndarray, least: int) -> tuple[np.ndar
     """For nodes by bins of one input: the last bin left of the best cut, and how much of the
     squared error it explains (-inf if no cut leaves ``least`` rows on both sides)."""
     left, low = count.cumsum(1), total.cumsum(1)
-    right, high = left[:, -1:] - left, low[:, -1:] - low
+    rows, whole = left[:, -1:], low[:, -1:]
+    left, low = left[:, :-1], low[:, :-1]
+    right, high = rows - left, whole - low
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where((left >= least) & (right >= least), low**2 / left + high**2 / right - low[:, -1:] ** 2 / left[:, -1:], -np.inf)
+        gain = low * low
+        gain /= left
+        high *= high
+        high /= right
+        gain += high
+        gain -= whole**2 / rows
+    gain[np.minimum(left, right) < least] = -np.inf
     cut = gain.argmax(1)
     return cut, gain[np.arange(len(cut)), cut]
 
@@ -56,32 +64,38 @@ def best_cuts(count: np.ndarray, total: np.ndarray, least: int) -> tuple[np.ndar
 def grow(bins: np.ndarray, target: np.ndarray, times: np.ndarray, depth: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Nodes of a tree, level by level, and the squared error that each input explains."""
     levels, gains, node, size, nodes = [], np.zeros(bins.shape[1]), np.zeros(len(bins), np.int64), 1, 1
+    weighted = times * target
+    # Histograms are only as wide as an input has bins: many inputs are yes or no.
+    widths = [(i, width) for i, width in enumerate((bins.max(0).astype(int) + 1).tolist()) if width > 1]
     for level in range(depth + 1):
-        count, total = np.bincount(node, times, size), np.bincount(node, times * target, size)
+        count, total = np.bincount(node, times, size), np.bincount(node, weighted, size)
         found = np.zeros(size, NODE)
         found["input"], found["mean"] = -1, total / count
         levels.append(found)
-        best = np.full(size, 1e-9)
-        wide = (count >= 2 * least)[node] if level < depth else np.zeros(len(node), bool)
-        bins, target, times, node = bins[wide], target[wide], times[wide], node[wide]
-        if not len(node):
+        used = np.flatnonzero(count >= 2 * least) if level < depth else []
+        if not len(used):
             break
-        used, short = np.unique(node, return_inverse=True)
-        weighted = times * target
-        for i in range(bins.shape[1]):
-            cell = short * BINS + bins[:, i]
-            cut, gain = best_cuts(*(np.bincount(cell, w, len(used) * BINS).reshape(-1, BINS) for w in (times, weighted)), least)
-            better = gain > best[used]
-            at = used[better]
-            best[at], found["input"][at], found["bin"][at] = gain[better], i, cut[better]
-        inner = found["input"] >= 0
-        np.add.at(gains, found["input"][inner], best[inner])
-        child = 2 * (np.cumsum(inner) - 1)
-        found["left"][inner] = nodes + child[inner]
-        stay = inner[node]
-        bins, target, times, node = bins[stay], target[stay], times[stay], node[stay]
-        node = child[node] + (bins[np.arange(len(node)), found["input"][node]] > found["bin"][node])
-        size = 2 * int(inner.sum())
+        short = np.full(size, -1)
+        short[used] = np.arange(len(used))
+        short = short[node]
+        if len(used) < size:
+            wide = np.flatnonzero(short >= 0)
+            bins, times, weighted, node, short = bins[wide], times[wide], weighted[wide], node[wide], short[wide]
+        best, column, last = np.full(len(used), 1e-9), np.full(len(used), -1), np.zeros(len(used), int)
+        for i, width in widths:
+            cell = short * width
+            cell += bins[:, i]
+            cut, gain = best_cuts(*(np.bincount(cell, w, len(used) * width).reshape(-1, width) for w in (times, weighted)), least)
+            better = np.flatnonzero(gain > best)
+            best[better], column[better], last[better] = gain[better], i, cut[better]
+        split = column >= 0
+        np.add.at(gains, column[split], best[split])
+        child = np.where(split, nodes + 2 * (np.cumsum(split) - 1), 0)
+        found["input"][used], found["bin"][used], found["left"][used] = column, last, child
+        stay = np.flatnonzero(split[short])
+        bins, times, weighted, short = bins[stay], times[stay], weighted[stay], short[stay]
+        node = child[short] - nodes + (bins[np.arange(len(short)), column[short]] > last[short])
+        size = 2 * int(split.sum())
         nodes += size
         if not size:
             break
@@ -130,7 +144,11 @@ class BaggedForest(Estimator):
         inputs = values.shape[1]
         edges = [np.unique(np.quantile(values[:, i], np.arange(BINS) / BINS, method="lower"))[:BINS - 1].tolist() for i in range(inputs)]
         rows = stage(binned(dataset.select("features", key, F.col(self.target).cast("double").alias("y")), edges, "key", "y"), "forest-rows")
-        first = self._first_cuts(rows, inputs)
+        size, largest = rows.agg(F.count("*"), F.max(F.abs("y"))).first()
+        first = self._first_cuts(rows, inputs, size)
+        # Means are whole multiples of a unit so small that nothing is lost, and large enough that
+        # the values of all trees add up exactly: a sum is then the same in any order.
+        unit = 2.0 ** (np.frexp(largest or 1.0)[1] + trees.bit_length() - 52)
 
         def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -147,16 +165,19 @@ class BaggedForest(Estimator):
             y, times, keys = (np.frombuffer(b"".join(parts[c]), t) for c, t in kinds)
             order = np.argsort(keys)  # so that sums don't depend on how rows arrive
             nodes, gains = grow(unpacked(parts["bins"], inputs)[order], y[order], times[order].astype(float), depth + 1 - int(key[1]).bit_length(), least)
+            nodes["mean"] = np.rint(nodes["mean"] / unit) * unit
             return pd.DataFrame({"tree": key[0], "node": key[1], "nodes": [nodes.tobytes()], "gains": [gains]})
 
+        # A few subtrees for each task, however small their rows are: growing takes far longer than reading.
+        tasks = (trees + sum(map(len, first.values()))) // 4 + 1
         grown = rows.mapInPandas(deal, "tree int, node long, bins binary, y binary, times binary, keys binary") \
-            .groupBy("tree", "node").applyInPandas(subtree, "tree int, node long, nodes binary, gains array<double>")
+            .repartition(tasks, "tree", "node").groupBy("tree", "node").applyInPandas(subtree, "tree int, node long, nodes binary, gains array<double>")
         return ForestModel(stage(grown, "forest"), edges, first, trees)
 
-    def _first_cuts(self, rows: DataFrame, inputs: int) -> dict[int, list[tuple[int, int, int, float]]]:
+    def _first_cuts(self, rows: DataFrame, inputs: int, size: int) -> dict[int, list[tuple[int, int, int, float]]]:
         """Cuts of all nodes that are too large for one task."""
         seed, least, first = self.seed, self.least, {}
-        wide = {(tree, 1) for tree in range(self.trees)} if rows.count() > self.share else set()
+        wide = {(tree, 1) for tree in range(self.trees)} if size > self.share else set()
         for _ in range(self.depth):
             if not wide:
                 break
@@ -220,21 +241,23 @@ class ForestModel(Model, MLWritable, MLReadable):
                 yield pd.DataFrame({"rows": [batch["_row"].to_numpy().tobytes()], "bins": [b"".join(batch["bins"])]})
 
         def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums: dict[bytes, np.ndarray] = {}  # by the rows of a pack, over all trees that this task meets
             for batch in batches:
                 for pair in batch.itertuples(index=False):
-                    bins, keys = np.frombuffer(pair.bins, np.uint8).reshape(-1, inputs), np.frombuffer(pair.rows, np.int64)
-                    here = places(bins, first.get(pair.tree, [])) == pair.node
-                    bins, nodes, at = bins[here], np.frombuffer(pair.nodes, NODE), np.zeros(here.sum(), np.int64)
+                    bins, nodes = np.frombuffer(pair.bins, np.uint8).reshape(-1, inputs), np.frombuffer(pair.nodes, NODE)
+                    here = np.flatnonzero(places(bins, first.get(pair.tree, [])) == pair.node)
+                    bins, at = bins[here], np.zeros(len(here), np.int64)
                     open_ones = np.arange(len(at))
                     while len(open_ones := open_ones[nodes["input"][at[open_ones]] >= 0]):
                         node = nodes[at[open_ones]]
                         at[open_ones] = node["left"] + (bins[open_ones, node["input"]] > node["bin"])
-                    yield pd.DataFrame({"_row": keys[here], "value": nodes["mean"][at]})
+                    sums.setdefault(pair.rows, np.zeros(len(pair.rows) // 8))[here] += nodes["mean"][at]
+            for keys, total in sums.items():
+                yield pd.DataFrame({"_row": np.frombuffer(keys, np.int64), "value": total})
 
         packed = stage(binned(rows, self.edges, "_row").mapInPandas(pack, "rows binary, bins binary"), "packed-rows")
         found = packed.crossJoin(self.table.drop("gains")).mapInPandas(values, "_row long, value double") \
-            .groupBy("_row").agg(F.sort_array(F.collect_list("value")).alias("values")) \
-            .select("_row", (F.aggregate("values", F.lit(0.0), lambda total, v: total + v) / trees).alias("prediction"))
+            .groupBy("_row").agg((F.sum("value") / trees).alias("prediction"))
         return rows.join(found, "_row").drop("_row")
 
     def write(self) -> MLWriter:

@@ -31,6 +31,11 @@ def test_forest_predicts_and_reloads(spark, rows, tmp_path, share):
     assert {r.id: r.prediction for r in again.collect()} == pytest.approx(found, abs=1e-9)
 
 
+def test_small_forests_are_grown_in_several_tasks(rows):
+    model = forest.BaggedForest("y", 40, 30, 5, 42).fit(rows)
+    assert len(model.table.inputFiles()) >= 6
+
+
 def test_leaves_hold_the_least_number_of_rows():
     made = np.random.default_rng(1)
     bins, target = made.integers(0, 32, (500, 2)).astype(np.uint8), made.normal(size=500)
