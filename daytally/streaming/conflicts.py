@@ -21,11 +21,13 @@ def block_conflicts_stream(spark: SparkSession, source: str, work: str, block_sc
     blocks = append_all(spark, source, work, block_schema)
     done = SN.read_current(spark, work, "runs_evaluated")
     stored = SN.read_current(spark, work, "block_conflicts")
-    fresh = blocks if done is None else blocks.join(done, "run", "left_anti")
-    days = fresh.select("user_id", "date").distinct()
-    found = block_conflicts(blocks.drop("run").join(days, ["user_id", "date"], "left_semi"))
-    if stored is not None:
-        found = stored.join(days, ["user_id", "date"], "left_anti").unionByName(found)
+    if done is None:
+        found = block_conflicts(blocks)
+    else:
+        days = blocks.join(done, "run", "left_anti").select("user_id", "date").distinct()
+        found = block_conflicts(blocks.join(days, ["user_id", "date"], "left_semi"))
+        if stored is not None:
+            found = stored.join(days, ["user_id", "date"], "left_anti").unionByName(found)
     SN.publish(found, work, "block_conflicts")
     # Last, so that a stop in between only evaluates the same days again.
     SN.publish(blocks.select("run").distinct(), work, "runs_evaluated")

@@ -117,6 +117,15 @@ def test_conflicts_equal_pairwise_comparison(spark):
     assert {r.block_id: (r.conflicts, r.first_conflict_id) for r in found} == expected
 
 
+def test_conflicts_take_more_tasks_for_more_blocks(spark, monkeypatch):
+    """A task's share, and so its memory, stays the same however long the table is."""
+    monkeypatch.setattr(B, "TASK_BLOCKS", 10)
+    rows = [(i, i // 2, D(2025, 2, 3), 60, 90 + i % 2, "work", 2, False) for i in range(400)]
+    found = B.block_conflicts(blocks(spark, *rows))
+    assert found.rdd.getNumPartitions() == 48
+    assert {r.block_id: r.first_conflict_id for r in found.collect()} == {i: i ^ 1 for i in range(400)}
+
+
 IMPORT = ["source_file", "user_id", "date", *R.MEASURES]
 PLAIN = dict.fromkeys(R.MEASURES, "3") | {"source_file": "made-up.csv", "user_id": 70}
 
