@@ -33,6 +33,8 @@ BUDGET = 2_000_000
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Characters of text that are taken apart at once.
 BLOCK = 1 << 18
+#: Rows that wait in a task to be added up.
+WAITING = 250_000
 
 
 def at_breaks(text: str) -> Iterator[str]:
@@ -62,19 +64,28 @@ class Words:
 
 
 def counted(documents: DataFrame, rows_of: Callable[[Words], pd.DataFrame], schema: str) -> DataFrame:
-    """Rows that ``rows_of`` gives for all texts, with ``count`` and ``lang``; the rows of one
-    batch are added up by all of their columns of numbers."""
+    """Rows that ``rows_of`` gives for all texts, with ``count`` and ``lang``; up to
+    about WAITING rows of a batch are added up at once by all of their columns of numbers."""
+
+    def added_up(found: list[pd.DataFrame], lang: str) -> pd.DataFrame:
+        rows = pd.concat(found, ignore_index=True)
+        keys = [c for c in rows if c not in ("count", "word")]
+        how = {c: "sum" if c == "count" else "first" for c in rows if c not in keys}
+        return rows.groupby(keys, as_index=False, sort=False).agg(how).assign(lang=lang)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = SubstringHashes()
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 parts = (part for text in texts for part in at_breaks(text))
-                found = [rows_of(Words(block, xxhash.xxh64_intdigest(lang), hashes)) for block in blocks_by_length(parts, BLOCK)]
-                rows = pd.concat(found, ignore_index=True)
-                keys = [c for c in rows if c not in ("count", "word")]
-                how = {c: "sum" if c == "count" else "first" for c in rows if c not in keys}
-                yield rows.groupby(keys, as_index=False, sort=False).agg(how).assign(lang=lang)
+                found: list[pd.DataFrame] = []
+                for block in blocks_by_length(parts, BLOCK):
+                    found.append(rows_of(Words(block, xxhash.xxh64_intdigest(lang), hashes)))
+                    if sum(map(len, found)) > WAITING:
+                        yield added_up(found, lang)
+                        found = []
+                if found:
+                    yield added_up(found, lang)
 
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(run, schema)

@@ -48,6 +48,15 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, least, top, budget, bloc
     assert sorted(map(tuple, found.collect())) == plain_collocations(ROWS, least, top)
 
 
+def test_few_rows_wait_to_be_added_up(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK", 20)
+    monkeypatch.setattr(phrases, "WAITING", 10)
+    texts = spark.createDataFrame([("en", "one two three. " * 4)] * 50, "lang string, text string").coalesce(1)
+    rows = phrases.counted(texts, phrases.single_words, "id long, word string, count long, lang string").toPandas()
+    assert len(rows) > 30 and rows["count"].max() < 20
+    assert rows.groupby("word")["count"].sum().to_dict() == dict.fromkeys(["one", "two", "three"], 200)
+
+
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
