@@ -177,21 +177,20 @@ def cross_validate(train: DataFrame, mode: str, settings: ModelSettings | None =
         medians[int(row["fit"])][row["feature"]] = row["median"]
     linear = expanding_fits(train, features, TARGET, [f["train_end"] for f in folds], medians, settings.linear_reg)
 
-    def fit_tree(number: int, name: str) -> PipelineModel:
-        fit = linear[number]
-        rows = train.where(F.col("date") <= F.lit(folds[number]["train_end"]))
-        return fit_model(rows, name, mode, settings, Preprocessing(fit.medians, fit.means, fit.scales))[0]
-
-    trees = [(i, name) for i in range(len(folds)) for name in names if name != "linear"]
-    fitted = dict(zip(trees, _in_parallel([partial(fit_tree, *t) for t in trees], settings.parallelism), strict=True))
-    parts = []
-    for i, f in enumerate(folds):
-        valid = train.where(F.col("date").between(F.lit(f["valid_start"]), F.lit(f["valid_end"])))
-        for name in names:
-            found = predict(fitted[i, name], valid, name) if name != "linear" else valid.select(
-                F.lit(name).alias("model"), "user_id", "date", F.col(TARGET).cast("double").alias("actual"),
-                linear[i].prediction().alias("predicted"))
-            parts.append(found.withColumn("fold", F.lit(f["fold"])))
+    def validated(number: int, name: str) -> DataFrame:
+        fold, fit = folds[number], linear[number]
+        valid = train.where(F.col("date").between(F.lit(fold["valid_start"]), F.lit(fold["valid_end"])))
+        if name == "linear":
+            found = valid.select(F.lit(name).alias("model"), "user_id", "date", F.col(TARGET).cast("double").alias("actual"),
+                                 fit.prediction().alias("predicted"))
+        else:
+            rows = train.where(F.col("date") <= F.lit(fold["train_end"]))
+            found = predict(fit_model(rows, name, mode, settings, Preprocessing(fit.medians, fit.means, fit.scales))[0], valid, name)
+        # Written, as the metrics read them more than once.
+        return stage(found.withColumn("fold", F.lit(fold["fold"])), "fold-predictions")
+
+    # The longest fits, those of the last fold, start first.
+    parts = _in_parallel([partial(validated, i, name) for i in reversed(range(len(folds))) for name in names], settings.parallelism)
     preds = reduce(DataFrame.unionByName, parts)
     per_fold = regression_metrics(preds, by=["fold"])
     return per_fold.groupBy("model").agg(

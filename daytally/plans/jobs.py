@@ -421,6 +421,11 @@ def _model_rows(log: Log, source: str = "file") -> DataFrame:
     return _training(log, source)
 
 
+def _written_frame(log: Log, source: str) -> DataFrame:
+    """The daily frame, written once for jobs that train on it and also take its fingerprint."""
+    return stage(_frame(log, source), "daily-frame")
+
+
 def _split(spark: SparkSession, root: str, source: str = "file", test_fraction: float = 0.2):
     return TR.split_rows(_model_rows(Log(spark, root), source), test_fraction)
 
@@ -506,8 +511,9 @@ def feature_importance(spark: SparkSession, root: str, mode: str = "planning",
 def _selected_predictions(spark: SparkSession, root: str, mode: str, source: str) -> DataFrame:
     """Test-row predictions of the mode's selected model (refitted on all training rows),
     clipped; from the session's bundle when one was trained on the same data."""
-    rows = _model_rows(Log(spark, root), source)
-    _, meta, models = _bundle(spark, root, mode, None, source)
+    frame = _written_frame(Log(spark, root), source)
+    _, meta, models = _bundle(spark, root, mode, None, source, frame)
+    rows = FT.training_set(frame)
     _, _, test = TR.split_rows(rows, split_date=meta["split_date"])
     sel = meta["selected"]
     return TR.holdout({sel: models[sel]}, test)
@@ -542,14 +548,16 @@ def _bundle_conf_key(root: str, source: str, mode: str) -> str:
 
 def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
                  modes: tuple[str, ...] = ("planning", "retrospective"),
-                 source: str = "file", test_fraction: float = 0.2) -> dict[str, TR.TrainResult]:
+                 source: str = "file", test_fraction: float = 0.2,
+                 frame: DataFrame | None = None) -> dict[str, TR.TrainResult]:
     """Train and save one bundle per mode; returns the results by mode.  The folder of
     bundles trained into a fresh location is remembered in the session, so later jobs
-    of the session can reuse them while the training data is unchanged."""
-    log = Log(spark, root)
-    rows = _model_rows(log, source)
+    of the session can reuse them while the training data is unchanged.  ``frame`` is the
+    source's daily frame, if the caller has written it already."""
+    frame = frame or _written_frame(Log(spark, root), source)
+    rows = FT.training_set(frame)
     d = _models_dir(spark, models_dir)
-    fp = _frame_fingerprint(_frame(log, source))
+    fp = _frame_fingerprint(frame)
     out = {}
     for mode in modes:
         res = TR.train_mode(rows, mode, test_fraction=test_fraction, fingerprint=fp)
@@ -562,7 +570,7 @@ def train_models(spark: SparkSession, root: str, models_dir: str | None = None,
     return out
 
 
-def _reusable_bundle(spark: SparkSession, root: str, source: str, mode: str) -> str | None:
+def _reusable_bundle(spark: SparkSession, root: str, source: str, mode: str, frame: DataFrame | None = None) -> str | None:
     """The session's bundle folder of a mode for these tables, when it was trained on
     data with the current fingerprint."""
     d = spark.conf.get(_bundle_conf_key(root, source, mode), None)
@@ -572,13 +580,13 @@ def _reusable_bundle(spark: SparkSession, root: str, source: str, mode: str) ->
         meta = TR.read_metadata(spark, d, mode)
     except TR.BundleError:
         return None
-    fp = _frame_fingerprint(_frame(Log(spark, root), source))
+    fp = _frame_fingerprint(frame or _frame(Log(spark, root), source))
     return d if meta.get("fingerprint") == fp else None
 
 
-def _bundle_dir(spark: SparkSession, root: str, mode: str, source: str) -> str:
-    return _reusable_bundle(spark, root, source, mode) or \
-        train_models(spark, root, None, modes=(mode,), source=source)["_dir"]
+def _bundle_dir(spark: SparkSession, root: str, mode: str, source: str, frame: DataFrame | None = None) -> str:
+    return _reusable_bundle(spark, root, source, mode, frame) or \
+        train_models(spark, root, None, modes=(mode,), source=source, frame=frame)["_dir"]
 
 
 def _frame_fingerprint(rows: DataFrame) -> str:
@@ -615,9 +623,10 @@ def model_bundle_io(spark: SparkSession, root: str, models_dir: str | None = Non
                     source: str = "file") -> DataFrame:
     """Train, save and reload each mode's bundle; report what came back and whether
     every reloaded model predicts exactly as before on the test rows."""
-    trained = train_models(spark, root, models_dir, source=source)
+    frame = _written_frame(Log(spark, root), source)
+    trained = train_models(spark, root, models_dir, source=source, frame=frame)
     d = trained.pop("_dir")
-    rows = _model_rows(Log(spark, root), source)
+    rows = FT.training_set(frame)
     out = []
     for mode, res in trained.items():
         meta, loaded = TR.load_bundle(spark, d, mode)
@@ -642,7 +651,8 @@ def model_summary(spark: SparkSession, root: str, models_dir: str | None = None,
     """Per trained mode and model, from bundle metadata alone.  Without a models
     folder, bundles are first trained from the tables into a fresh one."""
     if models_dir is None:
-        dirs = {m: _bundle_dir(spark, root, m, source) for m in ("planning", "retrospective")}
+        frame = _written_frame(Log(spark, root), source)
+        dirs = {m: _bundle_dir(spark, root, m, source, frame) for m in ("planning", "retrospective")}
         return TR.model_summary(spark, dirs["planning"], ("planning",)).unionByName(
             TR.model_summary(spark, dirs["retrospective"], ("retrospective",)))
     return TR.model_summary(spark, models_dir)
@@ -682,9 +692,9 @@ def scoring_features(spark: SparkSession, root: str, mode: str = "planning") ->
     return _scoring_features(Log(spark, root), mode)
 
 
-def _bundle(spark: SparkSession, root: str, mode: str, models_dir: str | None, source: str):
+def _bundle(spark: SparkSession, root: str, mode: str, models_dir: str | None, source: str, frame: DataFrame | None = None):
     if models_dir is None:
-        models_dir = _bundle_dir(spark, root, mode, source)
+        models_dir = _bundle_dir(spark, root, mode, source, frame)
     meta, models = TR.load_bundle(spark, models_dir, mode)
     return models_dir, meta, models
 
@@ -751,13 +761,13 @@ def evaluate_saved(spark: SparkSession, root: str, mode: str = "planning",
     the training-mean baseline, flagging a changed data fingerprint."""
     import warnings
     log = Log(spark, root)
-    d, meta, models = _bundle(spark, root, mode, models_dir, source)
+    frame = _written_frame(log, source)
+    d, meta, models = _bundle(spark, root, mode, models_dir, source, frame)
     if meta["features"] != FT.feature_list(mode):
         raise TR.BundleError(f"saved features {meta['features']} differ from the mode's "
                              f"current {FT.feature_list(mode)}")
-    rows = _model_rows(log, source)
-    _, train, test = TR.split_rows(rows, split_date=meta["split_date"])
-    changed = _frame_fingerprint(_frame(log, source)) != meta.get("fingerprint")
+    _, train, test = TR.split_rows(FT.training_set(frame), split_date=meta["split_date"])
+    changed = _frame_fingerprint(frame) != meta.get("fingerprint")
     if changed:
         warnings.warn(f"data changed since the {mode} models were trained", stacklevel=2)
     preds = TR.holdout(models, test)

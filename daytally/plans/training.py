@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from daytally.operators import evaluate as E
 from daytally.operators import models as MD
 from daytally.operators.features import TARGET, feature_list, split_cut
+from daytally.session import stage
 
 BUNDLE_FORMAT = "daytally-bundle/1"
 
@@ -78,12 +79,13 @@ def split_rows(rows: DataFrame, test_fraction: float = 0.2, split_date=None):
 
 
 def holdout(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame:
-    """Each model's predictions for the test rows, clipped to [0, 100]."""
+    """Each model's predictions for the test rows, clipped to [0, 100]; written once, as
+    metrics and reports read them several times."""
     out = None
     for name, m in models.items():
         p = MD.predict(m, test, name, clip=True)
         out = p if out is None else out.unionByName(p)
-    return out
+    return stage(out, "predictions")
 
 
 def _rows(df: DataFrame) -> list[dict]:

@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from daytally.operators import forest
+from daytally.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +51,12 @@ def test_leaves_hold_the_least_number_of_rows():
     assert count.min() >= 5
     assert len(leaves) == (nodes["input"] < 0).sum() > 40
     assert np.allclose([target[at == leaf].mean() for leaf in leaves], nodes["mean"][leaves])
+
+
+def test_predictions_are_written_once(spark, rows):
+    """Metrics read a forest's predictions several times, and must not make them again."""
+    model = PipelineModel([forest.BaggedForest("productivity_score", 3, 5, 5, 42).fit(rows.withColumnRenamed("y", "productivity_score"))])
+    days = rows.select(F.col("id").alias("user_id"), F.lit("2024-01-01").cast("date").alias("date"), "features", F.col("y").alias("productivity_score"))
+    found = training.holdout({"forest": model}, days)
+    assert found.count() == 600
+    assert "MapInPandas" not in found._jdf.queryExecution().toString()
