@@ -53,6 +53,12 @@ def test_leaves_hold_the_least_number_of_rows():
     assert np.allclose([target[at == leaf].mean() for leaf in leaves], nodes["mean"][leaves])
 
 
+def test_wide_histograms_are_added_up_in_order():
+    """Row by row or at once, running totals are the same to the last bit."""
+    table = np.random.default_rng(2).normal(size=(9, 500))
+    assert (forest.running_totals(table.copy()) == table.cumsum(0)).all()
+
+
 def test_predictions_are_written_once(spark, rows):
     """Metrics read a forest's predictions several times, and must not make them again."""
     model = PipelineModel([forest.BaggedForest("productivity_score", 3, 5, 5, 42).fit(rows.withColumnRenamed("y", "productivity_score"))])
