@@ -167,6 +167,17 @@ class BaggedForest(Estimator):
         # the values of all trees add up exactly: a sum is then the same in any order.
         unit = 2.0 ** (np.frexp(largest or 1.0)[1] + trees.bit_length() - 52)
 
+        def packed_nodes(tree: int, node: int, bins: np.ndarray, y: np.ndarray, times: np.ndarray) -> pd.DataFrame:
+            nodes, gains = grow(bins, y, times.astype(float), depth + 1 - int(node).bit_length(), least)
+            nodes["mean"] = np.rint(nodes["mean"] / unit) * unit
+            return pd.DataFrame({"tree": tree, "node": node, "nodes": [nodes.tobytes()], "gains": [gains]})
+
+        def unpacked_parts(parts: pd.DataFrame, *others: tuple[str, type]) -> list[np.ndarray]:
+            """Rows in the order of their keys, so that sums don't depend on how rows arrive."""
+            keys, *values = (np.frombuffer(b"".join(parts[c]), t) for c, t in (("keys", np.int64), ("y", np.float64), *others))
+            order = np.argsort(keys)
+            return [unpacked(parts["bins"], inputs)[order], keys[order], *(v[order] for v in values)]
+
         def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 bins, y, keys = unpacked(batch["bins"], inputs), batch["y"].to_numpy(), batch["key"].to_numpy()
@@ -178,17 +189,31 @@ class BaggedForest(Estimator):
                                        columns=["tree", "node", "bins", "y", "times", "keys"])
 
         def subtree(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-            kinds = (("y", np.float64), ("times", np.uint8), ("keys", np.int64))
-            y, times, keys = (np.frombuffer(b"".join(parts[c]), t) for c, t in kinds)
-            order = np.argsort(keys)  # so that sums don't depend on how rows arrive
-            nodes, gains = grow(unpacked(parts["bins"], inputs)[order], y[order], times[order].astype(float), depth + 1 - int(key[1]).bit_length(), least)
-            nodes["mean"] = np.rint(nodes["mean"] / unit) * unit
-            return pd.DataFrame({"tree": key[0], "node": key[1], "nodes": [nodes.tobytes()], "gains": [gains]})
+            bins, _, y, times = unpacked_parts(parts, ("times", np.uint8))
+            return packed_nodes(*key, bins, y, times)
+
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield pd.DataFrame({"bins": [b"".join(batch["bins"])], "y": [batch["y"].to_numpy().tobytes()], "keys": [batch["key"].to_numpy().tobytes()]})
+
+        def whole_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            parts = pd.concat(batches, ignore_index=True)
+            bins, keys, y = unpacked_parts(parts)
+            for tree in range(parts["lot"].iloc[0], trees, tasks):
+                times = draws(keys, tree, seed)
+                drawn = np.flatnonzero(times)
+                yield packed_nodes(tree, 1, bins[drawn], y[drawn], times[drawn])
 
         # A few subtrees for each task, however small their rows are: growing takes far longer than reading.
         tasks = (trees + sum(map(len, first.values()))) // 4 + 1
-        grown = rows.mapInPandas(deal, "tree int, node long, bins binary, y binary, times binary, keys binary") \
-            .repartition(tasks, "tree", "node").groupBy("tree", "node").applyInPandas(subtree, "tree int, node long, nodes binary, gains array<double>")
+        schema = "tree int, node long, nodes binary, gains array<double>"
+        if size > self.share:
+            grown = rows.mapInPandas(deal, "tree int, node long, bins binary, y binary, times binary, keys binary") \
+                .repartition(tasks, "tree", "node").groupBy("tree", "node").applyInPandas(subtree, schema)
+        else:  # Every task gets all rows once, and draws those of its trees itself.
+            lots = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("lot")
+            grown = rows.mapInPandas(pack, "bins binary, y binary, keys binary").select("*", lots) \
+                .repartitionById(tasks, "lot").mapInPandas(whole_trees, schema)
         return ForestModel(stage(grown, "forest"), edges, first, trees)
 
     def _first_cuts(self, rows: DataFrame, inputs: int, size: int) -> dict[int, list[tuple[int, int, int, float]]]:

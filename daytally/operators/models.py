@@ -134,7 +134,7 @@ def fit_model(train: DataFrame, name: str, mode: str, settings: ModelSettings |
     return Pipeline(stages=stages).fit(train), prep
 
 
-def _in_parallel(tasks, parallelism: int) -> list:
+def in_parallel(tasks, parallelism: int) -> list:
     """Run independent fits as concurrent Spark jobs from driver threads, as MLlib's
     tuning classes do with their ``parallelism`` parameter."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -148,7 +148,7 @@ def fit_all(train: DataFrame, mode: str, settings: ModelSettings | None = None,
     train = fixed_layout(train)
     prep = fit_preprocessing(train, mode, settings)
     names = models or MODEL_NAMES
-    fits = _in_parallel([lambda n=n: fit_model(train, n, mode, settings, prep)[0] for n in names],
+    fits = in_parallel([lambda n=n: fit_model(train, n, mode, settings, prep)[0] for n in names],
                         settings.parallelism)
     return dict(zip(names, fits)), prep
 
@@ -190,7 +190,7 @@ def cross_validate(train: DataFrame, mode: str, settings: ModelSettings | None =
         return stage(found.withColumn("fold", F.lit(fold["fold"])), "fold-predictions")
 
     # The longest fits, those of the last fold, start first.
-    parts = _in_parallel([partial(validated, i, name) for i in reversed(range(len(folds))) for name in names], settings.parallelism)
+    parts = in_parallel([partial(validated, i, name) for i in reversed(range(len(folds))) for name in names], settings.parallelism)
     preds = reduce(DataFrame.unionByName, parts)
     per_fold = regression_metrics(preds, by=["fold"])
     return per_fold.groupBy("model").agg(

@@ -729,8 +729,9 @@ def batch_predict(spark: SparkSession, root: str, mode: str = "planning",
     _, meta, models = _bundle(spark, root, mode, models_dir, source)
     sel = meta["selected"]
     req = _requests(log)
-    inputs = _scoring_inputs(log)
-    feats = SC.scoring_features(inputs, _recent_facts(log), mode)
+    # Written, as the scores, the statuses and both published tables read them.
+    inputs = stage(_scoring_inputs(log), "scoring-inputs")
+    feats = stage(SC.scoring_features(inputs, _recent_facts(log), mode), "scoring-features")
     scores = SC.predict_scores(feats, models[sel], sel, _test_mae(meta), req, mode, a)
     j = req.select("request_id", "date").join(inputs.select("request_id", "valid", "reason"),
                                               "request_id", "left") \

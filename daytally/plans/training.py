@@ -48,6 +48,7 @@ class TrainResult:
     prep: MD.Preprocessing
     test_metrics: list[dict]
     baseline: dict
+    predictions: DataFrame
     fingerprint: str | None = None
     periods: dict | None = None
 
@@ -95,21 +96,29 @@ def _rows(df: DataFrame) -> list[dict]:
 def train_mode(rows: DataFrame, mode: str, settings: MD.ModelSettings | None = None,
                test_fraction: float = 0.2, split_date=None, tolerance: float = 0.0,
                fingerprint: str | None = None) -> TrainResult:
-    """Split, cross-validate, select, refit all three models and test them."""
+    """Split, cross-validate, select, refit all three models and test them.
+
+    All three are refitted whichever is selected, so this runs beside the validation: either
+    has steps that leave most of a cluster idle."""
     cut, train, test = split_rows(rows, test_fraction, split_date)
     spans = [side.agg(F.count("*").alias("n"), F.min("date").alias("first"), F.max("date").alias("last")).first()
              for side in (train, test)]
     n_train, n_test = spans[0]["n"], spans[1]["n"]
     if n_train == 0 or n_test == 0:
         raise ValueError(f"split at {cut} leaves an empty side")
-    cv = MD.cross_validate(train, mode, settings)
-    cv_rows = _rows(cv)
-    sel = E.select_model(cv, tolerance, mode).first()["selected"]
-    fitted, prep = MD.fit_all(train, mode, settings)
-    metrics = _rows(E.regression_metrics(holdout(fitted, test)))
-    base = _rows(E.mean_baseline(train, test))[0]
+
+    def validated() -> tuple[list[dict], str]:
+        cv = stage(MD.cross_validate(train, mode, settings), "validation")
+        return _rows(cv), E.select_model(cv, tolerance, mode).first()["selected"]
+
+    def refitted() -> tuple:
+        fitted, prep = MD.fit_all(train, mode, settings)
+        predictions = holdout(fitted, test)
+        return fitted, prep, predictions, _rows(E.regression_metrics(predictions)), _rows(E.mean_baseline(train, test))[0]
+
+    (cv_rows, sel), (fitted, prep, predictions, metrics, base) = MD.in_parallel([validated, refitted], 2)
     return TrainResult(mode, feature_list(mode), cut, n_train, n_test, cv_rows, sel, fitted,
-                       prep, metrics, base, fingerprint,
+                       prep, metrics, base, predictions, fingerprint,
                        {side: [str(s["first"]), str(s["last"])] for side, s in zip(("train", "test"), spans)})
 
 

@@ -1,8 +1,10 @@
 """Models on the small table set: exactness of the linear fit, tree laws, selection,
 bundle round trips and the shuffled-target leakage check."""
 
+import datetime as dt
 import json
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -97,3 +99,23 @@ def test_permutation_keeps_every_target(data):
     moved = train.join(shuffled.select("user_id", "date", F.col("productivity_score").alias("s")),
                        ["user_id", "date"]).where(F.col("s") != F.col("productivity_score")).count()
     assert moved > train.count() // 2
+
+
+@pytest.fixture
+def few_days(spark):
+    """Made-up scores of twenty days."""
+    days = [(1, dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(20)]
+    return spark.createDataFrame(days, "user_id long, date date, productivity_score double")
+
+
+def test_models_are_refitted_while_validation_runs(few_days, monkeypatch):
+    both = threading.Barrier(2)
+
+    def step(*_):
+        both.wait(timeout=30)
+        raise InterruptedError
+
+    monkeypatch.setattr(MD, "cross_validate", step)
+    monkeypatch.setattr(MD, "fit_all", step)
+    with pytest.raises(InterruptedError):
+        TR.train_mode(few_days, "planning")
