@@ -123,6 +123,14 @@ def repeated_windows(pieces: pd.DataFrame, hashes: SubstringHashes) -> pd.DataFr
                          "windows": np.diff(np.append(first, len(twice)))})
 
 
+def small_shares(pieces: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Pieces, which are in order of ``gram``, in shares of about BLOCK bytes that divide no gram:
+    comparing takes some fifty times the memory of what is compared at once."""
+    before = pieces["piece"].str.len().cumsum().groupby(pieces["gram"], sort=False).transform("first")
+    for _, share in pieces.groupby(before // BLOCK, sort=False):
+        yield share
+
+
 def compare_windows(pieces: DataFrame) -> DataFrame:
     """Repeated windows among pieces of text, which need to be compared where ``gram`` is equal."""
 
@@ -131,15 +139,15 @@ def compare_windows(pieces: DataFrame) -> DataFrame:
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             whole = rest["gram"] != rest["gram"].iloc[-1]
-            if whole.any():
-                yield repeated_windows(rest[whole], hashes)
-                rest = rest[~whole]
+            for share in small_shares(rest[whole]):
+                yield repeated_windows(share, hashes)
+            rest = rest[~whole]
         if rest is not None and len(rest):
             yield repeated_windows(rest, hashes)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = SubstringHashes()
-        for batch in batches:
+        for batch in (share for whole in batches for _, share in whole.groupby(whole["piece"].str.len().cumsum() // BLOCK)):
             hashes.load(np.frombuffer(b"".join(batch["piece"]), np.uint8))
             starts, part = window_starts(batch["piece"].str.len().to_numpy())
             begin = np.concatenate([[0], np.cumsum(batch["piece"].str.len())])[part]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from daytally.llm import repeats
@@ -68,3 +69,12 @@ def test_levels_merge_by_default(spark, monkeypatch):
     documents = spark.createDataFrame([(i, chr(97 + i) * 300) for i in range(8)], "id long, text string")
     assert repeats.repeated_passages(documents).count() == 8
     assert "suffix-level" in written
+
+
+def test_pieces_are_compared_in_small_shares(monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 1000)
+    pieces = pd.DataFrame({"gram": [i // 3 for i in range(60)], "piece": [b"a" * 250] * 60})
+    shares = list(repeats.small_shares(pieces))
+    assert pd.concat(shares).equals(pieces)
+    assert max(len(s) for s in shares) <= 6
+    assert sum(s["gram"].nunique() for s in shares) == 20
