@@ -119,3 +119,17 @@ def test_models_are_refitted_while_validation_runs(few_days, monkeypatch):
     monkeypatch.setattr(MD, "fit_all", step)
     with pytest.raises(InterruptedError):
         TR.train_mode(few_days, "planning")
+
+
+def test_modes_are_trained_at_the_same_time(few_days, monkeypatch):
+    both = threading.Barrier(2)
+
+    def step(*_, **__):
+        both.wait(timeout=30)
+        raise InterruptedError
+
+    monkeypatch.setattr(TR, "train_mode", step)
+    monkeypatch.setattr(jobs.FT, "training_set", lambda frame: frame)
+    monkeypatch.setattr(jobs, "_frame_fingerprint", lambda frame: "made up")
+    with pytest.raises(InterruptedError):
+        jobs.train_models(few_days.sparkSession, "", "unused", frame=few_days)
