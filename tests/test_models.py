@@ -133,3 +133,16 @@ def test_modes_are_trained_at_the_same_time(few_days, monkeypatch):
     monkeypatch.setattr(jobs, "_frame_fingerprint", lambda frame: "made up")
     with pytest.raises(InterruptedError):
         jobs.train_models(few_days.sparkSession, "", "unused", frame=few_days)
+
+
+def test_report_uses_the_predictions_made_in_training(spark, few_days, monkeypatch, tmp_path):
+    """Without any models, nothing can be predicted anew."""
+    predictions = few_days.where("date > '2024-01-16'").selectExpr(
+        "'linear' AS model", "user_id", "date", "productivity_score AS actual", "productivity_score + 1 AS predicted")
+    cv = [{"model": "linear", "mae_mean": 1.0, "rmse_mean": 1.0, "rmse_std": 0.0, "r2_mean": 0.5, "folds": 5}]
+    trained = TR.TrainResult("planning", [], dt.date(2024, 1, 17), 16, 4, cv, "linear", {}, MD.Preprocessing({}), [], {}, predictions)
+    monkeypatch.setattr(TR, "train_mode", lambda *_: trained)
+    monkeypatch.setattr(jobs, "_model_rows", lambda *_: few_days)
+    found = {r.table_name: r.rows for r in jobs.evaluation_report(spark, "", out_dir=str(tmp_path)).collect()}
+    assert found == {"cv_results": 1, "test_metrics": 1, "baseline": 1, "residuals": 1, "largest_errors": 4,
+                     "residual_histogram": 25, "feature_importance": 0}
